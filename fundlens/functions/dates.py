@@ -40,7 +40,7 @@ def stay_date(text: Column | str) -> Column:
     """Parse a ``d-M-yy`` stay date; NULL when absent or not a calendar date."""
     text = _col(text)
     iso = F.concat_ws("-", stay_year(text).cast("string"), stay_month(text), stay_day(text))
-    return F.when(text.isNotNull(), F.try_to_date(iso, F.lit("yyyy-M-d")))
+    return F.when(text.isNotNull(), F.try_to_date(iso, "yyyy-M-d"))
 
 
 def stay_period(text: Column | str) -> Column:

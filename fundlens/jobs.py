@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.plans import finance, ledger, membership
+from fundlens.plans import claims, fees, finance, ledger, membership
 from fundlens.sources.tables import Tables
 
 
@@ -118,3 +118,93 @@ def age_projection(spark: SparkSession, root: str) -> DataFrame:
 
 def chronic_members_in_year(spark: SparkSession, root: str) -> DataFrame:
     return membership.chronic_members_in_year(Tables(spark, root).chronic)
+
+
+def inpatient_by_age(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.inpatient_by_age(t.inpatient, t.members)
+
+
+def outpatient_by_age(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.outpatient_by_age(t.outpatient, t.members)
+
+
+def per_capita_spending_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.per_capita_spending_by_age_band(t.contributions, t.members, t.inpatient, t.outpatient)
+
+
+def spending_by_hospital_grade(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.spending_by_hospital_grade(t.inpatient)
+
+
+def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.stay_length_distribution(t.inpatient)
+
+
+def chronic_stay_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.chronic_stay_share_by_year(t.inpatient, t.chronic)
+
+
+def top_hospitals_by_spending(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.top_hospitals_by_spending(t.inpatient)
+
+
+def disease_cost_by_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.disease_cost_by_year(t.inpatient)
+
+
+def disease_cost_ranks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.disease_cost_ranks(t.inpatient)
+
+
+def top_diseases_by_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.top_diseases_by_year(t.inpatient)
+
+
+def disease_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.disease_cohorts(t.inpatient)
+
+
+def disease_group_costs_by_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.disease_group_costs_by_year(t.inpatient)
+
+
+def stay_cost_quantiles_by_disease(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return claims.stay_cost_quantiles_by_disease(t.inpatient)
+
+
+def fee_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fees.fee_breakdown(t.stay_lines, t.drug_catalog)
+
+
+def stay_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fees.stay_line_rejects(t.stay_lines)
+
+
+def fee_mix_by_disease(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fees.fee_mix_by_disease(t.inpatient, t.stay_lines, t.drug_catalog)
+
+
+def top_billed_items(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fees.top_billed_items(t.stay_lines, t.drug_catalog)
+
+
+def catalog_code_sets(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fees.catalog_code_sets(t.drug_catalog, t.treatment_catalog)
