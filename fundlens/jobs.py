@@ -6,9 +6,15 @@ per extract, and returns the analysis as a DataFrame with default parameters.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundlens.plans import claims, fees, finance, ledger, membership
+from fundlens.plans import claims, drivers, fees, finance, ledger, membership, patterns, stays
+from fundlens.session import checkpoint_root
+from fundlens.sources.files import path_exists, stable_id
 from fundlens.sources.tables import Tables
 
 
@@ -208,3 +214,102 @@ def top_billed_items(spark: SparkSession, root: str) -> DataFrame:
 def catalog_code_sets(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return fees.catalog_code_sets(t.drug_catalog, t.treatment_catalog)
+
+
+def stay_profiles_for_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stays.stay_profiles_for_year(t.inpatient, t.contributions, t.members)
+
+
+def stay_profiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stays.stay_profiles(t.inpatient, t.contributions, t.members, t.wage_benchmark)
+
+
+def stay_features_for_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stays.stay_features_for_year(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+
+
+def stay_features_for_disease(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stays.stay_features_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+
+
+def stay_details_for_disease(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stays.stay_details_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+
+
+def frequent_drug_sets(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return patterns.frequent_drug_sets(t.inpatient, t.stay_lines, t.drug_catalog)
+
+
+def frequent_treatment_sets(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return patterns.frequent_treatment_sets(t.inpatient, t.stay_lines, t.treatment_catalog)
+
+
+def frequent_drug_sets_by_disease(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return patterns.frequent_drug_sets_by_disease(t.inpatient, t.stay_lines, t.drug_catalog)
+
+
+def frequent_profile_sets(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return patterns.frequent_profile_sets(t.inpatient, t.contributions, t.members)
+
+
+def frequent_profile_sets_all_years(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return patterns.frequent_profile_sets_all_years(t.inpatient, t.contributions, t.members, t.wage_benchmark)
+
+
+def _cost_model(spark: SparkSession, root: str, features: DataFrame, name: str) -> PipelineModel:
+    """The fitted forest for these features, kept under the checkpoint folder.
+
+    The model folder is keyed by the input folder and a fingerprint of the
+    feature rows, so the prediction job reuses exactly the model the importance
+    job fitted, and changed data gets a new model.
+    """
+    fingerprint = features.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64(*features.columns).cast("decimal(38,0)"))).first()
+    path = os.path.join(checkpoint_root(spark), "models", name, stable_id(root, *fingerprint))
+    if path_exists(spark, os.path.join(path, "metadata")):
+        return PipelineModel.load(path)
+    model = drivers.fit_cost_model(features)
+    model.write().save(path)
+    return model
+
+
+def _year_features(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stays.stay_features_for_year(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines,
+                                        t.drug_catalog)
+
+
+def _disease_features(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stays.stay_features_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines,
+                                           t.drug_catalog)
+
+
+def cost_driver_importance_for_year(spark: SparkSession, root: str) -> DataFrame:
+    features = _year_features(spark, root)
+    return drivers.importance_table(_cost_model(spark, root, features, "cost_year"), features)
+
+
+def cost_predictions_for_year(spark: SparkSession, root: str) -> DataFrame:
+    features = _year_features(spark, root)
+    return drivers.prediction_table(_cost_model(spark, root, features, "cost_year"), features)
+
+
+def cost_driver_importance_for_disease(spark: SparkSession, root: str) -> DataFrame:
+    features = _disease_features(spark, root)
+    return drivers.importance_table(_cost_model(spark, root, features, "cost_disease"), features)
+
+
+def cost_predictions_for_disease(spark: SparkSession, root: str) -> DataFrame:
+    features = _disease_features(spark, root)
+    return drivers.prediction_table(_cost_model(spark, root, features, "cost_disease"), features)
