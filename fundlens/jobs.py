@@ -12,9 +12,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.plans import claims, drivers, fees, finance, ledger, membership, patterns, stays
+from fundlens.plans import claims, drivers, fees, finance, ingest, ledger, membership, patterns, review, stays
+from fundlens.plans.people import latest_members
 from fundlens.session import checkpoint_root
 from fundlens.sources.files import path_exists, stable_id
+from fundlens.sources import loads, merges, sinks
 from fundlens.sources.tables import Tables
 
 
@@ -313,3 +315,83 @@ def cost_driver_importance_for_disease(spark: SparkSession, root: str) -> DataFr
 def cost_predictions_for_disease(spark: SparkSession, root: str) -> DataFrame:
     features = _disease_features(spark, root)
     return drivers.prediction_table(_cost_model(spark, root, features, "cost_disease"), features)
+
+
+def _table_dir(spark: SparkSession, root: str, name: str) -> str:
+    """Where a job keeps its maintained table for this input folder."""
+    return os.path.join(checkpoint_root(spark), "tables", name, stable_id(root))
+
+
+def fee_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return review.fee_outlier_flags(t.inpatient, t.stay_lines, t.drug_catalog)
+
+
+def flagged_stays_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the flagged stays' original records to one file and return them as read back."""
+    t = Tables(spark, root)
+    records = review.flagged_stay_records(t.inpatient, review.fee_outlier_flags(t.inpatient, t.stay_lines,
+                                                                                 t.drug_catalog))
+    out = sinks.write_listing(records, _table_dir(spark, root, "flagged_stays_export"), ["visit_id"])
+    return sinks.read_listing(spark, out, records.schema)
+
+
+def flagged_stays_table(spark: SparkSession, root: str) -> DataFrame:
+    """Export the review listing with its state, then load it back into a typed table."""
+    t = Tables(spark, root)
+    listing = stays.stay_listing(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    flags = review.fee_outlier_flags(t.inpatient, t.stay_lines, t.drug_catalog)
+    reviewed = review.reviewed_listing(listing, flags).drop("visit_id")
+    base = _table_dir(spark, root, "flagged_stays")
+    csv = sinks.write_listing(reviewed, os.path.join(base, "listing"), ["person_id"],
+                              ["admit_date", "discharge_date"])
+    table = loads.load_flagged_stays(spark, csv, os.path.join(base, "table"))
+    return spark.read.parquet(table)
+
+
+def ingest_inpatient(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    base = _table_dir(spark, root, "inpatient")
+    sinks.write_table(ingest.inpatient_date_rejects(t.inpatient), os.path.join(base, "quarantine"))
+    out = sinks.write_table(ingest.typed_inpatient(t.inpatient), os.path.join(base, "table"), ["stay_year"])
+    return spark.read.parquet(out).select(*ingest.INPATIENT_COLUMNS)
+
+
+def ingest_stay_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    base = _table_dir(spark, root, "stay_lines")
+    sinks.write_table(fees.stay_line_rejects(t.stay_lines), os.path.join(base, "quarantine"))
+    out = sinks.write_table(fees.typed_lines(t.stay_lines, t.drug_catalog), os.path.join(base, "table"))
+    return spark.read.parquet(out)
+
+
+def ingest_chronic(spark: SparkSession, root: str) -> DataFrame:
+    out = sinks.write_table(ingest.typed_registrations(Tables(spark, root).chronic),
+                            os.path.join(_table_dir(spark, root, "chronic"), "table"))
+    return spark.read.parquet(out)
+
+
+def member_master_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Store every member version once; the current member table is each person's latest."""
+    versions = ingest.member_versions(Tables(spark, root).members)
+    stored = merges.insert_new(spark, versions, _table_dir(spark, root, "member_versions"),
+                               ["person_id", "updated_at"])
+    return latest_members(stored)
+
+
+def ledger_merge(spark: SparkSession, root: str) -> DataFrame:
+    rows = ingest.ledger_rows(Tables(spark, root).contributions)
+    stored = merges.insert_new(spark, rows, _table_dir(spark, root, "ledger"), ["record_id"], ["year"])
+    return stored.select(*ingest.LEDGER_COLUMNS)
+
+
+def outpatient_merge(spark: SparkSession, root: str) -> DataFrame:
+    rows = ingest.outpatient_rows(Tables(spark, root).outpatient)
+    stored = merges.insert_new(spark, rows, _table_dir(spark, root, "outpatient"), ["visit_id"], ["year"])
+    return stored.select(*ingest.OUTPATIENT_COLUMNS)
+
+
+def fund_assumptions_load(spark: SparkSession, root: str) -> DataFrame:
+    rows = ingest.fund_assumptions_rows(Tables(spark, root).fund_assumptions)
+    out = sinks.write_table(rows, os.path.join(_table_dir(spark, root, "fund_assumptions"), "table"))
+    return spark.read.parquet(out)

@@ -110,8 +110,10 @@ def stay_features_for_year(inpatient: DataFrame, contributions: DataFrame, membe
 
 
 def _disease_stays(inpatient: DataFrame, contributions: DataFrame, members: DataFrame, chronic: DataFrame,
-                   stay_lines: DataFrame, drug_catalog: DataFrame, disease: str) -> DataFrame:
-    stays = stays_with_dates(inpatient.filter(F.col("disease_name") == disease))
+                   stay_lines: DataFrame, drug_catalog: DataFrame, disease: str | None) -> DataFrame:
+    if disease is not None:
+        inpatient = inpatient.filter(F.col("disease_name") == disease)
+    stays = stays_with_dates(inpatient)
     fees = fee_breakdown(stay_lines, drug_catalog).select("visit_id", *FEE_FEATURES)
     chronic_people = chronic.select("person_id").distinct().withColumn("_chronic", F.lit(1))
     return (stays.join(_people(members), "person_id").join(wage_per_person(contributions), "person_id")
@@ -131,16 +133,27 @@ def stay_features_for_disease(inpatient: DataFrame, contributions: DataFrame, me
         *FEE_FEATURES, money0("pooled_paid").alias("pooled_paid"))
 
 
+def stay_listing(inpatient: DataFrame, contributions: DataFrame, members: DataFrame, chronic: DataFrame,
+                 stay_lines: DataFrame, drug_catalog: DataFrame, disease: str | None = None) -> DataFrame:
+    """Review listing rows keyed by ``visit_id``: one disease, or every stay when ``disease`` is None."""
+    rows = _disease_stays(inpatient, contributions, members, chronic, stay_lines, drug_catalog, disease)
+    return rows.select("visit_id", *_listing_columns())
+
+
 def stay_details_for_disease(inpatient: DataFrame, contributions: DataFrame, members: DataFrame,
                              chronic: DataFrame, stay_lines: DataFrame, drug_catalog: DataFrame,
                              disease: str = LUMBAR_DISC_HERNIATION) -> DataFrame:
     """Review listing of one disease's stays with raw codes, hospital and dates, ordered by person."""
-    rows = _disease_stays(inpatient, contributions, members, chronic, stay_lines, drug_catalog, disease)
-    return rows.select(
+    rows = stay_listing(inpatient, contributions, members, chronic, stay_lines, drug_catalog, disease)
+    return rows.drop("visit_id").orderBy("person_id")
+
+
+def _listing_columns() -> list:
+    return [
         "person_id", "identity_code", "employer_type", "age", "sex", "wage", "hospital_id",
         grade_code("hospital_grade").alias("grade_code"), "stay_days", *_stay_money(), "is_chronic",
         F.col("admit").alias("admit_date"), F.col("discharge").alias("discharge_date"), "disease_name",
-        *FEE_FEATURES, money0("pooled_paid").alias("pooled_paid")).orderBy("person_id")
+        *FEE_FEATURES, money0("pooled_paid").alias("pooled_paid")]
 
 
 def _code_int(c: str) -> str:
