@@ -18,6 +18,10 @@ from fundlens.session import checkpoint_root
 from fundlens.sources.files import path_exists, stable_id
 from fundlens.sources import loads, merges, sinks
 from fundlens.sources.tables import Tables
+from fundlens.streaming import fees as fee_stream
+from fundlens.streaming import income as income_stream
+from fundlens.streaming import spending as spending_stream
+from fundlens.streaming.common import read_stream
 
 
 def income_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -395,3 +399,27 @@ def fund_assumptions_load(spark: SparkSession, root: str) -> DataFrame:
     rows = ingest.fund_assumptions_rows(Tables(spark, root).fund_assumptions)
     out = sinks.write_table(rows, os.path.join(_table_dir(spark, root, "fund_assumptions"), "table"))
     return spark.read.parquet(out)
+
+
+def income_by_month_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the monthly income stream over the ledger until caught up; return the maintained table."""
+    base = _table_dir(spark, root, "income_by_month_stream")
+    ledger_stream = read_stream(spark, root, "contributions")
+    income_stream.maintain_monthly_income(ledger_stream, os.path.join(base, "table"), os.path.join(base, "checkpoint"))
+    return income_stream.current_monthly_income(spark, os.path.join(base, "table"))
+
+
+def spending_by_month_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = _table_dir(spark, root, "spending_by_month_stream")
+    spending_stream.maintain_monthly_spending(read_stream(spark, root, "inpatient"),
+                                              read_stream(spark, root, "outpatient"),
+                                              os.path.join(base, "table"), os.path.join(base, "checkpoint"))
+    return spending_stream.current_monthly_spending(spark, os.path.join(base, "table"))
+
+
+def fee_breakdown_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = _table_dir(spark, root, "fee_breakdown_stream")
+    fee_stream.maintain_fee_breakdown(read_stream(spark, root, "stay_lines"), Tables(spark, root).drug_catalog,
+                                      os.path.join(base, "table"), os.path.join(base, "quarantine"),
+                                      os.path.join(base, "checkpoint"))
+    return fee_stream.current_fee_breakdown(spark, os.path.join(base, "table"))
