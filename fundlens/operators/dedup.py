@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 def distinct_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key, for inputs whose rows sharing a key are identical copies.
 
-    ``columns`` limits the copy kept to the fields a caller needs, so the
-    shuffle carries only those.
+    Because copies are whole-row identical, a distinct over the key and the
+    needed ``columns`` keeps exactly one row per key. It plans as a hash
+    aggregate on grouping keys only; ``dropDuplicates`` would keep ``first()``
+    buffers of text columns and fall back to a sort-based aggregate.
     """
-    if columns is not None:
-        df = df.select(*dict.fromkeys([*keys, *columns]))
-    return df.dropDuplicates(list(keys))
+    cols = list(dict.fromkeys([*keys, *(columns if columns is not None else df.columns)]))
+    return df.select(*cols).distinct()
 
 
 def latest_by(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:

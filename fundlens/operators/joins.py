@@ -30,4 +30,4 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
 
 def code_set(catalog: DataFrame, key: str = "item_id") -> DataFrame:
     """Distinct ids of a catalog: ids listed twice must not duplicate joined rows."""
-    return catalog.select(key).dropDuplicates([key])
+    return catalog.select(key).distinct()

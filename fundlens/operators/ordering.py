@@ -1,0 +1,36 @@
+"""Order-preserving numeric keys, so that "first by text" aggregates stay hash-based.
+
+Spark runs ``min``/``max`` over text or structs as sort-based aggregates. Packing
+the ordering into one wide decimal keeps them in a hash aggregate with partial
+(map-side) combining.
+"""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Text keys compare exactly on the first seven UTF-8 bytes (ledger periods are six).
+TEXT_KEY_BYTES = 7
+_WAGE_SLOT = Decimal(10) ** 19
+_WAGE_OFFSET = Decimal(10) ** 18
+
+
+def text_order_key(text: Column) -> Column:
+    """A non-negative integer that orders like the text's first seven bytes (shorter text first)."""
+    hex_digits = TEXT_KEY_BYTES * 2
+    head = F.rpad(F.substring(F.hex(text), 1, hex_digits), hex_digits, "0")
+    return F.conv(head, 16, 10).cast("decimal(38,0)")
+
+
+def text_then_money_key(text: Column, money: Column) -> Column:
+    """One decimal ordered by ``text`` and then by ``money`` (a decimal(18,2) amount)."""
+    cents = (money * 100).cast("decimal(38,0)") + F.lit(_WAGE_OFFSET)
+    return (text_order_key(text) * F.lit(_WAGE_SLOT) + cents).cast("decimal(38,0)")
+
+
+def money_of_key(key: Column) -> Column:
+    """The amount packed by ``text_then_money_key``."""
+    return ((key % F.lit(_WAGE_SLOT) - F.lit(_WAGE_OFFSET)) / 100).cast("decimal(18,2)")

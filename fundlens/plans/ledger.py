@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.dates import period_month, period_year
 from fundlens.operators.dedup import distinct_by
+from fundlens.operators.ordering import money_of_key, text_then_money_key
 
 BASIC_COVER = "310"
 REGULAR_PAYMENT = "10"
@@ -54,20 +55,28 @@ def payer_years(contributions: DataFrame, insurance_type: str | None = BASIC_COV
     return df.select(period_year("period").alias("year"), "person_id").distinct()
 
 
+def _earliest_wage(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The wage of the earliest period per key group, the lowest among that period's rows.
+
+    Period and wage are packed into one ordered number so that the aggregate is
+    a hash aggregate with map-side combining; copies of a payment change nothing.
+    """
+    packed = text_then_money_key(F.col("period"), money0("wage"))
+    return df.groupBy(*keys).agg(F.min(packed).alias("_k")).select(*keys, money_of_key(F.col("_k")).alias("wage"))
+
+
 def wage_per_person_year(contributions: DataFrame, insurance_type: str | None = BASIC_COVER) -> DataFrame:
     """One monthly wage per (year, person): the wage of the earliest period of the year,
     the lowest wage among rows of that period; NULL wage counts as 0."""
-    df = in_scheme(contributions, insurance_type).select(
-        period_year("period").alias("year"), "person_id",
-        F.struct(F.col("period"), money0("wage").alias("wage")).alias("pw"))
-    return df.groupBy("year", "person_id").agg(F.min("pw").getField("wage").alias("wage"))
+    df = in_scheme(contributions, insurance_type).select(period_year("period").alias("year"), "person_id",
+                                                         "period", "wage")
+    return _earliest_wage(df, ["year", "person_id"])
 
 
 def wage_per_person(contributions: DataFrame, insurance_type: str | None = BASIC_COVER) -> DataFrame:
     """One monthly wage per person over the whole ledger: earliest period, then lowest wage."""
-    df = in_scheme(contributions, insurance_type).select(
-        "person_id", F.struct(F.col("period"), money0("wage").alias("wage")).alias("pw"))
-    return df.groupBy("person_id").agg(F.min("pw").getField("wage").alias("wage"))
+    df = in_scheme(contributions, insurance_type).select("person_id", "period", "wage")
+    return _earliest_wage(df, ["person_id"])
 
 
 WAGE_PER_PERSON_YEAR_SQL = """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.dates import period_year, stay_year
 from fundlens.functions.rules import age_band, is_retired
+from fundlens.operators.dedup import distinct_by
 from fundlens.plans import sql_common as S
 from fundlens.plans.ledger import BASIC_COVER, REGULAR_PAYMENT, in_scheme, payer_years
 from fundlens.plans.people import demographics
@@ -124,7 +125,7 @@ def age_projection(contributions: DataFrame, members: DataFrame, base_year: int
 
 def registrations(chronic: DataFrame) -> DataFrame:
     """Chronic registrations once each, with start and end years from the date text."""
-    regs = chronic.dropDuplicates(["reg_id"])
+    regs = distinct_by(chronic, ["reg_id"])
     return regs.select("reg_id", "person_id", "disease_code",
                        stay_year("start_date").alias("start_year"), stay_year("end_date").alias("end_year"))
 

@@ -24,8 +24,11 @@ def stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 def insert_new(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[str],
                partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append the rows of ``incoming`` whose key is not yet in the table at ``path``; return the table."""
-    fresh = incoming.dropDuplicates(list(keys))
+    """Append the rows of ``incoming`` whose key is not yet in the table at ``path``; return the table.
+
+    Rows sharing a key are whole copies, so a distinct keeps one of each.
+    """
+    fresh = incoming.distinct()
     current = stored(spark, path)
     if current is not None:
         known = current.select(*keys)
