@@ -11,6 +11,7 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundlens.plans import claims, drivers, fees, finance, ingest, ledger, membership, patterns, review, stays
 from fundlens.plans.people import latest_members
@@ -25,15 +26,18 @@ from fundlens.streaming.common import read_stream
 
 
 def income_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return finance.income_by_year(Tables(spark, root).contributions)
+    """Write the sorted report and return it as written."""
+    return _report(spark, root, "income_by_year", finance.income_by_year(Tables(spark, root).contributions), ["year"])
 
 
 def income_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return finance.income_by_month(Tables(spark, root).contributions)
+    """Write the sorted report and return it as written."""
+    return _report(spark, root, "income_by_month", finance.income_by_month(Tables(spark, root).contributions), ["period"])
 
 
 def income_by_insurance_type(spark: SparkSession, root: str) -> DataFrame:
-    return finance.income_by_insurance_type(Tables(spark, root).contributions)
+    """Write the sorted report and return it as written."""
+    return _report(spark, root, "income_by_insurance_type", finance.income_by_insurance_type(Tables(spark, root).contributions), ["year", "insurance_type"])
 
 
 def income_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
@@ -72,8 +76,9 @@ def wage_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spending_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Write the sorted report and return it as written."""
     t = Tables(spark, root)
-    return finance.spending_by_year(t.inpatient, t.outpatient)
+    return _report(spark, root, "spending_by_year", finance.spending_by_year(t.inpatient, t.outpatient), ["year"])
 
 
 def spending_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -183,8 +188,10 @@ def top_diseases_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def disease_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return claims.disease_cohorts(t.inpatient)
+    """Write one folder of visit ids per disease and return the cohorts as written."""
+    out = sinks.write_cohorts(claims.disease_cohorts(Tables(spark, root).inpatient),
+                              _table_dir(spark, root, "disease_cohorts"))
+    return spark.read.schema("visit_id string, disease_name string").csv(out).select("disease_name", "visit_id")
 
 
 def disease_group_costs_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -198,8 +205,12 @@ def stay_cost_quantiles_by_disease(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fee_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine malformed lines, write the breakdown table and return it as written."""
     t = Tables(spark, root)
-    return fees.fee_breakdown(t.stay_lines, t.drug_catalog)
+    base = _table_dir(spark, root, "fee_breakdown")
+    sinks.write_table(fees.stay_line_rejects(t.stay_lines), os.path.join(base, "quarantine"))
+    return spark.read.parquet(sinks.write_table(fees.fee_breakdown(t.stay_lines, t.drug_catalog),
+                                                os.path.join(base, "table")))
 
 
 def stay_line_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -234,27 +245,38 @@ def stay_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def stay_features_for_year(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return stays.stay_features_for_year(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    features = stays.stay_features_for_year(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    return spark.read.parquet(sinks.write_table(features, _table_dir(spark, root, "stay_features_for_year")))
 
 
 def stay_features_for_disease(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return stays.stay_features_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    features = stays.stay_features_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    return spark.read.parquet(sinks.write_table(features, _table_dir(spark, root, "stay_features_for_disease")))
 
 
 def stay_details_for_disease(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return stays.stay_details_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    listing = stays.stay_details_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    out = sinks.write_listing(listing, _table_dir(spark, root, "stay_details_for_disease"), ["person_id"],
+                              ["admit_date", "discharge_date"])
+    dates = {"admit_date", "discharge_date"}
+    text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in dates else f for f in listing.schema])
+    back = sinks.read_listing(spark, out, text)
+    return back.select(*[F.to_date(c, "yyyyMMdd").alias(c) if c in dates else F.col(c) for c in back.columns]) \
+        .orderBy("person_id")
 
 
 def frequent_drug_sets(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return patterns.frequent_drug_sets(t.inpatient, t.stay_lines, t.drug_catalog)
+    sets = patterns.frequent_drug_sets(t.inpatient, t.stay_lines, t.drug_catalog)
+    return sinks.read_itemsets(spark, sinks.write_itemsets(sets, _table_dir(spark, root, "frequent_drug_sets")))
 
 
 def frequent_treatment_sets(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return patterns.frequent_treatment_sets(t.inpatient, t.stay_lines, t.treatment_catalog)
+    sets = patterns.frequent_treatment_sets(t.inpatient, t.stay_lines, t.treatment_catalog)
+    return sinks.read_itemsets(spark, sinks.write_itemsets(sets, _table_dir(spark, root, "frequent_treatment_sets")))
 
 
 def frequent_drug_sets_by_disease(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +286,8 @@ def frequent_drug_sets_by_disease(spark: SparkSession, root: str) -> DataFrame:
 
 def frequent_profile_sets(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return patterns.frequent_profile_sets(t.inpatient, t.contributions, t.members)
+    sets = patterns.frequent_profile_sets(t.inpatient, t.contributions, t.members)
+    return sinks.read_itemsets(spark, sinks.write_itemsets(sets, _table_dir(spark, root, "frequent_profile_sets")))
 
 
 def frequent_profile_sets_all_years(spark: SparkSession, root: str) -> DataFrame:
@@ -321,6 +344,11 @@ def cost_predictions_for_disease(spark: SparkSession, root: str) -> DataFrame:
     return drivers.prediction_table(_cost_model(spark, root, features, "cost_disease"), features)
 
 
+def _report(spark: SparkSession, root: str, name: str, report: DataFrame, order_by: list[str]) -> DataFrame:
+    out = sinks.write_report(report, _table_dir(spark, root, name), order_by)
+    return sinks.read_csv_output(spark, out, report.schema)
+
+
 def _table_dir(spark: SparkSession, root: str, name: str) -> str:
     """Where a job keeps its maintained table for this input folder."""
     return os.path.join(checkpoint_root(spark), "tables", name, stable_id(root))
@@ -347,8 +375,8 @@ def flagged_stays_table(spark: SparkSession, root: str) -> DataFrame:
     flags = review.fee_outlier_flags(t.inpatient, t.stay_lines, t.drug_catalog)
     reviewed = review.reviewed_listing(listing, flags).drop("visit_id")
     base = _table_dir(spark, root, "flagged_stays")
-    csv = sinks.write_listing(reviewed, os.path.join(base, "listing"), ["person_id"],
-                              ["admit_date", "discharge_date"])
+    csv = sinks.write_report(reviewed, os.path.join(base, "listing"), ["person_id"], header=True,
+                             date_columns=["admit_date", "discharge_date"])
     table = loads.load_flagged_stays(spark, csv, os.path.join(base, "table"))
     return spark.read.parquet(table)
 

@@ -35,7 +35,9 @@ def read_flagged_stays(spark: SparkSession, path: str, header: bool = True) -> D
     """A reviewed listing (CSV, dates as ``yyyyMMdd``) as typed rows with parsed dates."""
     from pyspark.sql import functions as F
 
-    raw = spark.read.csv(path, schema=FLAGGED_STAY_SCHEMA, header=header)
+    from fundlens.sources.sinks import read_csv_output
+
+    raw = read_csv_output(spark, path, FLAGGED_STAY_SCHEMA, header)
     return raw.withColumn("admit_date", F.try_to_date("admit_date", "yyyyMMdd")) \
         .withColumn("discharge_date", F.try_to_date("discharge_date", "yyyyMMdd"))
 

@@ -18,13 +18,26 @@ from fundlens.sources.files import latest_version, new_version
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_report(df: DataFrame, path: str, order_by: Sequence[str], header: bool = False) -> str:
-    """Sorted CSV; decimal money keeps its two places."""
+def _csv(writer_or_reader):
+    """CSV options that keep text exactly: no trimming, microsecond timestamps."""
+    return (writer_or_reader.option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").option("timestampFormat", TIMESTAMP_FORMAT))
+
+
+def write_report(df: DataFrame, path: str, order_by: Sequence[str], header: bool = False,
+                 date_columns: Sequence[str] = ()) -> str:
+    """Sorted CSV, written by many tasks; decimal money keeps its two places."""
     out = new_version(path)
-    df.orderBy(*order_by).write.csv(out, header=header)
+    cols = [F.date_format(c, "yyyyMMdd").alias(c) if c in date_columns else F.col(c) for c in df.columns]
+    _csv(df.select(*cols).orderBy(*order_by).write).csv(out, header=header)
     return out
 
 
+def read_csv_output(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
+    """Read a CSV written by these sinks with its declared schema."""
+    return _csv(spark.read).csv(path, schema=schema, header=header)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """A typed Parquet table, optionally partitioned."""
     out = new_version(path)
@@ -73,14 +86,20 @@ def write_listing(df: DataFrame, path: str, order_by: Sequence[str], date_column
     """
     cols = [F.date_format(c, "yyyyMMdd").alias(c) if c in date_columns else F.col(c) for c in df.columns]
     out = new_version(path)
-    df.select(*cols).orderBy(*order_by).coalesce(1).write.option("timestampFormat", TIMESTAMP_FORMAT) \
-        .csv(out, header=header)
+    _csv(df.select(*cols).orderBy(*order_by).coalesce(1).write).csv(out, header=header)
     return out
 
 
 def read_listing(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read a listing written by ``write_listing`` with its declared schema."""
-    return spark.read.option("timestampFormat", TIMESTAMP_FORMAT).csv(path, schema=schema, header=header)
+    return read_csv_output(spark, path, schema, header)
+
+
+def read_itemsets(spark: SparkSession, path: str) -> DataFrame:
+    """Itemsets back from their text lines."""
+    parts = F.split(F.col("value"), "\t", -1)
+    return spark.read.text(path).select(F.slice(parts, 2, F.size(parts) - 1).alias("items"),
+                                        parts[0].cast("bigint").alias("freq"))
 
 
 def consolidate(spark: SparkSession, src: str, dst: str) -> str:

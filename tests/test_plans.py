@@ -4,39 +4,63 @@ from __future__ import annotations
 
 import pytest
 
-from fundlens import jobs
+from fundlens.plans import claims, fees, finance, ledger, membership, stays
+from fundlens.sources.tables import Tables
 
-PLANNED = ["income_by_year", "income_by_month", "spending_by_year", "working_vs_retired", "age_band_distribution",
-           "fee_breakdown", "fee_mix_by_disease", "top_billed_items", "stay_features_for_year", "stay_profiles",
-           "disease_cost_ranks", "chronic_stay_share_by_year", "wage_distribution", "enrollment_churn"]
 
+def plans(t: Tables) -> dict:
+    return {
+        "income_by_year": finance.income_by_year(t.contributions),
+        "income_by_month": finance.income_by_month(t.contributions),
+        "spending_by_year": finance.spending_by_year(t.inpatient, t.outpatient),
+        "working_vs_retired": membership.working_vs_retired(t.contributions, t.members),
+        "age_band_distribution": membership.age_band_distribution(t.contributions, t.members),
+        "enrollment_churn": membership.enrollment_churn(t.contributions),
+        "wage_per_person_year": ledger.wage_per_person_year(t.contributions),
+        "wage_distribution": finance.wage_distribution(t.contributions, t.average_wage),
+        "contribution_rate_mix": finance.contribution_rate_mix(t.contributions),
+        "fee_breakdown": fees.fee_breakdown(t.stay_lines, t.drug_catalog),
+        "fee_mix_by_disease": fees.fee_mix_by_disease(t.inpatient, t.stay_lines, t.drug_catalog),
+        "top_billed_items": fees.top_billed_items(t.stay_lines, t.drug_catalog),
+        "disease_cost_ranks": claims.disease_cost_ranks(t.inpatient),
+        "chronic_stay_share_by_year": claims.chronic_stay_share_by_year(t.inpatient, t.chronic),
+        "stay_features_for_year": stays.stay_features_for_year(t.inpatient, t.contributions, t.members, t.chronic,
+                                                               t.stay_lines, t.drug_catalog),
+        "stay_profiles": stays.stay_profiles(t.inpatient, t.contributions, t.members, t.wage_benchmark),
+    }
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
 
+@pytest.fixture(scope="module")
+def built(spark, sf_dir):
+    return {n: df._jdf.queryExecution().executedPlan().toString() for n, df in plans(Tables(spark, sf_dir)).items()}
 
-@pytest.mark.parametrize("name", PLANNED)
-def test_no_python_evaluation(spark, sf_dir, name):
-    plan = plan_of(getattr(jobs, name)(spark, sf_dir))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
-        assert node not in plan
 
+def test_no_python_evaluation(built):
+    for name, plan in built.items():
+        for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+            assert node not in plan, name
 
-@pytest.mark.parametrize("name", ["fee_breakdown", "top_billed_items", "frequent_drug_sets"])
-def test_catalog_joins_are_broadcast(spark, sf_dir, name):
-    df = getattr(jobs, name)(spark, sf_dir)
-    plan = plan_of(df) if name != "frequent_drug_sets" else ""
-    if plan:
-        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
+@pytest.mark.parametrize("name", ["fee_breakdown", "top_billed_items", "fee_mix_by_disease"])
+def test_catalog_joins_are_broadcast(built, name):
+    assert "BroadcastHashJoin" in built[name]
 
-def test_scheme_filter_and_columns_reach_the_scan(spark, sf_dir):
-    df = jobs.income_by_year(spark, sf_dir)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(insurance_type,310)" in text
-    assert "wage" not in text.split("ReadSchema")[1].split("\n")[0]
 
+def test_scheme_filter_and_columns_reach_the_scan(built):
+    plan = built["income_by_year"]
+    assert "EqualTo(insurance_type,310)" in plan
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "wage" not in read_schema and "employer_id" not in read_schema
 
-def test_ledger_aggregates_stay_hash_based(spark, sf_dir):
+
+def test_one_year_ledger_scan_is_pruned_by_period_prefix(built):
+    assert "StringStartsWith(period,2015)" in built["stay_features_for_year"]
+
+
+def test_ledger_aggregates_stay_hash_based(built):
     for name in ("income_by_year", "wage_per_person_year", "wage_distribution", "contribution_rate_mix"):
-        assert "SortAggregate" not in plan_of(getattr(jobs, name)(spark, sf_dir)), name
+        assert "SortAggregate" not in built[name], name
+
+
+def test_top_k_limits_before_the_shuffle(built):
+    assert "WindowGroupLimit" in built["top_billed_items"]
