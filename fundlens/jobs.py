@@ -295,7 +295,7 @@ def frequent_profile_sets_all_years(spark: SparkSession, root: str) -> DataFrame
     return patterns.frequent_profile_sets_all_years(t.inpatient, t.contributions, t.members, t.wage_benchmark)
 
 
-def _cost_model(spark: SparkSession, root: str, features: DataFrame, name: str) -> PipelineModel:
+def _cost_model(spark: SparkSession, root: str, features: DataFrame, name: str) -> PipelineModel | None:
     """The fitted forest for these features, kept under the checkpoint folder.
 
     The model folder is keyed by the input folder and a fingerprint of the
@@ -308,7 +308,8 @@ def _cost_model(spark: SparkSession, root: str, features: DataFrame, name: str)
     if path_exists(spark, os.path.join(path, "metadata")):
         return PipelineModel.load(path)
     model = drivers.fit_cost_model(features)
-    model.write().save(path)
+    if model is not None:
+        model.write().save(path)
     return model
 
 
@@ -356,14 +357,13 @@ def _table_dir(spark: SparkSession, root: str, name: str) -> str:
 
 def fee_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return review.fee_outlier_flags(t.inpatient, t.stay_lines, t.drug_catalog)
+    return review.fee_outlier_flags(t.inpatient, t.stay_lines)
 
 
 def flagged_stays_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the flagged stays' original records to one file and return them as read back."""
     t = Tables(spark, root)
-    records = review.flagged_stay_records(t.inpatient, review.fee_outlier_flags(t.inpatient, t.stay_lines,
-                                                                                 t.drug_catalog))
+    records = review.flagged_stay_records(t.inpatient, review.fee_outlier_flags(t.inpatient, t.stay_lines))
     out = sinks.write_listing(records, _table_dir(spark, root, "flagged_stays_export"), ["visit_id"])
     return sinks.read_listing(spark, out, records.schema)
 
@@ -372,7 +372,7 @@ def flagged_stays_table(spark: SparkSession, root: str) -> DataFrame:
     """Export the review listing with its state, then load it back into a typed table."""
     t = Tables(spark, root)
     listing = stays.stay_listing(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
-    flags = review.fee_outlier_flags(t.inpatient, t.stay_lines, t.drug_catalog)
+    flags = review.fee_outlier_flags(t.inpatient, t.stay_lines)
     reviewed = review.reviewed_listing(listing, flags).drop("visit_id")
     base = _table_dir(spark, root, "flagged_stays")
     csv = sinks.write_report(reviewed, os.path.join(base, "listing"), ["person_id"], header=True,

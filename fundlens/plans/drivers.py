@@ -24,26 +24,32 @@ def split(features: DataFrame, test_fraction: float = 0.3, seed: int = 0) -> tup
 
 
 def fit_cost_model(features: DataFrame, trees: int = 90, test_fraction: float = 0.3, seed: int = 0,
-                   max_depth: int = 10) -> PipelineModel:
-    """Fit the pooled-payment forest on the training stays.
+                   max_depth: int = 10) -> PipelineModel | None:
+    """Fit the pooled-payment forest on the training stays; None when there are none.
 
     The feature table is checkpointed first so that losing an executor during the
     many passes of tree growing recomputes from the checkpoint, not the joins.
     """
     features = features.checkpoint(eager=True)
     train, _ = split(features, test_fraction, seed)
+    if train.limit(1).count() == 0:
+        return None
     return fit_forest(train, feature_columns(features), LABEL, trees, seed, max_depth)
 
 
-def importance_table(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """One row per feature with its impurity importance."""
-    rows = importances(model, feature_columns(features))
+def importance_table(model: PipelineModel | None, features: DataFrame) -> DataFrame:
+    """One row per feature with its impurity importance (all 0 without a model)."""
+    names = feature_columns(features)
+    rows = importances(model, names) if model is not None else [(n, 0.0) for n in names]
     return features.sparkSession.createDataFrame(rows, "feature string, importance double")
 
 
-def prediction_table(model: PipelineModel, features: DataFrame, test_fraction: float = 0.3,
+def prediction_table(model: PipelineModel | None, features: DataFrame, test_fraction: float = 0.3,
                      seed: int = 0) -> DataFrame:
     """Predictions for the held-out stays with their actual pooled payment."""
     _, test = split(features, test_fraction, seed)
+    if model is None:
+        return test.filter(F.lit(False)).select(KEY, F.col(LABEL).alias("actual"),
+                                                F.lit(None).cast("double").alias("prediction"))
     return predict(model, test).select(KEY, F.col(LABEL).alias("actual"),
                                        F.col("_prediction").cast("double").alias("prediction"))

@@ -18,19 +18,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.functions.rules import fee_amount, fee_is_malformed
 from fundlens.operators.joins import bounded
-from fundlens.plans.fees import fee_breakdown
 
 FENCE_MULTIPLE = 3.0
 MIN_STAYS = 10
 TOLERANCE = 0.10
 
 
-def fee_outlier_scores(inpatient: DataFrame, stay_lines: DataFrame, drug_catalog: DataFrame,
+def billed_totals(stay_lines: DataFrame) -> DataFrame:
+    """Each visit's billed amount over its well-formed lines (repeats included)."""
+    kept = stay_lines.filter(~fee_is_malformed("fee"))
+    return kept.groupBy("visit_id").agg(F.sum(fee_amount("fee")).cast("decimal(28,2)").alias("billed"))
+
+
+def fee_outlier_scores(inpatient: DataFrame, stay_lines: DataFrame,
                        fence_multiple: float = FENCE_MULTIPLE, min_stays: int = MIN_STAYS,
                        tolerance: float = TOLERANCE, accuracy: int = 10_000) -> DataFrame:
     """Every stay with billed lines, its disease's quartiles and fence, and the two rule results."""
-    fees = fee_breakdown(stay_lines, drug_catalog).select("visit_id", F.col("total").alias("billed"))
+    fees = billed_totals(stay_lines)
     stays = inpatient.select("visit_id", "person_id", "hospital_id", "disease_name", "total_fee").join(fees, "visit_id")
     stats = stays.groupBy("disease_name").agg(
         F.count(F.lit(1)).alias("disease_stays"),
@@ -49,10 +55,9 @@ def fee_outlier_scores(inpatient: DataFrame, stay_lines: DataFrame, drug_catalog
                          F.coalesce(mismatch, F.lit(False)).alias("billing_mismatch"))
 
 
-def fee_outlier_flags(inpatient: DataFrame, stay_lines: DataFrame, drug_catalog: DataFrame,
-                      **params) -> DataFrame:
+def fee_outlier_flags(inpatient: DataFrame, stay_lines: DataFrame, **params) -> DataFrame:
     """Stays that break at least one rule, with the reasons as a list."""
-    scores = fee_outlier_scores(inpatient, stay_lines, drug_catalog, **params)
+    scores = fee_outlier_scores(inpatient, stay_lines, **params)
     reasons = F.array_compact(F.array(F.when(F.col("high_billed"), F.lit("high_billed")),
                                       F.when(F.col("billing_mismatch"), F.lit("billing_mismatch"))))
     return scores.filter(F.col("high_billed") | F.col("billing_mismatch")).withColumn("reasons", reasons) \
