@@ -157,6 +157,10 @@ def spending_by_hospital_grade(spark: SparkSession, root: str) -> DataFrame:
     return claims.spending_by_hospital_grade(t.inpatient)
 
 
+def drug_share_by_hospital_grade(spark: SparkSession, root: str) -> DataFrame:
+    return claims.drug_share_by_hospital_grade(Tables(spark, root).inpatient)
+
+
 def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return claims.stay_length_distribution(t.inpatient)

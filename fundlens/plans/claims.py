@@ -70,6 +70,21 @@ def spending_by_hospital_grade(inpatient: DataFrame) -> DataFrame:
              F.sum(money0("pooled_paid")).cast("decimal(28,2)").alias("pooled_paid"))
 
 
+def drug_share_by_hospital_grade(inpatient: DataFrame) -> DataFrame:
+    """Drug fees as a share of total inpatient fees per admission year and hospital grade.
+
+    The drug share is the fund's main prescribing indicator: a grade whose share
+    rises while its total cost rises points at prescribing rather than case mix.
+    NULL money counts as 0; the share is NULL when the total is 0.
+    """
+    sums = inpatient.groupBy(stay_year("admit_date").alias("year"), grade_label("hospital_grade").alias("grade")) \
+        .agg(F.count(F.lit(1)).alias("stays"),
+             F.sum(money0("total_fee")).cast("decimal(28,2)").alias("total_fee"),
+             F.sum(money0("drug_fee")).cast("decimal(28,2)").alias("drug_fee"))
+    share = F.when(F.col("total_fee") != 0, F.col("drug_fee").cast("double") / F.col("total_fee").cast("double"))
+    return sums.withColumn("drug_share", share)
+
+
 def stays_with_dates(inpatient: DataFrame) -> DataFrame:
     """Stays with both dates valid, with parsed dates, stay_days and the stay year."""
     parsed = inpatient.select("*", stay_date("admit_date").alias("admit"),
@@ -195,6 +210,15 @@ SELECT {S.stay_year('admit_date')} AS year, {S.grade_label('hospital_grade')} AS
 FROM inpatient GROUP BY 1, 2
 """
 
+DRUG_SHARE_BY_HOSPITAL_GRADE_SQL = f"""
+SELECT {S.stay_year('admit_date')} AS year, {S.grade_label('hospital_grade')} AS grade, count(*) AS stays,
+       CAST(sum(coalesce(total_fee, 0)) AS DECIMAL(28,2)) AS total_fee,
+       CAST(sum(coalesce(drug_fee, 0)) AS DECIMAL(28,2)) AS drug_fee,
+       CASE WHEN sum(coalesce(total_fee, 0)) <> 0
+            THEN CAST(sum(coalesce(drug_fee, 0)) AS DOUBLE) / CAST(sum(coalesce(total_fee, 0)) AS DOUBLE) END AS drug_share
+FROM inpatient GROUP BY 1, 2
+"""
+
 STAY_LENGTH_DISTRIBUTION_SQL = f"""
 WITH s AS (SELECT {S.stay_date('admit_date')} AS a, {S.stay_date('discharge_date')} AS d FROM inpatient),
 t AS (SELECT year(a) AS year, CAST(d - a AS INTEGER) AS days FROM s WHERE a IS NOT NULL AND d IS NOT NULL)

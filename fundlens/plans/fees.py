@@ -18,7 +18,7 @@ def categorised_lines(stay_lines: DataFrame, drug_catalog: DataFrame) -> DataFra
     """Every billed line with ``amount`` (parsed fee, 0 when blank), ``category`` and ``malformed``.
 
     Catalog membership is a join against the distinct drug ids, broadcast after
-    a size check; the catalog is fixed-size reference data.
+    a size check; the catalog is fixed-size lookup data.
     """
     drugs = code_set(drug_catalog).withColumn("_drug", F.lit(True))
     lines = stay_lines.join(bounded(drugs), "item_id", "left")
