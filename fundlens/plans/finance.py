@@ -248,6 +248,12 @@ SELECT CAST(substr(period, 1, 4) AS INTEGER) AS year, payment_type,
 FROM {S.LEDGER} GROUP BY 1, 2
 """
 
+INCOME_BY_PAYMENT_TYPE_NESTED_SQL = f"""
+SELECT year, list({{'payment_type': payment_type, 'pooled_in': pooled_in, 'personal_in': personal_in}}
+                 ORDER BY payment_type) AS by_type
+FROM ({INCOME_BY_PAYMENT_TYPE_SQL}) GROUP BY 1
+"""
+
 CONTRIBUTION_RATE_MIX_SQL = f"""
 WITH r AS (
   SELECT CAST(substr(period, 1, 4) AS INTEGER) AS year,

@@ -137,3 +137,22 @@ def test_income_scenario_example(spark):
     average = spark.createDataFrame([], SCHEMAS["average_wage"])
     got = finance.income_scenarios(empty, member_rows(spark, []), average, plan).first()
     assert got.scenario == "default" and abs(got.pooled_income_10k - 466.9) < 1e-9
+
+
+def test_outlier_rules(spark):
+    from fundlens.plans import review
+
+    # Made-up stays of one disease: twelve ordinary bills and one far above them;
+    # one ordinary stay whose lines add up to much less than its claim.
+    stays = []
+    lines = []
+    for i in range(13):
+        billed = Decimal("1000") + i if i < 12 else Decimal("90000")
+        claimed = billed if i != 3 else Decimal("5000")
+        stays.append((f"V{i}", f"P{i}", "H1", "三级", claimed, None, None, None, Decimal("1"), "5-3月 -15",
+                      "9-3月 -15", "I63", "脑梗死", TS))
+        lines.append((f"V{i}", "D1", "x", "1", str(billed)))
+    inpatient = spark.createDataFrame(stays, SCHEMAS["inpatient"])
+    stay_lines = spark.createDataFrame(lines + [("V0", "D1", "x", "1", "N/A")], SCHEMAS["stay_lines"])
+    flags = {r.visit_id: r.reasons for r in review.fee_outlier_flags(inpatient, stay_lines).collect()}
+    assert flags == {"V12": ["high_billed"], "V3": ["billing_mismatch"]}
