@@ -26,167 +26,200 @@ from fundlens.streaming.common import read_stream
 
 
 def income_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Write the sorted report and return it as written."""
+    """Yearly fund income for basic cover; writes the sorted report and returns it as written."""
     return _report(spark, root, "income_by_year", finance.income_by_year(Tables(spark, root).contributions), ["year"])
 
 
 def income_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Write the sorted report and return it as written."""
+    """Monthly fund income for basic cover; writes the sorted report and returns it as written."""
     return _report(spark, root, "income_by_month", finance.income_by_month(Tables(spark, root).contributions), ["period"])
 
 
 def income_by_insurance_type(spark: SparkSession, root: str) -> DataFrame:
-    """Write the sorted report and return it as written."""
+    """Yearly income per insurance type; writes the sorted report and returns it as written."""
     return _report(spark, root, "income_by_insurance_type", finance.income_by_insurance_type(Tables(spark, root).contributions), ["year", "insurance_type"])
 
 
 def income_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly pooled and personal sums per payment type, without a head count."""
     return finance.income_by_payment_type(Tables(spark, root).contributions)
 
 
 def income_by_payment_type_nested(spark: SparkSession, root: str) -> DataFrame:
+    """One row per year with its payment types as a list sorted by type code."""
     return finance.income_by_payment_type_nested(Tables(spark, root).contributions)
 
 
 def contribution_rate_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Payments (rows) per year and rounded contribution rate; other rates go to bucket 0."""
     return finance.contribution_rate_mix(Tables(spark, root).contributions)
 
 
 def retiree_contribution_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct retired payers per year and exact rate; a person paying two rates counts in both."""
     t = Tables(spark, root)
     return finance.retiree_contribution_rates(t.contributions, t.members)
 
 
 def income_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Expected pooled income (in 10,000s) per year and policy scenario."""
     t = Tables(spark, root)
     return finance.income_scenarios(t.contributions, t.members, t.average_wage, t.fund_assumptions)
 
 
 def wage_per_person_year(spark: SparkSession, root: str) -> DataFrame:
+    """One monthly wage per (year, person): the wage of the earliest period of the year, the lowest wage among
+    rows of that period; NULL wage counts as 0.
+    """
     return ledger.wage_per_person_year(Tables(spark, root).contributions)
 
 
 def wage_per_person(spark: SparkSession, root: str) -> DataFrame:
+    """One monthly wage per person over the whole ledger: earliest period, then lowest wage."""
     return ledger.wage_per_person(Tables(spark, root).contributions)
 
 
 def wage_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Person-years per year below ``low`` x, between, and at least ``high`` x the average monthly wage."""
     t = Tables(spark, root)
     return finance.wage_distribution(t.contributions, t.average_wage)
 
 
 def spending_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Write the sorted report and return it as written."""
+    """Yearly inpatient and outpatient spending; writes the sorted report and returns it as written."""
     t = Tables(spark, root)
     return _report(spark, root, "spending_by_year", finance.spending_by_year(t.inpatient, t.outpatient), ["year"])
 
 
 def spending_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """``spending_by_year`` per ``yyyyMM`` period; stays without an admission date are dropped."""
     t = Tables(spark, root)
     return finance.spending_by_month(t.inpatient, t.outpatient)
 
 
 def fund_balance_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled income against pooled spending per year, with the balance and cover ratio."""
     t = Tables(spark, root)
     return finance.fund_balance_by_year(t.contributions, t.inpatient, t.outpatient)
 
 
 def approx_payers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct payers per month (HyperLogLog++) and the exact payment count."""
     return finance.approx_payers_by_month(Tables(spark, root).contributions)
 
 
 def working_vs_retired(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct payers per year split by status, derived from age and sex."""
     t = Tables(spark, root)
     return membership.working_vs_retired(t.contributions, t.members)
 
 
 def dependency_ratio_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Retired payers per 100 working payers, for years with working payers."""
     t = Tables(spark, root)
     return membership.dependency_ratio_by_year(t.contributions, t.members)
 
 
 def enrollment_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per person, a 0/1 presence flag for each year ``first``..``last``."""
     return membership.enrollment_matrix(Tables(spark, root).contributions)
 
 
 def enrollment_churn(spark: SparkSession, root: str) -> DataFrame:
+    """People joining and lapsing each year ``first + 1``..``last``."""
     return membership.enrollment_churn(Tables(spark, root).contributions)
 
 
 def age_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct regular payers per year and exact age, with no range check."""
     t = Tables(spark, root)
     return membership.age_histogram(t.contributions, t.members)
 
 
 def age_band_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct regular payers per year and age band; ages outside 0-149 are dropped."""
     t = Tables(spark, root)
     return membership.age_band_distribution(t.contributions, t.members)
 
 
 def entry_age_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """People counted once, in the year and age band of their first regular payment."""
     t = Tables(spark, root)
     return membership.entry_age_distribution(t.contributions, t.members)
 
 
 def age_projection(spark: SparkSession, root: str) -> DataFrame:
+    """The base year's regular payers aged by ``years``, with no entries or deaths, in ten bands."""
     t = Tables(spark, root)
     return membership.age_projection(t.contributions, t.members)
 
 
 def chronic_members_in_year(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct people with a registration valid in ``year``; an open end fails."""
     return membership.chronic_members_in_year(Tables(spark, root).chronic)
 
 
 def inpatient_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled spending and stays per admission year and age band; stays without a pooled amount are dropped."""
     t = Tables(spark, root)
     return claims.inpatient_by_age(t.inpatient, t.members)
 
 
 def outpatient_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled spending and visits per year and age band; each visit once."""
     t = Tables(spark, root)
     return claims.outpatient_by_age(t.outpatient, t.members)
 
 
 def per_capita_spending_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled inpatient plus outpatient spending per regular payer, per year and age band."""
     t = Tables(spark, root)
     return claims.per_capita_spending_by_age_band(t.contributions, t.members, t.inpatient, t.outpatient)
 
 
 def spending_by_hospital_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Stays, total fees and pooled payments per admission year and hospital grade."""
     t = Tables(spark, root)
     return claims.spending_by_hospital_grade(t.inpatient)
 
 
 def drug_share_by_hospital_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Drug fees as a share of total inpatient fees per admission year and hospital grade."""
     return claims.drug_share_by_hospital_grade(Tables(spark, root).inpatient)
 
 
 def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Stays per admission year and length-of-stay band, with the mean length."""
     t = Tables(spark, root)
     return claims.stay_length_distribution(t.inpatient)
 
 
 def chronic_stay_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each admission year's stays whose person holds a registration valid that year."""
     t = Tables(spark, root)
     return claims.chronic_stay_share_by_year(t.inpatient, t.chronic)
 
 
 def top_hospitals_by_spending(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` hospitals with the largest pooled payments per admission year, ties kept."""
     t = Tables(spark, root)
     return claims.top_hospitals_by_spending(t.inpatient)
 
 
 def disease_cost_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Total fees, pooled payments and stays per admission year and exact disease name."""
     t = Tables(spark, root)
     return claims.disease_cost_by_year(t.inpatient)
 
 
 def disease_cost_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """``disease_cost_by_year`` with competition ranks by total fee, pooled payment and stays."""
     t = Tables(spark, root)
     return claims.disease_cost_ranks(t.inpatient)
 
 
 def top_diseases_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` costliest diseases of each admission year by total fee, ties kept."""
     t = Tables(spark, root)
     return claims.top_diseases_by_year(t.inpatient)
 
@@ -199,11 +232,13 @@ def disease_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def disease_group_costs_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Stays and pooled payments per admission year and ICD chapter group."""
     t = Tables(spark, root)
     return claims.disease_group_costs_by_year(t.inpatient)
 
 
 def stay_cost_quantiles_by_disease(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile pooled payment per disease."""
     t = Tables(spark, root)
     return claims.stay_cost_quantiles_by_disease(t.inpatient)
 
@@ -218,48 +253,57 @@ def fee_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stay_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose fee text is present but not a plain decimal amount, kept for review."""
     t = Tables(spark, root)
     return fees.stay_line_rejects(t.stay_lines)
 
 
 def fee_mix_by_disease(spark: SparkSession, root: str) -> DataFrame:
+    """Fee categories summed per admission year and disease, for stays with billed lines."""
     t = Tables(spark, root)
     return fees.fee_mix_by_disease(t.inpatient, t.stay_lines, t.drug_catalog)
 
 
 def top_billed_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` items with the largest billed amount within each fee category, ties kept."""
     t = Tables(spark, root)
     return fees.top_billed_items(t.stay_lines, t.drug_catalog)
 
 
 def catalog_code_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (catalog, item_id) of the drug and treatment catalogs."""
     t = Tables(spark, root)
     return fees.catalog_code_sets(t.drug_catalog, t.treatment_catalog)
 
 
 def stay_profiles_for_year(spark: SparkSession, root: str) -> DataFrame:
+    """Categorical profile of each stay admitted in ``year``."""
     t = Tables(spark, root)
     return stays.stay_profiles_for_year(t.inpatient, t.contributions, t.members)
 
 
 def stay_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Multi-year categorical profile of each stay with a diagnosis code, against the year's wage benchmark."""
     t = Tables(spark, root)
     return stays.stay_profiles(t.inpatient, t.contributions, t.members, t.wage_benchmark)
 
 
 def stay_features_for_year(spark: SparkSession, root: str) -> DataFrame:
+    """One numeric feature row per stay admitted in ``year``, with the pooled payment as label."""
     t = Tables(spark, root)
     features = stays.stay_features_for_year(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
     return spark.read.parquet(sinks.write_table(features, _table_dir(spark, root, "stay_features_for_year")))
 
 
 def stay_features_for_disease(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric feature rows for every stay of one disease over all years (no diagnosis groups)."""
     t = Tables(spark, root)
     features = stays.stay_features_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
     return spark.read.parquet(sinks.write_table(features, _table_dir(spark, root, "stay_features_for_disease")))
 
 
 def stay_details_for_disease(spark: SparkSession, root: str) -> DataFrame:
+    """Review listing of one disease's stays with raw codes, hospital and dates, ordered by person."""
     t = Tables(spark, root)
     listing = stays.stay_details_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
     out = sinks.write_listing(listing, _table_dir(spark, root, "stay_details_for_disease"), ["person_id"],
@@ -272,29 +316,34 @@ def stay_details_for_disease(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frequent_drug_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Drug name sets billed together in at least ``min_support`` of the disease's stays with drugs."""
     t = Tables(spark, root)
     sets = patterns.frequent_drug_sets(t.inpatient, t.stay_lines, t.drug_catalog)
     return sinks.read_itemsets(spark, sinks.write_itemsets(sets, _table_dir(spark, root, "frequent_drug_sets")))
 
 
 def frequent_treatment_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Treatment name sets given together in at least ``min_support`` of the disease's stays."""
     t = Tables(spark, root)
     sets = patterns.frequent_treatment_sets(t.inpatient, t.stay_lines, t.treatment_catalog)
     return sinks.read_itemsets(spark, sinks.write_itemsets(sets, _table_dir(spark, root, "frequent_treatment_sets")))
 
 
 def frequent_drug_sets_by_disease(spark: SparkSession, root: str) -> DataFrame:
+    """``frequent_drug_sets`` mined separately for each disease, each with its own threshold."""
     t = Tables(spark, root)
     return patterns.frequent_drug_sets_by_disease(t.inpatient, t.stay_lines, t.drug_catalog)
 
 
 def frequent_profile_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Category combinations shared by at least ``min_support`` of one year's stays."""
     t = Tables(spark, root)
     sets = patterns.frequent_profile_sets(t.inpatient, t.contributions, t.members)
     return sinks.read_itemsets(spark, sinks.write_itemsets(sets, _table_dir(spark, root, "frequent_profile_sets")))
 
 
 def frequent_profile_sets_all_years(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent combinations of the multi-year stay profile categories."""
     t = Tables(spark, root)
     return patterns.frequent_profile_sets_all_years(t.inpatient, t.contributions, t.members, t.wage_benchmark)
 
@@ -330,21 +379,25 @@ def _disease_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cost_driver_importance_for_year(spark: SparkSession, root: str) -> DataFrame:
+    """Impurity importance of the 34 stay features in the 2015 pooled-payment forest."""
     features = _year_features(spark, root)
     return drivers.importance_table(_cost_model(spark, root, features, "cost_year"), features)
 
 
 def cost_predictions_for_year(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out predictions of the 2015 forest, with the actual pooled payment."""
     features = _year_features(spark, root)
     return drivers.prediction_table(_cost_model(spark, root, features, "cost_year"), features)
 
 
 def cost_driver_importance_for_disease(spark: SparkSession, root: str) -> DataFrame:
+    """Impurity importance of the 16 stay features in the lumbar disc herniation pooled-payment forest."""
     features = _disease_features(spark, root)
     return drivers.importance_table(_cost_model(spark, root, features, "cost_disease"), features)
 
 
 def cost_predictions_for_disease(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out predictions of the lumbar disc herniation forest, with the actual pooled payment."""
     features = _disease_features(spark, root)
     return drivers.prediction_table(_cost_model(spark, root, features, "cost_disease"), features)
 
@@ -360,6 +413,7 @@ def _table_dir(spark: SparkSession, root: str, name: str) -> str:
 
 
 def fee_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Stays that break at least one rule, with the reasons as a list."""
     t = Tables(spark, root)
     return review.fee_outlier_flags(t.inpatient, t.stay_lines)
 
@@ -386,6 +440,7 @@ def flagged_stays_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_inpatient(spark: SparkSession, root: str) -> DataFrame:
+    """Stays whose present admission or discharge text is not a calendar date, with the reason."""
     t = Tables(spark, root)
     base = _table_dir(spark, root, "inpatient")
     sinks.write_table(ingest.inpatient_date_rejects(t.inpatient), os.path.join(base, "quarantine"))
@@ -394,6 +449,7 @@ def ingest_inpatient(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_stay_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose fee text is present but not a plain decimal amount, kept for review."""
     t = Tables(spark, root)
     base = _table_dir(spark, root, "stay_lines")
     sinks.write_table(fees.stay_line_rejects(t.stay_lines), os.path.join(base, "quarantine"))
@@ -402,6 +458,7 @@ def ingest_stay_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_chronic(spark: SparkSession, root: str) -> DataFrame:
+    """One row per registration with start and end years."""
     out = sinks.write_table(ingest.typed_registrations(Tables(spark, root).chronic),
                             os.path.join(_table_dir(spark, root, "chronic"), "table"))
     return spark.read.parquet(out)
@@ -416,18 +473,21 @@ def member_master_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows with the period's year, in ledger column order."""
     rows = ingest.ledger_rows(Tables(spark, root).contributions)
     stored = merges.insert_new(spark, rows, _table_dir(spark, root, "ledger"), ["record_id"], ["year"])
     return stored.select(*ingest.LEDGER_COLUMNS)
 
 
 def outpatient_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Outpatient rows with the period's month and year split out."""
     rows = ingest.outpatient_rows(Tables(spark, root).outpatient)
     stored = merges.insert_new(spark, rows, _table_dir(spark, root, "outpatient"), ["visit_id"], ["year"])
     return stored.select(*ingest.OUTPATIENT_COLUMNS)
 
 
 def fund_assumptions_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the yearly planning figures into a typed table and return it as stored."""
     rows = ingest.fund_assumptions_rows(Tables(spark, root).fund_assumptions)
     out = sinks.write_table(rows, os.path.join(_table_dir(spark, root, "fund_assumptions"), "table"))
     return spark.read.parquet(out)
@@ -442,6 +502,7 @@ def income_by_month_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spending_by_month_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run both claim streams until caught up; return the maintained monthly spending table."""
     base = _table_dir(spark, root, "spending_by_month_stream")
     spending_stream.maintain_monthly_spending(read_stream(spark, root, "inpatient"),
                                               read_stream(spark, root, "outpatient"),
@@ -450,6 +511,7 @@ def spending_by_month_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fee_breakdown_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the billed-line stream until caught up; return the maintained per-stay breakdown."""
     base = _table_dir(spark, root, "fee_breakdown_stream")
     fee_stream.maintain_fee_breakdown(read_stream(spark, root, "stay_lines"), Tables(spark, root).drug_catalog,
                                       os.path.join(base, "table"), os.path.join(base, "quarantine"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.forest import fit_forest, held_out, importances, predict
+from fundlens.session import ensure_checkpoint_dir
 
 LABEL = "pooled_paid"
 KEY = "visit_id"
@@ -30,6 +31,7 @@ def fit_cost_model(features: DataFrame, trees: int = 90, test_fraction: float =
     The feature table is checkpointed first so that losing an executor during the
     many passes of tree growing recomputes from the checkpoint, not the joins.
     """
+    ensure_checkpoint_dir(features.sparkSession)
     features = features.checkpoint(eager=True)
     train, _ = split(features, test_fraction, seed)
     if train.limit(1).count() == 0:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.itemsets import frequent_itemsets
+from fundlens.session import ensure_checkpoint_dir
 from fundlens.operators.joins import bounded, code_set
 from fundlens.plans.claims import COHORT_DISEASES
 from fundlens.plans.stays import stay_profiles, stay_profiles_for_year
@@ -53,10 +54,17 @@ def frequent_treatment_sets(inpatient: DataFrame, stay_lines: DataFrame, treatme
 def frequent_drug_sets_by_disease(inpatient: DataFrame, stay_lines: DataFrame, drug_catalog: DataFrame,
                                   diseases: Sequence[str] = COHORT_DISEASES,
                                   min_support: float = 0.1) -> DataFrame:
-    """``frequent_drug_sets`` mined separately for each disease, each with its own threshold."""
+    """``frequent_drug_sets`` mined separately for each disease, each with its own threshold.
+
+    The baskets of all cohorts are built in one pass over the billed lines and
+    checkpointed, so each disease's mining reads them instead of the lines.
+    """
+    baskets = cohort_baskets(inpatient, stay_lines, drug_catalog, diseases)
+    ensure_checkpoint_dir(baskets.sparkSession)
+    baskets = baskets.checkpoint(eager=True)
     out = None
     for disease in diseases:
-        sets = frequent_drug_sets(inpatient, stay_lines, drug_catalog, disease, min_support) \
+        sets = frequent_itemsets(baskets.filter(F.col("disease_name") == disease), min_support) \
             .select(F.lit(disease).alias("disease_name"), "items", "freq")
         out = sets if out is None else out.unionByName(sets)
     return out

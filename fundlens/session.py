@@ -47,3 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if ctx.getCheckpointDir() is None:
         ctx.setCheckpointDir(os.path.join(root, "rdd"))
     return root
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has the shared folder to write to."""
+    checkpoint_root(spark)
