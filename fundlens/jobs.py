@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundlens import __version__
 from fundlens.plans import claims, drivers, fees, finance, ingest, ledger, membership, patterns, review, stays
 from fundlens.plans.people import latest_members
 from fundlens.session import checkpoint_root
@@ -357,7 +358,7 @@ def _cost_model(spark: SparkSession, root: str, features: DataFrame, name: str)
     """
     fingerprint = features.agg(
         F.count(F.lit(1)), F.sum(F.xxhash64(*features.columns).cast("decimal(38,0)"))).first()
-    path = os.path.join(checkpoint_root(spark), "models", name, stable_id(root, *fingerprint))
+    path = os.path.join(checkpoint_root(spark), "models", name, stable_id(root, __version__, *fingerprint))
     if path_exists(spark, os.path.join(path, "metadata")):
         return PipelineModel.load(path)
     model = drivers.fit_cost_model(features)
@@ -408,8 +409,12 @@ def _report(spark: SparkSession, root: str, name: str, report: DataFrame, order_
 
 
 def _table_dir(spark: SparkSession, root: str, name: str) -> str:
-    """Where a job keeps its maintained table for this input folder."""
-    return os.path.join(checkpoint_root(spark), "tables", name, stable_id(root))
+    """Where a job keeps its maintained table for this input folder.
+
+    The folder is keyed by the input folder and the package version, so a new
+    release with a changed stream or table layout starts from a fresh state.
+    """
+    return os.path.join(checkpoint_root(spark), "tables", name, stable_id(root, __version__))
 
 
 def fee_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
