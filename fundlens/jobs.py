@@ -349,22 +349,24 @@ def frequent_profile_sets_all_years(spark: SparkSession, root: str) -> DataFrame
     return patterns.frequent_profile_sets_all_years(t.inpatient, t.contributions, t.members, t.wage_benchmark)
 
 
-def _cost_model(spark: SparkSession, root: str, features: DataFrame, name: str) -> PipelineModel | None:
-    """The fitted forest for these features, kept under the checkpoint folder.
+def _cost_model(spark: SparkSession, root: str, features: DataFrame,
+                name: str) -> tuple[PipelineModel | None, DataFrame]:
+    """The fitted forest for these features and the checkpointed feature rows.
 
-    The model folder is keyed by the input folder and a fingerprint of the
-    feature rows, so the prediction job reuses exactly the model the importance
-    job fitted, and changed data gets a new model.
+    The model is kept under the checkpoint folder, keyed by the input folder and
+    a fingerprint of the feature rows, so the prediction job reuses exactly the
+    model the importance job fitted, and changed data gets a new model.
     """
+    features = drivers.checkpointed(features)
     fingerprint = features.agg(
         F.count(F.lit(1)), F.sum(F.xxhash64(*features.columns).cast("decimal(38,0)"))).first()
     path = os.path.join(checkpoint_root(spark), "models", name, stable_id(root, __version__, *fingerprint))
     if path_exists(spark, os.path.join(path, "metadata")):
-        return PipelineModel.load(path)
-    model = drivers.fit_cost_model(features)
+        return PipelineModel.load(path), features
+    model = drivers.fit_cost_model(features, checkpoint=False)
     if model is not None:
         model.write().save(path)
-    return model
+    return model, features
 
 
 def _year_features(spark: SparkSession, root: str) -> DataFrame:
@@ -381,26 +383,26 @@ def _disease_features(spark: SparkSession, root: str) -> DataFrame:
 
 def cost_driver_importance_for_year(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importance of the 34 stay features in the 2015 pooled-payment forest."""
-    features = _year_features(spark, root)
-    return drivers.importance_table(_cost_model(spark, root, features, "cost_year"), features)
+    model, features = _cost_model(spark, root, _year_features(spark, root), "cost_year")
+    return drivers.importance_table(model, features)
 
 
 def cost_predictions_for_year(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out predictions of the 2015 forest, with the actual pooled payment."""
-    features = _year_features(spark, root)
-    return drivers.prediction_table(_cost_model(spark, root, features, "cost_year"), features)
+    model, features = _cost_model(spark, root, _year_features(spark, root), "cost_year")
+    return drivers.prediction_table(model, features)
 
 
 def cost_driver_importance_for_disease(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importance of the 16 stay features in the lumbar disc herniation pooled-payment forest."""
-    features = _disease_features(spark, root)
-    return drivers.importance_table(_cost_model(spark, root, features, "cost_disease"), features)
+    model, features = _cost_model(spark, root, _disease_features(spark, root), "cost_disease")
+    return drivers.importance_table(model, features)
 
 
 def cost_predictions_for_disease(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out predictions of the lumbar disc herniation forest, with the actual pooled payment."""
-    features = _disease_features(spark, root)
-    return drivers.prediction_table(_cost_model(spark, root, features, "cost_disease"), features)
+    model, features = _cost_model(spark, root, _disease_features(spark, root), "cost_disease")
+    return drivers.prediction_table(model, features)
 
 
 def _report(spark: SparkSession, root: str, name: str, report: DataFrame, order_by: list[str]) -> DataFrame:

@@ -24,15 +24,24 @@ def split(features: DataFrame, test_fraction: float = 0.3, seed: int = 0) -> tup
     return features.filter(~flag), features.filter(flag)
 
 
+def checkpointed(features: DataFrame) -> DataFrame:
+    """The feature table written once to the shared checkpoint folder.
+
+    Tree growing reads its input many times; from a checkpoint, losing an
+    executor recomputes from these files, not from the joins behind them.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    return features.checkpoint(eager=True)
+
+
 def fit_cost_model(features: DataFrame, trees: int = 90, test_fraction: float = 0.3, seed: int = 0,
-                   max_depth: int = 10) -> PipelineModel | None:
+                   max_depth: int = 10, checkpoint: bool = True) -> PipelineModel | None:
     """Fit the pooled-payment forest on the training stays; None when there are none.
 
-    The feature table is checkpointed first so that losing an executor during the
-    many passes of tree growing recomputes from the checkpoint, not the joins.
+    Pass ``checkpoint=False`` when ``features`` is already checkpointed.
     """
-    ensure_checkpoint_dir(features.sparkSession)
-    features = features.checkpoint(eager=True)
+    if checkpoint:
+        features = checkpointed(features)
     train, _ = split(features, test_fraction, seed)
     if train.limit(1).count() == 0:
         return None
