@@ -33,12 +33,14 @@ def income_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def income_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly fund income for basic cover; writes the sorted report and returns it as written."""
-    return _report(spark, root, "income_by_month", finance.income_by_month(Tables(spark, root).contributions), ["period"])
+    report = finance.income_by_month(Tables(spark, root).contributions)
+    return _report(spark, root, "income_by_month", report, ["period"])
 
 
 def income_by_insurance_type(spark: SparkSession, root: str) -> DataFrame:
     """Yearly income per insurance type; writes the sorted report and returns it as written."""
-    return _report(spark, root, "income_by_insurance_type", finance.income_by_insurance_type(Tables(spark, root).contributions), ["year", "insurance_type"])
+    report = finance.income_by_insurance_type(Tables(spark, root).contributions)
+    return _report(spark, root, "income_by_insurance_type", report, ["year", "insurance_type"])
 
 
 def income_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
@@ -292,21 +294,24 @@ def stay_profiles(spark: SparkSession, root: str) -> DataFrame:
 def stay_features_for_year(spark: SparkSession, root: str) -> DataFrame:
     """One numeric feature row per stay admitted in ``year``, with the pooled payment as label."""
     t = Tables(spark, root)
-    features = stays.stay_features_for_year(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    features = stays.stay_features_for_year(t.inpatient, t.contributions, t.members, t.chronic,
+                                  t.stay_lines, t.drug_catalog)
     return spark.read.parquet(sinks.write_table(features, _table_dir(spark, root, "stay_features_for_year")))
 
 
 def stay_features_for_disease(spark: SparkSession, root: str) -> DataFrame:
     """Numeric feature rows for every stay of one disease over all years (no diagnosis groups)."""
     t = Tables(spark, root)
-    features = stays.stay_features_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    features = stays.stay_features_for_disease(t.inpatient, t.contributions, t.members, t.chronic,
+                                  t.stay_lines, t.drug_catalog)
     return spark.read.parquet(sinks.write_table(features, _table_dir(spark, root, "stay_features_for_disease")))
 
 
 def stay_details_for_disease(spark: SparkSession, root: str) -> DataFrame:
     """Review listing of one disease's stays with raw codes, hospital and dates, ordered by person."""
     t = Tables(spark, root)
-    listing = stays.stay_details_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    listing = stays.stay_details_for_disease(t.inpatient, t.contributions, t.members, t.chronic,
+                                  t.stay_lines, t.drug_catalog)
     out = sinks.write_listing(listing, _table_dir(spark, root, "stay_details_for_disease"), ["person_id"],
                               ["admit_date", "discharge_date"])
     dates = {"admit_date", "discharge_date"}
