@@ -36,6 +36,17 @@ def in_scheme(contributions: DataFrame, insurance_type: str | None = BASIC_COVER
     return df
 
 
+def in_years(contributions: DataFrame, first: int, last: int) -> DataFrame:
+    """Ledger rows whose period year is in ``first``..``last``.
+
+    The text range on ``period`` is a superset test that the Parquet scan can
+    evaluate on row-group statistics; the exact year test stays on top of it.
+    """
+    period = F.col("period")
+    prefilter = (period >= str(first)) & (period < str(last + 1))
+    return contributions.filter(prefilter).filter(period_year("period").between(first, last))
+
+
 def payments(contributions: DataFrame, columns: Sequence[str], insurance_type: str | None = BASIC_COVER,
              payment_type: str | None = None) -> DataFrame:
     """Each payment once (rows sharing a record_id are copies), with ``year`` and ``month``.

@@ -9,7 +9,7 @@ from fundlens.functions.dates import period_year, stay_year
 from fundlens.functions.rules import age_band, is_retired
 from fundlens.operators.dedup import distinct_by
 from fundlens.plans import sql_common as S
-from fundlens.plans.ledger import BASIC_COVER, REGULAR_PAYMENT, in_scheme, payer_years
+from fundlens.plans.ledger import BASIC_COVER, REGULAR_PAYMENT, in_scheme, in_years, payer_years
 from fundlens.plans.people import demographics
 
 
@@ -114,8 +114,7 @@ def age_projection(contributions: DataFrame, members: DataFrame, base_year: int
 
     Ages that leave 0-149 are counted in the top band; every band appears.
     """
-    hist = age_histogram(contributions.filter(period_year("period") == base_year), members,
-                         payment_type, insurance_type)
+    hist = age_histogram(in_years(contributions, base_year, base_year), members, payment_type, insurance_type)
     aged = hist.select(age_band(F.col("age") + years, out_of_range="top").alias("age_band"), "members")
     sums = aged.groupBy("age_band").agg(F.sum("members").alias("members"))
     bands = contributions.sparkSession.range(10).select(F.col("id").cast("int").alias("age_band"))

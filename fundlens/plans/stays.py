@@ -21,7 +21,7 @@ from fundlens.operators.joins import bounded
 from fundlens.plans import sql_common as S
 from fundlens.plans.claims import stays_with_dates
 from fundlens.plans.fees import fee_breakdown
-from fundlens.plans.ledger import money0, wage_per_person, wage_per_person_year
+from fundlens.plans.ledger import in_years, money0, wage_per_person, wage_per_person_year
 from fundlens.plans.membership import CHRONIC_MEMBERS_IN_YEAR_SQL, chronic_members_in_year
 from fundlens.plans.people import latest_members
 
@@ -38,8 +38,7 @@ def _people(members: DataFrame) -> DataFrame:
 
 
 def _year_ledger(contributions: DataFrame, year: int) -> DataFrame:
-    # A prefix test on the period text reaches the Parquet scan as a pushed filter.
-    return contributions.filter(F.col("period").startswith(str(year)))
+    return in_years(contributions, year, year)
 
 
 def _age_group(age) -> F.Column:
@@ -66,7 +65,7 @@ def stay_profiles(inpatient: DataFrame, contributions: DataFrame, members: DataF
     """Multi-year categorical profile of each stay with a diagnosis code, against the year's wage benchmark."""
     stays = stays_with_dates(inpatient.filter(F.col("disease_code").isNotNull()
                                               & stay_year("admit_date").between(first, last)))
-    wages = wage_per_person_year(contributions).filter(F.col("year").between(first, last))
+    wages = wage_per_person_year(in_years(contributions, first, last))
     bench = bounded(wage_benchmark.select("year", F.col("monthly_wage").alias("m")))
     rows = stays.join(_people(members), "person_id").join(wages, ["year", "person_id"]).join(bench, "year")
     age = F.col("year") - F.col("birth_year")

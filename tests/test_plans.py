@@ -53,8 +53,9 @@ def test_scheme_filter_and_columns_reach_the_scan(built):
     assert "wage" not in read_schema and "employer_id" not in read_schema
 
 
-def test_one_year_ledger_scan_is_pruned_by_period_prefix(built):
-    assert "StringStartsWith(period,2015)" in built["stay_features_for_year"]
+def test_year_ranges_reach_the_ledger_scan(built):
+    assert "GreaterThanOrEqual(period,2015)" in built["stay_features_for_year"]
+    assert "GreaterThanOrEqual(period,2007)" in built["stay_profiles"]
 
 
 def test_ledger_aggregates_stay_hash_based(built):
