@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.rules import fee_amount, fee_is_malformed
-from fundlens.operators.joins import bounded
 
 FENCE_MULTIPLE = 3.0
 MIN_STAYS = 10
@@ -44,7 +43,9 @@ def fee_outlier_scores(inpatient: DataFrame, stay_lines: DataFrame,
     stats = stats.select("disease_name", "disease_stays", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
     stats = stats.withColumn("fence", (F.col("q3") + (F.col("q3") - F.col("q1")) * F.lit(fence_multiple))
                              .cast("decimal(28,2)"))
-    joined = stays.join(bounded(stats), stays["disease_name"].eqNullSafe(stats["disease_name"])) \
+    # The statistics are derived, so they are not counted up front; adaptive
+    # execution broadcasts them once their measured size is small.
+    joined = stays.join(stats, stays["disease_name"].eqNullSafe(stats["disease_name"])) \
         .drop(stats["disease_name"])
     high = (F.col("disease_stays") >= min_stays) & (F.col("billed") > F.col("fence"))
     gap = F.abs(F.col("billed") - F.col("total_fee"))
