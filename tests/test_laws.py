@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 
 import pytest
 
+from conftest import data_root
 from fundlens import jobs
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def rows(spark, sf_dir):
+def rows(spark, folder):
     cache = {}
 
     def get(name):
         if name not in cache:
-            cache[name] = getattr(jobs, name)(spark, sf_dir).collect()
+            cache[name] = getattr(jobs, name)(spark, folder).collect()
         return cache[name]
 
     return get
@@ -65,9 +72,10 @@ def test_fee_categories_sum_to_total(rows):
         assert r.total == r.drug + r.treatment + r.bed + r.surgery + r.nursing + r.material
 
 
-def test_rejects_and_kept_lines_cover_all_lines(spark, sf_dir, rows):
+def test_rejects_and_kept_lines_cover_all_lines(spark, folder, rows):
     from fundlens.sources.tables import read_table
-    assert len(rows("stay_line_rejects")) + len(rows("ingest_stay_lines")) == read_table(spark, sf_dir, "stay_lines").count()
+    lines = read_table(spark, folder, "stay_lines").count()
+    assert len(rows("stay_line_rejects")) + len(rows("ingest_stay_lines")) == lines
 
 
 def test_feature_tables_have_one_row_per_stay(rows):
@@ -100,12 +108,12 @@ def test_approximate_payers_within_bounds(rows):
         assert abs(r.approx_members - e) <= (2 if e < 40 else 0.05 * e)
 
 
-def test_quantiles_within_rank_bounds(spark, sf_dir, rows):
+def test_quantiles_within_rank_bounds(spark, folder, rows):
     from pyspark.sql import functions as F
     from fundlens.sources.tables import read_table
 
     paid = defaultdict(list)
-    for r in read_table(spark, sf_dir, "inpatient").filter(F.col("pooled_paid").isNotNull()).collect():
+    for r in read_table(spark, folder, "inpatient").filter(F.col("pooled_paid").isNotNull()).collect():
         paid[r.disease_name].append(r.pooled_paid)
     for r in rows("stay_cost_quantiles_by_disease"):
         values = sorted(paid[r.disease_name])
