@@ -36,45 +36,45 @@ def _income(p: DataFrame, key: str, extra: Sequence[str] = (), with_total: bool
     return out.select(*cols)
 
 
-def income_by_year(contributions: DataFrame, insurance_type: str = BASIC_COVER) -> DataFrame:
+def income_by_year(contributions: DataFrame, insurance_type: str = BASIC_COVER, unique: bool = False) -> DataFrame:
     """Yearly pooled and personal inflows, their total and distinct payers.
 
     The total is the sum of the two accounts; ``amount`` is not used. NULL money
     counts as 0 and implausible years (2099) stay as their own rows.
     """
-    p = payments(contributions, ["person_id", "pooled_in", "personal_in"], insurance_type)
+    p = payments(contributions, ["person_id", "pooled_in", "personal_in"], insurance_type, unique=unique)
     return _income(p, "year")
 
 
-def income_by_month(contributions: DataFrame, insurance_type: str = BASIC_COVER) -> DataFrame:
+def income_by_month(contributions: DataFrame, insurance_type: str = BASIC_COVER, unique: bool = False) -> DataFrame:
     """``income_by_year`` per ``yyyyMM`` period."""
-    p = payments(contributions, ["person_id", "pooled_in", "personal_in"], insurance_type)
+    p = payments(contributions, ["person_id", "pooled_in", "personal_in"], insurance_type, unique=unique)
     return _income(p.drop("period").withColumnRenamed("month", "period"), "period")
 
 
-def income_by_insurance_type(contributions: DataFrame) -> DataFrame:
+def income_by_insurance_type(contributions: DataFrame, unique: bool = False) -> DataFrame:
     """Yearly sums and distinct payers for every insurance type in the ledger."""
-    p = payments(contributions, ["person_id", "insurance_type", "pooled_in", "personal_in"], None)
+    p = payments(contributions, ["person_id", "insurance_type", "pooled_in", "personal_in"], None, unique=unique)
     return _income(p, "year", ["insurance_type"], with_total=False)
 
 
-def income_by_payment_type(contributions: DataFrame, insurance_type: str = BASIC_COVER) -> DataFrame:
+def income_by_payment_type(contributions: DataFrame, insurance_type: str = BASIC_COVER, unique: bool = False) -> DataFrame:
     """Yearly pooled and personal sums per payment type, without a head count."""
-    p = payments(contributions, ["payment_type", "pooled_in", "personal_in"], insurance_type)
+    p = payments(contributions, ["payment_type", "pooled_in", "personal_in"], insurance_type, unique=unique)
     return _income(p, "year", ["payment_type"], with_total=False, with_members=False)
 
 
-def income_by_payment_type_nested(contributions: DataFrame, insurance_type: str = BASIC_COVER) -> DataFrame:
+def income_by_payment_type_nested(contributions: DataFrame, insurance_type: str = BASIC_COVER, unique: bool = False) -> DataFrame:
     """One row per year with its payment types as a list sorted by type code."""
-    flat = income_by_payment_type(contributions, insurance_type)
+    flat = income_by_payment_type(contributions, insurance_type, unique)
     entry = F.struct("payment_type", "pooled_in", "personal_in")
     return flat.groupBy("year").agg(F.sort_array(F.collect_list(entry)).alias("by_type"))
 
 
 def contribution_rate_mix(contributions: DataFrame, rates: Sequence[int] = STANDARD_RATES,
-                          insurance_type: str = BASIC_COVER) -> DataFrame:
+                          insurance_type: str = BASIC_COVER, unique: bool = False) -> DataFrame:
     """Payments (rows) per year and rounded contribution rate; other rates go to bucket 0."""
-    p = payments(contributions, ["contribution_base", "amount"], insurance_type)
+    p = payments(contributions, ["contribution_base", "amount"], insurance_type, unique=unique)
     p = p.filter(F.col("contribution_base").isNotNull() & (F.col("contribution_base") != 0)
                  & F.col("amount").isNotNull())
     rate = rate_pct("amount", "contribution_base")
@@ -83,12 +83,12 @@ def contribution_rate_mix(contributions: DataFrame, rates: Sequence[int] = STAND
 
 
 def retiree_contribution_rates(contributions: DataFrame, members: DataFrame,
-                               insurance_type: str = BASIC_COVER) -> DataFrame:
+                               insurance_type: str = BASIC_COVER, unique: bool = False) -> DataFrame:
     """Distinct retired payers per year and exact rate; a person paying two rates counts in both."""
     from fundlens.functions.rules import is_retired
     from fundlens.plans.people import demographics
 
-    p = payments(contributions, ["person_id", "contribution_base", "amount"], insurance_type)
+    p = payments(contributions, ["person_id", "contribution_base", "amount"], insurance_type, unique=unique)
     p = p.filter(F.col("contribution_base").isNotNull() & (F.col("contribution_base") != 0)
                  & F.col("amount").isNotNull())
     rates = p.select("year", "person_id", rate_pct("amount", "contribution_base").alias("rate_pct")).distinct()
@@ -210,9 +210,9 @@ def fund_balance_by_year(contributions: DataFrame, inpatient: DataFrame, outpati
 
 
 def approx_payers_by_month(contributions: DataFrame, insurance_type: str = BASIC_COVER,
-                           rsd: float = 0.01) -> DataFrame:
+                           rsd: float = 0.01, unique: bool = False) -> DataFrame:
     """Estimated distinct payers per month (HyperLogLog++) and the exact payment count."""
-    p = payments(contributions, ["person_id"], insurance_type)
+    p = payments(contributions, ["person_id"], insurance_type, unique=unique)
     return p.groupBy(F.col("month").alias("period")).agg(
         F.approx_count_distinct("person_id", rsd).cast("bigint").alias("approx_members"),
         F.count(F.lit(1)).alias("payments"))

@@ -48,13 +48,18 @@ def in_years(contributions: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def payments(contributions: DataFrame, columns: Sequence[str], insurance_type: str | None = BASIC_COVER,
-             payment_type: str | None = None) -> DataFrame:
+             payment_type: str | None = None, unique: bool = False) -> DataFrame:
     """Each payment once (rows sharing a record_id are copies), with ``year`` and ``month``.
 
-    Only ``columns`` travel through the de-duplicating shuffle.
+    Only ``columns`` travel through the de-duplicating shuffle. ``unique=True``
+    says the input already holds each record once (the merged ledger), and
+    skips that shuffle.
     """
     df = in_scheme(contributions, insurance_type, payment_type)
-    df = distinct_by(df, ["record_id"], [*columns, "period"])
+    if unique:
+        df = df.select(*dict.fromkeys(["record_id", *columns, "period"]))
+    else:
+        df = distinct_by(df, ["record_id"], [*columns, "period"])
     return df.withColumn("year", period_year("period")).withColumn("month", period_month("period"))
 
 

@@ -156,3 +156,21 @@ def test_outlier_rules(spark):
     stay_lines = spark.createDataFrame(lines + [("V0", "D1", "x", "1", "N/A")], SCHEMAS["stay_lines"])
     flags = {r.visit_id: r.reasons for r in review.fee_outlier_flags(inpatient, stay_lines).collect()}
     assert flags == {"V12": ["high_billed"], "V3": ["billing_mismatch"]}
+
+
+def test_merged_ledger_skips_the_payment_shuffle(spark, sf_dir):
+    from fundlens import jobs
+    from fundlens.sources.tables import Tables
+
+    from conftest import spark_rows
+
+    merged = jobs.ledger_merge(spark, sf_dir)
+    raw = Tables(spark, sf_dir).contributions
+    fast = finance.income_by_year(merged, unique=True)
+    assert spark_rows(fast) == spark_rows(finance.income_by_year(raw))
+
+    def exchanges(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    fresh = finance.income_by_year(merged, unique=True)
+    assert exchanges(fresh) == exchanges(finance.income_by_year(raw)) - 1
