@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.dates import period_month, period_year, stay_period, stay_year
-from fundlens.functions.rules import rate_pct
+from fundlens.functions.rules import is_retired, rate_pct
 from fundlens.operators.dedup import distinct_by
 from fundlens.operators.joins import bounded
 from fundlens.plans import sql_common as S
-from fundlens.plans.ledger import BASIC_COVER, money0, payments, sum_money, wage_per_person_year
+from fundlens.plans.ledger import BASIC_COVER, in_scheme, money0, payments, sum_money, wage_per_person_year
 from fundlens.plans.membership import working_vs_retired
+from fundlens.plans.people import demographics
 
 STANDARD_RATES = (4, 6, 9)
 
@@ -83,15 +84,17 @@ def contribution_rate_mix(contributions: DataFrame, rates: Sequence[int] = STAND
 
 
 def retiree_contribution_rates(contributions: DataFrame, members: DataFrame,
-                               insurance_type: str = BASIC_COVER, unique: bool = False) -> DataFrame:
-    """Distinct retired payers per year and exact rate; a person paying two rates counts in both."""
-    from fundlens.functions.rules import is_retired
-    from fundlens.plans.people import demographics
+                               insurance_type: str = BASIC_COVER) -> DataFrame:
+    """Distinct retired payers per year and exact rate; a person paying two rates counts in both.
 
-    p = payments(contributions, ["person_id", "contribution_base", "amount"], insurance_type, unique=unique)
+    Distinct (year, person, rate) triples cannot change with copies of a
+    payment, so no record de-duplication is needed before reducing to them.
+    """
+    p = in_scheme(contributions, insurance_type)
     p = p.filter(F.col("contribution_base").isNotNull() & (F.col("contribution_base") != 0)
                  & F.col("amount").isNotNull())
-    rates = p.select("year", "person_id", rate_pct("amount", "contribution_base").alias("rate_pct")).distinct()
+    rates = p.select(period_year("period").alias("year"), "person_id",
+                     rate_pct("amount", "contribution_base").alias("rate_pct")).distinct()
     people = rates.join(demographics(members), "person_id")
     retired = people.filter(is_retired(F.col("year") - F.col("birth_year"), "sex") == 1)
     return retired.groupBy("year", "rate_pct").agg(F.count(F.lit(1)).alias("members"))
