@@ -191,6 +191,16 @@ def drug_share_by_hospital_grade(spark: SparkSession, root: str) -> DataFrame:
     return claims.drug_share_by_hospital_grade(Tables(spark, root).inpatient)
 
 
+def claim_lag_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Days from discharge to the claim reaching the fund, and late claims, per discharge year."""
+    return claims.claim_lag_by_year(Tables(spark, root).inpatient)
+
+
+def reimbursement_by_hospital_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Mean reimbursement ratio and pooled share of fees per admission year and hospital grade."""
+    return claims.reimbursement_by_hospital_grade(Tables(spark, root).inpatient)
+
+
 def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Stays per admission year and length-of-stay band, with the mean length."""
     t = Tables(spark, root)

@@ -85,6 +85,54 @@ def drug_share_by_hospital_grade(inpatient: DataFrame) -> DataFrame:
     return sums.withColumn("drug_share", share)
 
 
+LATE_CLAIM_DAYS = 200
+
+
+def utc_date(ts) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def claim_lag_by_year(inpatient: DataFrame, late_days: int = LATE_CLAIM_DAYS) -> DataFrame:
+    """How long after discharge claims reach the fund, per discharge year.
+
+    Stays need a valid discharge date. lag_days = days from discharge to the UTC
+    date the claim was received; late claims exceed ``late_days``. Late claims
+    change closed months, so this is what reserving for unreported claims uses.
+    """
+    stays = inpatient.select(stay_date("discharge_date").alias("d"), "received_at", money0("pooled_paid").alias("p")) \
+        .filter(F.col("d").isNotNull())
+    lag = days_between("d", utc_date(F.col("received_at")))
+    late = lag > late_days
+    out = stays.groupBy(F.year("d").alias("year")).agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.avg(lag).cast("double").alias("mean_lag_days"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+        F.count_if(late).alias("late_claims"),
+        F.sum(F.when(late, F.col("p")).otherwise(F.lit(0).cast("decimal(18,2)"))).cast("decimal(28,2)")
+         .alias("late_pooled"))
+    return out.withColumn("late_share", (F.col("late_claims") / F.col("stays")).cast("double"))
+
+
+def reimbursement_by_hospital_grade(inpatient: DataFrame) -> DataFrame:
+    """Reimbursement level per admission year and hospital grade.
+
+    The ratio arrives as a share of 1 or as a percent; values above 1 are read
+    as percents. mean_ratio averages the stays that carry a ratio; pooled_share
+    is pooled payments over total fees (NULL money as 0, NULL when fees are 0).
+    """
+    ratio = F.col("reimburse_ratio")
+    share = F.when(ratio > 1, ratio / 100).otherwise(ratio)
+    sums = inpatient.groupBy(stay_year("admit_date").alias("year"), grade_label("hospital_grade").alias("grade")) \
+        .agg(F.count(F.lit(1)).alias("stays"),
+             F.avg(share.cast("double")).alias("mean_ratio"),
+             F.sum(money0("total_fee")).cast("decimal(28,2)").alias("total_fee"),
+             F.sum(money0("pooled_paid")).cast("decimal(28,2)").alias("pooled_paid"))
+    pooled_share = F.when(F.col("total_fee") != 0,
+                          F.col("pooled_paid").cast("double") / F.col("total_fee").cast("double"))
+    return sums.withColumn("pooled_share", pooled_share)
+
+
 def stays_with_dates(inpatient: DataFrame) -> DataFrame:
     """Stays with both dates valid, with parsed dates, stay_days and the stay year."""
     parsed = inpatient.select("*", stay_date("admit_date").alias("admit"),
@@ -219,6 +267,28 @@ SELECT {S.stay_year('admit_date')} AS year, {S.grade_label('hospital_grade')} AS
 FROM inpatient GROUP BY 1, 2
 """
 
+CLAIM_LAG_BY_YEAR_SQL = f"""
+WITH s AS (SELECT {S.stay_date('discharge_date')} AS d,
+                  DATE '1970-01-01' + CAST(floor(epoch(received_at) / 86400) AS INTEGER) AS r,
+                  coalesce(pooled_paid, 0) AS p FROM inpatient),
+l AS (SELECT CAST(year(d) AS INTEGER) AS year, CAST(r - d AS INTEGER) AS lag, p FROM s WHERE d IS NOT NULL)
+SELECT year, count(*) AS stays, avg(lag) AS mean_lag_days, max(lag) AS max_lag_days,
+       count(*) FILTER (WHERE lag > 200) AS late_claims,
+       CAST(coalesce(sum(p) FILTER (WHERE lag > 200), 0) AS DECIMAL(28,2)) AS late_pooled,
+       count(*) FILTER (WHERE lag > 200) / count(*) AS late_share
+FROM l GROUP BY 1
+"""
+
+REIMBURSEMENT_BY_HOSPITAL_GRADE_SQL = f"""
+SELECT {S.stay_year('admit_date')} AS year, {S.grade_label('hospital_grade')} AS grade, count(*) AS stays,
+       avg(CAST(CASE WHEN reimburse_ratio > 1 THEN reimburse_ratio / 100 ELSE reimburse_ratio END AS DOUBLE)) AS mean_ratio,
+       CAST(sum(coalesce(total_fee, 0)) AS DECIMAL(28,2)) AS total_fee,
+       CAST(sum(coalesce(pooled_paid, 0)) AS DECIMAL(28,2)) AS pooled_paid,
+       CASE WHEN sum(coalesce(total_fee, 0)) <> 0
+            THEN CAST(sum(coalesce(pooled_paid, 0)) AS DOUBLE) / CAST(sum(coalesce(total_fee, 0)) AS DOUBLE) END AS pooled_share
+FROM inpatient GROUP BY 1, 2
+"""
+
 STAY_LENGTH_DISTRIBUTION_SQL = f"""
 WITH s AS (SELECT {S.stay_date('admit_date')} AS a, {S.stay_date('discharge_date')} AS d FROM inpatient),
 t AS (SELECT year(a) AS year, CAST(d - a AS INTEGER) AS days FROM s WHERE a IS NOT NULL AND d IS NOT NULL)
