@@ -71,7 +71,8 @@ def fund_assumptions_rows(fund_assumptions: DataFrame) -> DataFrame:
 INGEST_INPATIENT_SQL = f"""
 SELECT visit_id, person_id, hospital_id, hospital_grade, total_fee, drug_fee, deductible, reimburse_ratio, pooled_paid,
        {S.stay_date('admit_date')} AS admit_date, {S.stay_date('discharge_date')} AS discharge_date,
-       {S.stay_year('admit_date')} AS stay_year, disease_code, disease_name, received_at
+       {S.stay_year('admit_date')} AS stay_year, disease_code, disease_name,
+       timezone('UTC', received_at) AS received_at
 FROM inpatient
 """
 
@@ -84,13 +85,14 @@ FROM chronic
 
 LEDGER_MERGE_SQL = """
 SELECT DISTINCT record_id, person_id, employer_id, period, CAST(substr(period, 1, 4) AS INTEGER) AS year,
-       insurance_type, payment_type, wage, contribution_base, amount, pooled_in, personal_in, posted_at
+       insurance_type, payment_type, wage, contribution_base, amount, pooled_in, personal_in,
+       timezone('UTC', posted_at) AS posted_at
 FROM contributions
 """
 
 OUTPATIENT_MERGE_SQL = """
 SELECT DISTINCT visit_id, person_id, hospital_id, total_fee, pooled_paid, period, substr(period, 1, 6) AS month,
-       CAST(substr(period, 1, 4) AS INTEGER) AS year, received_at
+       CAST(substr(period, 1, 4) AS INTEGER) AS year, timezone('UTC', received_at) AS received_at
 FROM outpatient
 """
 

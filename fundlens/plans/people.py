@@ -28,6 +28,6 @@ def demographics(members: DataFrame) -> DataFrame:
 MEMBER_MASTER_SQL = """
 SELECT person_id, identity_code, employer_type, birth_date,
        CASE WHEN regexp_full_match(substr(birth_date, 1, 4), '[0-9]{4}') THEN CAST(substr(birth_date, 1, 4) AS INTEGER) END AS birth_year,
-       sex, updated_at
+       sex, timezone('UTC', updated_at) AS updated_at
 FROM members QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY updated_at DESC) = 1
 """
