@@ -36,7 +36,7 @@ def batch_log_writer(table: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending the batch's changed rows to ``table``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(table, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
+        target = os.path.join(table, f"batch={batch_id}", f"attempt=a{uuid.uuid4().hex}")
         batch.write.parquet(target)
 
     return write
