@@ -106,6 +106,17 @@ def fund_balance_by_year(spark: SparkSession, root: str) -> DataFrame:
     return finance.fund_balance_by_year(t.contributions, t.inpatient, t.outpatient)
 
 
+def cost_per_payer_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled spending per distinct payer each year, inpatient and outpatient."""
+    t = Tables(spark, root)
+    return finance.cost_per_payer_by_year(t.contributions, t.inpatient, t.outpatient)
+
+
+def late_payments_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Payments posted more than three months after their period, per period year."""
+    return finance.late_payments_by_year(Tables(spark, root).contributions)
+
+
 def approx_payers_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct payers per month (HyperLogLog++) and the exact payment count."""
     return finance.approx_payers_by_month(Tables(spark, root).contributions)

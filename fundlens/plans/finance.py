@@ -212,6 +212,45 @@ def fund_balance_by_year(contributions: DataFrame, inpatient: DataFrame, outpati
                F.col("pooled_in").cast("double") / F.col("pooled_paid").cast("double")).alias("cover_ratio"))
 
 
+def cost_per_payer_by_year(contributions: DataFrame, inpatient: DataFrame, outpatient: DataFrame,
+                           insurance_type: str = BASIC_COVER) -> DataFrame:
+    """Pooled inpatient plus outpatient spending per distinct payer, for years with income and spending."""
+    payers = income_by_year(contributions, insurance_type).select("year", F.col("members").alias("payers"))
+    spend = spending_by_year(inpatient, outpatient).select("year", "in_pooled", "out_pooled", "pooled_paid")
+    both = payers.join(spend, "year")
+    return both.withColumn("pooled_per_payer", (F.col("pooled_paid").cast("double") / F.col("payers")).cast("double"))
+
+
+LATE_PAYMENT_MONTHS = 3
+
+
+def posted_month_lag(period: str = "period", posted_at: str = "posted_at"):
+    """Whole months from a payment's period to the UTC month it was posted in."""
+    due = F.try_to_date(F.concat(period_month(period), F.lit("01")), "yyyyMMdd")
+    posted = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(posted_at)) / 86400).cast("int"))
+    return ((F.year(posted) - F.year(due)) * 12 + F.month(posted) - F.month(due)).cast("int")
+
+
+def late_payments_by_year(contributions: DataFrame, late_months: int = LATE_PAYMENT_MONTHS,
+                          insurance_type: str = BASIC_COVER, unique: bool = False) -> DataFrame:
+    """Payments posted more than ``late_months`` months after their period, per period year.
+
+    Back payments and corrections keep changing closed years; their share says
+    how long a year's income figures stay provisional. Periods that are not a
+    calendar month have no lag and are never late.
+    """
+    p = payments(contributions, ["pooled_in", "posted_at"], insurance_type, unique=unique)
+    lag = posted_month_lag()
+    late = F.coalesce(lag > late_months, F.lit(False))
+    out = p.groupBy("year").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(late).alias("late_payments"),
+        F.sum(F.when(late, money0("pooled_in")).otherwise(F.lit(0).cast("decimal(18,2)")))
+         .cast("decimal(28,2)").alias("late_pooled_in"),
+        F.max(lag).alias("max_lag_months"))
+    return out.withColumn("late_share", (F.col("late_payments") / F.col("payments")).cast("double"))
+
+
 def approx_payers_by_month(contributions: DataFrame, insurance_type: str = BASIC_COVER,
                            rsd: float = 0.01, unique: bool = False) -> DataFrame:
     """Estimated distinct payers per month (HyperLogLog++) and the exact payment count."""
@@ -221,6 +260,19 @@ def approx_payers_by_month(contributions: DataFrame, insurance_type: str = BASIC
         F.count(F.lit(1)).alias("payments"))
 
 
+LATE_PAYMENTS_BY_YEAR_SQL = f"""
+WITH p AS (
+  SELECT CAST(substr(period, 1, 4) AS INTEGER) AS year, pooled_in,
+         try_strptime(substr(period, 1, 6) || '01', '%Y%m%d')::DATE AS due,
+         DATE '1970-01-01' + CAST(floor(epoch(posted_at) / 86400) AS INTEGER) AS posted
+  FROM {S.LEDGER}),
+l AS (SELECT year, pooled_in, CAST((year(posted) - year(due)) * 12 + month(posted) - month(due) AS INTEGER) AS lag FROM p)
+SELECT year, count(*) AS payments, count(*) FILTER (WHERE lag > 3) AS late_payments,
+       CAST(coalesce(sum(coalesce(pooled_in, 0)) FILTER (WHERE lag > 3), 0) AS DECIMAL(28,2)) AS late_pooled_in,
+       max(lag) AS max_lag_months, count(*) FILTER (WHERE lag > 3) / count(*) AS late_share
+FROM l GROUP BY 1
+"""
+
 _INCOME_COLS = ("CAST(sum(coalesce(pooled_in, 0)) + sum(coalesce(personal_in, 0)) AS DECIMAL(28,2)) AS total_in, "
                 "CAST(sum(coalesce(pooled_in, 0)) AS DECIMAL(28,2)) AS pooled_in, "
                 "CAST(sum(coalesce(personal_in, 0)) AS DECIMAL(28,2)) AS personal_in, "
@@ -343,6 +395,13 @@ SPENDING_BY_YEAR_SQL = _spending_sql(S.stay_year("admit_date"), "CAST(substr(per
 SPENDING_BY_MONTH_SQL = _spending_sql(S.stay_period("admit_date"), "substr(period, 1, 6)", "period",
                                       "admit_date IS NOT NULL")
 
+COST_PER_PAYER_BY_YEAR_SQL = f"""
+WITH inc AS (SELECT year, members AS payers FROM ({INCOME_BY_YEAR_SQL})),
+sp AS (SELECT year, in_pooled, out_pooled, pooled_paid FROM ({SPENDING_BY_YEAR_SQL}))
+SELECT year, payers, in_pooled, out_pooled, pooled_paid, CAST(pooled_paid AS DOUBLE) / payers AS pooled_per_payer
+FROM inc JOIN sp USING (year)
+"""
+
 FUND_BALANCE_BY_YEAR_SQL = f"""
 WITH inc AS (SELECT year, pooled_in FROM ({INCOME_BY_YEAR_SQL})),
 sp AS (SELECT year, pooled_paid FROM ({SPENDING_BY_YEAR_SQL}))
