@@ -72,3 +72,13 @@ def test_fee_breakdown_stream_matches_batch_and_quarantines(spark, sf_dir):
     got = fee_stream.current_fee_breakdown(spark, table)
     assert spark_rows(got) == spark_rows(fees.fee_breakdown(lines, catalog))
     assert spark_rows(spark.read.parquet(quarantine)) == spark_rows(fees.stay_line_rejects(lines))
+
+
+def test_stream_job_reads_a_table_folder_of_part_files(spark, sf_dir):
+    from fundlens import jobs
+
+    root = tempfile.mkdtemp(prefix="folder-tables-")
+    ledger = read_table(spark, sf_dir, "contributions")
+    ledger.repartition(4).write.parquet(os.path.join(root, "contributions.parquet"))
+    got = jobs.income_by_month_stream(spark, root)
+    assert spark_rows(got) == spark_rows(finance.income_by_month(ledger))
