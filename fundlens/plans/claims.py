@@ -38,10 +38,14 @@ def inpatient_by_age(inpatient: DataFrame, members: DataFrame) -> DataFrame:
     return _by_age(stays.select(stay_year("admit_date").alias("year"), "person_id", "pooled_paid"), members)
 
 
-def outpatient_by_age(outpatient: DataFrame, members: DataFrame) -> DataFrame:
-    """Pooled spending and visits per year and age band; each visit once."""
+def outpatient_by_age(outpatient: DataFrame, members: DataFrame, unique_visits: bool = False) -> DataFrame:
+    """Pooled spending and visits per year and age band; each visit once.
+
+    ``unique_visits=True`` skips the de-duplication for the merged outpatient table.
+    """
     visits = outpatient.filter(F.col("pooled_paid").isNotNull() & F.col("period").isNotNull())
-    visits = distinct_by(visits, ["visit_id"], ["person_id", "pooled_paid", "period"])
+    if not unique_visits:
+        visits = distinct_by(visits, ["visit_id"], ["person_id", "pooled_paid", "period"])
     return _by_age(visits.select(period_year("period").alias("year"), "person_id", "pooled_paid"), members)
 
 

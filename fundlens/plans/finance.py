@@ -157,10 +157,11 @@ def _inpatient_side(inpatient: DataFrame, key) -> DataFrame:
                           F.count(F.lit(1)).alias("in_visits"))
 
 
-def _outpatient_side(outpatient: DataFrame, key_fn) -> DataFrame:
+def _outpatient_side(outpatient: DataFrame, key_fn, unique: bool = False) -> DataFrame:
     visits = outpatient.filter(F.col("total_fee").isNotNull() & F.col("pooled_paid").isNotNull()
                                & F.col("period").isNotNull())
-    visits = distinct_by(visits, ["visit_id"], ["total_fee", "pooled_paid", "period"])
+    if not unique:
+        visits = distinct_by(visits, ["visit_id"], ["total_fee", "pooled_paid", "period"])
     return visits.groupBy(key_fn(F.col("period")).alias("k")).agg(
         F.sum("total_fee").cast("decimal(28,2)").alias("out_total"),
         F.sum("pooled_paid").cast("decimal(28,2)").alias("out_pooled"),
@@ -182,21 +183,22 @@ def _spending(inside: DataFrame, outside: DataFrame, key: str) -> DataFrame:
         avg("out_pooled", "out_visits").alias("out_avg_pooled"))
 
 
-def spending_by_year(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
+def spending_by_year(inpatient: DataFrame, outpatient: DataFrame, unique_visits: bool = False) -> DataFrame:
     """Yearly inpatient and outpatient spending; only years present on both sides.
 
     Every stay counts (NULL money as 0, year from the admission text); outpatient
-    visits count once and need both amounts and a period.
+    visits count once and need both amounts and a period. ``unique_visits=True``
+    says the outpatient input already holds each visit once (the merged table).
     """
     return _spending(_inpatient_side(inpatient, stay_year("admit_date")),
-                     _outpatient_side(outpatient, period_year), "year")
+                     _outpatient_side(outpatient, period_year, unique_visits), "year")
 
 
-def spending_by_month(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
+def spending_by_month(inpatient: DataFrame, outpatient: DataFrame, unique_visits: bool = False) -> DataFrame:
     """``spending_by_year`` per ``yyyyMM`` period; stays without an admission date are dropped."""
     stays = inpatient.filter(F.col("admit_date").isNotNull())
     return _spending(_inpatient_side(stays, stay_period("admit_date")),
-                     _outpatient_side(outpatient, period_month), "period")
+                     _outpatient_side(outpatient, period_month, unique_visits), "period")
 
 
 def fund_balance_by_year(contributions: DataFrame, inpatient: DataFrame, outpatient: DataFrame,

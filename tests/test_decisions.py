@@ -174,3 +174,17 @@ def test_merged_ledger_skips_the_payment_shuffle(spark, sf_dir):
 
     fresh = finance.income_by_year(merged, unique=True)
     assert exchanges(fresh) == exchanges(finance.income_by_year(raw)) - 1
+
+
+def test_merged_outpatient_gives_the_same_spending(spark, sf_dir):
+    from fundlens import jobs
+    from fundlens.sources.tables import Tables
+
+    from conftest import spark_rows
+
+    t = Tables(spark, sf_dir)
+    merged = jobs.outpatient_merge(spark, sf_dir)
+    assert spark_rows(finance.spending_by_month(t.inpatient, merged, unique_visits=True)) == \
+        spark_rows(finance.spending_by_month(t.inpatient, t.outpatient))
+    assert spark_rows(claims.outpatient_by_age(merged, t.members, unique_visits=True)) == \
+        spark_rows(claims.outpatient_by_age(t.outpatient, t.members))
