@@ -212,6 +212,11 @@ def reimbursement_by_hospital_grade(spark: SparkSession, root: str) -> DataFrame
     return claims.reimbursement_by_hospital_grade(Tables(spark, root).inpatient)
 
 
+def readmissions_within_30_days(spark: SparkSession, root: str) -> DataFrame:
+    """Stays followed by another admission within 30 days of discharge, per discharge year and disease."""
+    return claims.readmissions_within_30_days(Tables(spark, root).inpatient)
+
+
 def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Stays per admission year and length-of-stay band, with the mean length."""
     t = Tables(spark, root)

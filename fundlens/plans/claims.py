@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.dates import days_between, period_year, stay_date, stay_year
@@ -137,6 +137,42 @@ def reimbursement_by_hospital_grade(inpatient: DataFrame) -> DataFrame:
     return sums.withColumn("pooled_share", pooled_share)
 
 
+READMISSION_DAYS = 30
+
+
+def readmissions_within_30_days(inpatient: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Stays followed by another admission of the same person within ``days`` days of discharge.
+
+    A stay counts when both dates are valid and discharge is not before
+    admission; a readmission is any stay with a valid admission date strictly
+    after the discharge day and at most ``days`` days later. Per discharge year
+    and disease: stays, readmitted stays and their share.
+
+    The search runs over distinct (person, day) events rather than stays: a
+    person's window holds at most one admission and one discharge row per
+    calendar day, so it stays bounded by the calendar however many stays one
+    person has, and no pairs of stays are formed.
+    """
+    parsed = inpatient.select("person_id", "disease_name", stay_date("admit_date").alias("admit"),
+                              stay_date("discharge_date").alias("discharge"))
+    stays = parsed.filter(F.col("admit").isNotNull() & F.col("discharge").isNotNull()
+                          & (F.col("discharge") >= F.col("admit")))
+    admits = parsed.filter(F.col("admit").isNotNull()).select(
+        "person_id", F.col("admit").alias("day"), F.lit(0).alias("kind")).distinct()
+    discharges = stays.select("person_id", F.col("discharge").alias("day"), F.lit(1).alias("kind")).distinct()
+    # Admissions sort before discharges of the same day, so "following" means strictly later.
+    w = Window.partitionBy("person_id").orderBy("day", "kind").rowsBetween(1, Window.unboundedFollowing)
+    events = admits.unionByName(discharges)
+    next_admit = F.min(F.when(F.col("kind") == 0, F.col("day"))).over(w)
+    nexts = events.select("person_id", "day", "kind", next_admit.alias("next_admit")) \
+        .filter(F.col("kind") == 1).select("person_id", F.col("day").alias("discharge"), "next_admit")
+    flagged = stays.join(nexts, ["person_id", "discharge"])
+    readmitted = F.coalesce(F.datediff("next_admit", "discharge") <= days, F.lit(False))
+    out = flagged.groupBy(F.year("discharge").alias("year"), "disease_name").agg(
+        F.count(F.lit(1)).alias("stays"), F.count_if(readmitted).alias("readmitted"))
+    return out.withColumn("readmission_rate", (F.col("readmitted") / F.col("stays")).cast("double"))
+
+
 def stays_with_dates(inpatient: DataFrame) -> DataFrame:
     """Stays with both dates valid, with parsed dates, stay_days and the stay year."""
     parsed = inpatient.select("*", stay_date("admit_date").alias("admit"),
@@ -293,6 +329,18 @@ SELECT {S.stay_year('admit_date')} AS year, {S.grade_label('hospital_grade')} AS
 FROM inpatient GROUP BY 1, 2
 """
 
+READMISSIONS_WITHIN_30_DAYS_SQL = f"""
+WITH p AS (SELECT person_id, disease_name, {S.stay_date('admit_date')} AS admit,
+                  {S.stay_date('discharge_date')} AS discharge FROM inpatient),
+s AS (SELECT * FROM p WHERE admit IS NOT NULL AND discharge IS NOT NULL AND discharge >= admit),
+a AS (SELECT DISTINCT person_id, admit FROM p WHERE admit IS NOT NULL),
+f AS (SELECT s.*, EXISTS (SELECT 1 FROM a WHERE a.person_id = s.person_id AND a.admit > s.discharge
+                                             AND a.admit <= s.discharge + 30) AS r FROM s)
+SELECT CAST(year(discharge) AS INTEGER) AS year, disease_name, count(*) AS stays,
+       count(*) FILTER (WHERE r) AS readmitted, count(*) FILTER (WHERE r) / count(*) AS readmission_rate
+FROM f GROUP BY 1, 2
+"""
+
 STAY_LENGTH_DISTRIBUTION_SQL = f"""
 WITH s AS (SELECT {S.stay_date('admit_date')} AS a, {S.stay_date('discharge_date')} AS d FROM inpatient),
 t AS (SELECT year(a) AS year, CAST(d - a AS INTEGER) AS days FROM s WHERE a IS NOT NULL AND d IS NOT NULL)

@@ -188,3 +188,16 @@ def test_merged_outpatient_gives_the_same_spending(spark, sf_dir):
         spark_rows(finance.spending_by_month(t.inpatient, t.outpatient))
     assert spark_rows(claims.outpatient_by_age(merged, t.members, unique_visits=True)) == \
         spark_rows(claims.outpatient_by_age(t.outpatient, t.members))
+
+
+def test_readmission_windows(spark):
+    # Made-up stays of one person (discharge day -> next admission):
+    # V1 out 2015-03-09, V2 in the same day (not after), V3 in 30 days later (counts);
+    # V3 out 2015-04-10, next admission 31 days later (does not count).
+    stays = stay_rows(spark, [("V1", "P1", "1", "5-3月 -15", "9-3月 -15", "a"),
+                              ("V2", "P1", "1", "9-3月 -15", "9-3月 -15", "a"),
+                              ("V3", "P1", "1", "8-4月 -15", "10-4月 -15", "a"),
+                              ("V4", "P1", "1", "11-5月 -15", "12-5月 -15", "a"),
+                              ("V5", "P2", "1", "1-1月 -15", "30-2月 -15", "a")])
+    got = claims.readmissions_within_30_days(stays).collect()
+    assert [(r.year, r.stays, r.readmitted) for r in got] == [(2015, 4, 2)]

@@ -1,4 +1,4 @@
-"""Hot keys: one person holding a third of the ledger, one stay holding a third of the billed lines.
+"""Hot keys: one person holding a third of the ledger and of the stays, one stay a third of the billed lines.
 
 The test copies the sf0.01 tables and reassigns rows to made-up hot keys, then
 checks the analyses still equal their SQL statements and keep map-side combining.
@@ -29,6 +29,9 @@ def skewed(spark, sf_dir):
         if name == "contributions":
             df = df.withColumn("person_id", F.when(F.col("record_id") % 3 == 0, F.lit(HOT_PERSON))
                                .otherwise(F.col("person_id")))
+        if name == "inpatient":
+            df = df.withColumn("person_id", F.when(F.xxhash64("visit_id") % 3 == 0, F.lit(HOT_PERSON))
+                               .otherwise(F.col("person_id")))
         if name == "stay_lines":
             df = df.withColumn("visit_id", F.when(F.xxhash64("item_id", "fee") % 3 == 0, F.lit(HOT_VISIT))
                                .otherwise(F.col("visit_id")))
@@ -45,6 +48,7 @@ CASES = [
     (jobs.top_billed_items, fees.TOP_BILLED_ITEMS_SQL),
     (jobs.fee_mix_by_disease, fees.FEE_MIX_BY_DISEASE_SQL),
     (jobs.inpatient_by_age, claims.INPATIENT_BY_AGE_SQL),
+    (jobs.readmissions_within_30_days, claims.READMISSIONS_WITHIN_30_DAYS_SQL),
 ]
 
 
