@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens.operators.dedup import latest_by
-from fundlens.sources.files import _fs_path, list_dirs
+from fundlens.sources.files import _fs_path, list_dirs, path_exists
 from fundlens.sources.tables import SCHEMAS, table_path
 
 
@@ -42,12 +42,66 @@ def batch_log_writer(table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _batches(spark: SparkSession, table: str) -> list[int]:
+    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, table) if d.startswith("batch="))
+
+
+def _snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """The newest complete snapshot of a batch-keyed table: (last batch it covers, folder)."""
+    folder = table + ".snapshots"
+    covered = sorted((int(d.split("=", 1)[1]) for d in list_dirs(spark, folder) if d.startswith("through=")),
+                     reverse=True)
+    for through in covered:
+        base = os.path.join(folder, f"through={through}")
+        for attempt in list_dirs(spark, base):
+            if path_exists(spark, os.path.join(base, attempt, "_SUCCESS")):
+                return through, os.path.join(base, attempt)
+    return None
+
+
 def current_rows(spark: SparkSession, table: str, key: str, schema: T.StructType) -> DataFrame:
-    """The latest row per key of a batch-keyed table (empty when nothing was written)."""
-    if not any(d.startswith("batch=") for d in list_dirs(spark, table)):
+    """The latest row per key of a batch-keyed table (empty when nothing was written).
+
+    Starts from the newest snapshot, when there is one, and reads only the
+    batches after it; the batch filter prunes older folders at planning time.
+    """
+    names = schema.fieldNames()
+    snap = _snapshot(spark, table)
+    parts = []
+    if snap is not None:
+        through, folder = snap
+        parts.append(spark.read.schema(schema).parquet(folder).withColumn("batch", F.lit(through).cast("int")))
+    if _batches(spark, table):
+        log = spark.read.parquet(table)
+        if snap is not None:
+            log = log.filter(F.col("batch") > snap[0])
+        parts.append(log.select(*names, F.col("batch").cast("int")))
+    if not parts:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(table)
-    return latest_by(log, key, "batch", schema.fieldNames()).select(*schema.fieldNames())
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_by(rows, key, "batch", names).select(*names)
+
+
+def compact(spark: SparkSession, table: str, key: str, schema: T.StructType) -> str | None:
+    """Write the current rows as a snapshot through the last batch; returns its folder.
+
+    Later reads start from the snapshot and skip the batches it covers. Run it
+    while the stream is stopped or between triggers; nothing is deleted.
+    """
+    batches = _batches(spark, table)
+    if not batches:
+        return None
+    through = batches[-1]
+    out = os.path.join(table + ".snapshots", f"through={through}", f"attempt=a{uuid.uuid4().hex}")
+    log = spark.read.parquet(table).filter(F.col("batch") <= through)
+    snap = _snapshot(spark, table)
+    parts = [log.select(*schema.fieldNames(), F.col("batch").cast("int"))]
+    if snap is not None:
+        parts.append(spark.read.schema(schema).parquet(snap[1]).withColumn("batch", F.lit(snap[0]).cast("int")))
+        parts[0] = parts[0].filter(F.col("batch") > snap[0])
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest_by(rows, key, "batch", schema.fieldNames()).select(*schema.fieldNames()).write.parquet(out)
+    return out
 
 
 def run_to_end(frame: DataFrame, table: str, checkpoint: str, mode: str = "update") -> None:

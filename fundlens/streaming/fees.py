@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.rules import FEE_CATEGORIES
 from fundlens.plans.fees import BAD_FEE, categorised_lines
-from fundlens.streaming.common import append_to_end, current_rows, run_to_end, schema_of
+from fundlens.streaming.common import compact, append_to_end, current_rows, run_to_end, schema_of
 
 BREAKDOWN = schema_of([("visit_id", "string"), ("total", "decimal(28,2)")]
                       + [(c, "decimal(28,2)") for c in FEE_CATEGORIES])
@@ -42,3 +42,8 @@ def maintain_fee_breakdown(lines: DataFrame, drug_catalog: DataFrame, table: str
 
 def current_fee_breakdown(spark: SparkSession, table: str) -> DataFrame:
     return current_rows(spark, table, "visit_id", BREAKDOWN)
+
+
+def compact_fee_breakdown(spark: SparkSession, table: str) -> str | None:
+    """Snapshot the maintained table so later reads skip the batches it covers."""
+    return compact(spark, table, "visit_id", BREAKDOWN)

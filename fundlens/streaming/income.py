@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.dates import period_month
 from fundlens.plans.ledger import BASIC_COVER
-from fundlens.streaming.common import current_rows, money, run_to_end, schema_of
+from fundlens.streaming.common import compact, current_rows, money, run_to_end, schema_of
 
 MONTHLY_INCOME = schema_of([("period", "string"), ("total_in", "decimal(28,2)"), ("pooled_in", "decimal(28,2)"),
                             ("personal_in", "decimal(28,2)"), ("members", "bigint")])
@@ -45,3 +45,8 @@ def maintain_monthly_income(ledger: DataFrame, table: str, checkpoint: str,
 
 def current_monthly_income(spark: SparkSession, table: str) -> DataFrame:
     return current_rows(spark, table, "period", MONTHLY_INCOME)
+
+
+def compact_monthly_income(spark: SparkSession, table: str) -> str | None:
+    """Snapshot the maintained table so later reads skip the batches it covers."""
+    return compact(spark, table, "period", MONTHLY_INCOME)

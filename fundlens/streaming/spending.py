@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.dates import period_month, stay_period
-from fundlens.streaming.common import current_rows, money, run_to_end, schema_of
+from fundlens.streaming.common import compact, current_rows, money, run_to_end, schema_of
 
 _SIDES = schema_of([("period", "string"), ("in_total", "decimal(28,2)"), ("in_pooled", "decimal(28,2)"),
                     ("in_visits", "bigint"), ("out_total", "decimal(28,2)"), ("out_pooled", "decimal(28,2)"),
@@ -58,3 +58,8 @@ def current_monthly_spending(spark: SparkSession, table: str) -> DataFrame:
         (F.col("in_pooled") + F.col("out_pooled")).cast("decimal(28,2)").alias("pooled_paid"),
         "in_total", "in_pooled", "out_total", "out_pooled", "in_visits", "out_visits",
         avg("in_pooled", "in_visits").alias("in_avg_pooled"), avg("out_pooled", "out_visits").alias("out_avg_pooled"))
+
+
+def compact_monthly_spending(spark: SparkSession, table: str) -> str | None:
+    """Snapshot the maintained table so later reads skip the batches it covers."""
+    return compact(spark, table, "period", _SIDES)

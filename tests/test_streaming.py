@@ -82,3 +82,23 @@ def test_stream_job_reads_a_table_folder_of_part_files(spark, sf_dir):
     ledger.repartition(4).write.parquet(os.path.join(root, "contributions.parquet"))
     got = jobs.income_by_month_stream(spark, root)
     assert spark_rows(got) == spark_rows(finance.income_by_month(ledger))
+
+
+def test_compaction_keeps_the_table_and_prunes_old_batches(spark, sf_dir):
+    ledger = read_table(spark, sf_dir, "contributions")
+    work = tempfile.mkdtemp(prefix="compact-")
+    src, table, ck = (os.path.join(work, d) for d in ("src", "table", "ck"))
+    _split(ledger.filter(F.col("posted_at") < "2009-01-01"), "posted_at", 3, src)
+    income.maintain_monthly_income(_stream(spark, src, "contributions"), table, ck)
+    before = spark_rows(income.current_monthly_income(spark, table))
+    assert income.compact_monthly_income(spark, table) is not None
+    assert spark_rows(income.current_monthly_income(spark, table)) == before
+    _split(ledger.filter(F.col("posted_at") >= "2009-01-01"), "posted_at", 2, src, start=10)
+    income.maintain_monthly_income(_stream(spark, src, "contributions"), table, ck)
+    income.compact_monthly_income(spark, table)
+    _split(ledger.limit(300), "posted_at", 1, src, start=20)
+    income.maintain_monthly_income(_stream(spark, src, "contributions"), table, ck)
+    current = income.current_monthly_income(spark, table)
+    assert spark_rows(current) == spark_rows(finance.income_by_month(ledger))
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan and "(batch#" in plan
