@@ -212,6 +212,11 @@ def reimbursement_by_hospital_grade(spark: SparkSession, root: str) -> DataFrame
     return claims.reimbursement_by_hospital_grade(Tables(spark, root).inpatient)
 
 
+def hospital_cost_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each hospital's inpatient fees against the fees its case mix would predict, per admission year."""
+    return claims.hospital_cost_index(Tables(spark, root).inpatient)
+
+
 def readmissions_within_30_days(spark: SparkSession, root: str) -> DataFrame:
     """Stays followed by another admission within 30 days of discharge, per discharge year and disease."""
     return claims.readmissions_within_30_days(Tables(spark, root).inpatient)

@@ -137,6 +137,32 @@ def reimbursement_by_hospital_grade(inpatient: DataFrame) -> DataFrame:
     return sums.withColumn("pooled_share", pooled_share)
 
 
+def hospital_cost_index(inpatient: DataFrame) -> DataFrame:
+    """Actual inpatient fees of each hospital against those expected from its case mix.
+
+    A stay's expected fee is the mean total fee of stays with the same disease
+    name in the same admission year (NULL name is its own disease, NULL fee 0).
+    Per (year, hospital): stays, actual and expected fees, and cost_index =
+    actual / expected (NULL when nothing is expected). Only aggregates meet in
+    the join: per hospital-disease counts and per disease means.
+    """
+    stays = inpatient.filter(F.col("admit_date").isNotNull()).select(
+        stay_year("admit_date").alias("year"), "hospital_id", "disease_name", money0("total_fee").alias("fee"))
+    per_hospital = stays.groupBy("year", "hospital_id", "disease_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("fee").alias("actual"))
+    per_disease = stays.groupBy("year", "disease_name").agg(
+        (F.sum("fee").cast("double") / F.count(F.lit(1))).alias("mean_fee"))
+    cond = [per_hospital["year"].eqNullSafe(per_disease["year"]),
+            per_hospital["disease_name"].eqNullSafe(per_disease["disease_name"])]
+    joined = per_hospital.join(per_disease, cond).select(
+        per_hospital["year"], "hospital_id", "n", "actual", (F.col("n") * F.col("mean_fee")).alias("expected"))
+    out = joined.groupBy("year", "hospital_id").agg(
+        F.sum("n").cast("bigint").alias("stays"), F.sum("actual").cast("decimal(28,2)").alias("actual_fee"),
+        F.sum("expected").alias("expected_fee"))
+    index = F.when(F.col("expected_fee") != 0, F.col("actual_fee").cast("double") / F.col("expected_fee"))
+    return out.withColumn("cost_index", index)
+
+
 READMISSION_DAYS = 30
 
 
@@ -329,6 +355,18 @@ SELECT {S.stay_year('admit_date')} AS year, {S.grade_label('hospital_grade')} AS
 FROM inpatient GROUP BY 1, 2
 """
 
+HOSPITAL_COST_INDEX_SQL = f"""
+WITH s AS (SELECT {S.stay_year('admit_date')} AS year, hospital_id, disease_name, coalesce(total_fee, 0) AS fee
+           FROM inpatient WHERE admit_date IS NOT NULL),
+d AS (SELECT year, disease_name, CAST(sum(fee) AS DOUBLE) / count(*) AS mean_fee FROM s GROUP BY 1, 2),
+h AS (SELECT year, hospital_id, disease_name, count(*) AS n, sum(fee) AS actual FROM s GROUP BY 1, 2, 3),
+j AS (SELECT h.year, h.hospital_id, h.n, h.actual, h.n * d.mean_fee AS expected
+      FROM h JOIN d ON h.year IS NOT DISTINCT FROM d.year AND h.disease_name IS NOT DISTINCT FROM d.disease_name),
+o AS (SELECT year, hospital_id, CAST(sum(n) AS BIGINT) AS stays, CAST(sum(actual) AS DECIMAL(28,2)) AS actual_fee,
+             sum(expected) AS expected_fee FROM j GROUP BY 1, 2)
+SELECT *, CASE WHEN expected_fee <> 0 THEN CAST(actual_fee AS DOUBLE) / expected_fee END AS cost_index FROM o
+"""
+
 READMISSIONS_WITHIN_30_DAYS_SQL = f"""
 WITH p AS (SELECT person_id, disease_name, {S.stay_date('admit_date')} AS admit,
                   {S.stay_date('discharge_date')} AS discharge FROM inpatient),

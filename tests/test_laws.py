@@ -143,3 +143,12 @@ def test_outlier_flags_have_reasons(rows):
     assert len(rows("flagged_stays_export")) == len({r.visit_id for r in flags})
     states = {r.state for r in rows("flagged_stays_table")}
     assert states <= {"flagged", "normal"}
+
+
+def test_cost_index_redistributes_the_year_total(rows):
+    totals = defaultdict(lambda: [0.0, 0.0])
+    for r in rows("hospital_cost_index"):
+        totals[r.year][0] += float(r.actual_fee)
+        totals[r.year][1] += r.expected_fee
+    for actual, expected in totals.values():
+        assert abs(actual - expected) <= 1e-6 * max(1.0, abs(actual))
