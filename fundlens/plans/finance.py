@@ -17,6 +17,7 @@ from fundlens.plans.ledger import BASIC_COVER, in_scheme, money0, payments, sum_
 from fundlens.plans.membership import working_vs_retired
 from fundlens.plans.people import demographics
 
+# Standard contribution rates in percent; other rates are reported in bucket 0.
 STANDARD_RATES = (4, 6, 9)
 
 # Policy scenario of the fund's planning sheet: wage floor and ceiling multiples

@@ -11,6 +11,7 @@ from fundlens.functions.dates import period_month, period_year
 from fundlens.operators.dedup import distinct_by
 from fundlens.operators.ordering import money_of_key, text_then_money_key
 
+# Insurance type code of basic employee medical cover, and payment type code of a regular payment.
 BASIC_COVER = "310"
 REGULAR_PAYMENT = "10"
 

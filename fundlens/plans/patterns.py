@@ -13,6 +13,7 @@ from fundlens.operators.joins import bounded, code_set
 from fundlens.plans.claims import COHORT_DISEASES
 from fundlens.plans.stays import stay_profiles, stay_profiles_for_year
 
+# Default cohort for drug and treatment mining: cerebral infarction.
 CEREBRAL_INFARCTION = "脑梗死"
 
 PROFILE_ITEMS_FOR_YEAR = ["age_group", "sex", "wage_level", "grade", "icd3"]

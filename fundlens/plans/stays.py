@@ -25,7 +25,9 @@ from fundlens.plans.ledger import in_years, money0, wage_per_person, wage_per_pe
 from fundlens.plans.membership import CHRONIC_MEMBERS_IN_YEAR_SQL, chronic_members_in_year
 from fundlens.plans.people import latest_members
 
+# Disease covered by the single-disease cost model and review listing: lumbar disc herniation.
 LUMBAR_DISC_HERNIATION = "腰椎间盘突出"
+# Regional average annual wage that the one-year profiles compare 12 x the monthly wage with.
 PROFILE_ANNUAL_WAGE = 41121
 
 FEE_FEATURES = ["treatment", "bed", "surgery", "nursing", "material"]
