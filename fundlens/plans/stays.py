@@ -90,14 +90,23 @@ def _stay_money() -> list:
             F.coalesce(F.col("reimburse_ratio"), F.lit(0).cast("decimal(9,4)")).alias("reimburse_ratio")]
 
 
+def _fees(stay_lines: DataFrame, drug_catalog: DataFrame, breakdown: DataFrame | None) -> DataFrame:
+    fees = breakdown if breakdown is not None else fee_breakdown(stay_lines, drug_catalog)
+    return fees.select("visit_id", *FEE_FEATURES)
+
+
 def stay_features_for_year(inpatient: DataFrame, contributions: DataFrame, members: DataFrame,
                            chronic: DataFrame, stay_lines: DataFrame, drug_catalog: DataFrame,
-                           year: int = 2015) -> DataFrame:
-    """One numeric feature row per stay admitted in ``year``, with the pooled payment as label."""
+                           year: int = 2015, breakdown: DataFrame | None = None) -> DataFrame:
+    """One numeric feature row per stay admitted in ``year``, with the pooled payment as label.
+
+    ``breakdown`` may pass a stored fee breakdown (as written by the fee
+    breakdown job) so the billed lines are not summed again.
+    """
     stays = stays_with_dates(inpatient.filter(stay_year("admit_date") == year))
     wages = wage_per_person_year(_year_ledger(contributions, year)).filter(F.col("year") == year) \
         .select("person_id", "wage")
-    fees = fee_breakdown(stay_lines, drug_catalog).select("visit_id", *FEE_FEATURES)
+    fees = _fees(stay_lines, drug_catalog, breakdown)
     chronic_people = chronic_members_in_year(chronic, year).withColumn("_chronic", F.lit(1))
     rows = (stays.join(_people(members), "person_id").join(wages, "person_id").join(fees, "visit_id")
             .join(chronic_people, "person_id", "left"))
@@ -111,11 +120,12 @@ def stay_features_for_year(inpatient: DataFrame, contributions: DataFrame, membe
 
 
 def _disease_stays(inpatient: DataFrame, contributions: DataFrame, members: DataFrame, chronic: DataFrame,
-                   stay_lines: DataFrame, drug_catalog: DataFrame, disease: str | None) -> DataFrame:
+                   stay_lines: DataFrame, drug_catalog: DataFrame, disease: str | None,
+                   breakdown: DataFrame | None = None) -> DataFrame:
     if disease is not None:
         inpatient = inpatient.filter(F.col("disease_name") == disease)
     stays = stays_with_dates(inpatient)
-    fees = fee_breakdown(stay_lines, drug_catalog).select("visit_id", *FEE_FEATURES)
+    fees = _fees(stay_lines, drug_catalog, breakdown)
     chronic_people = chronic.select("person_id").distinct().withColumn("_chronic", F.lit(1))
     return (stays.join(_people(members), "person_id").join(wage_per_person(contributions), "person_id")
             .join(fees, "visit_id").join(chronic_people, "person_id", "left")
@@ -125,9 +135,9 @@ def _disease_stays(inpatient: DataFrame, contributions: DataFrame, members: Data
 
 def stay_features_for_disease(inpatient: DataFrame, contributions: DataFrame, members: DataFrame,
                               chronic: DataFrame, stay_lines: DataFrame, drug_catalog: DataFrame,
-                              disease: str = LUMBAR_DISC_HERNIATION) -> DataFrame:
+                              disease: str = LUMBAR_DISC_HERNIATION, breakdown: DataFrame | None = None) -> DataFrame:
     """Numeric feature rows for every stay of one disease over all years (no diagnosis groups)."""
-    rows = _disease_stays(inpatient, contributions, members, chronic, stay_lines, drug_catalog, disease)
+    rows = _disease_stays(inpatient, contributions, members, chronic, stay_lines, drug_catalog, disease, breakdown)
     return rows.select(
         "visit_id", *_numeric_codes(), "age", code_as_int("sex").alias("sex"), "wage",
         grade_code("hospital_grade").alias("grade_code"), "stay_days", *_stay_money(), "is_chronic",

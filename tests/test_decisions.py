@@ -201,3 +201,19 @@ def test_readmission_windows(spark):
                               ("V5", "P2", "1", "1-1月 -15", "30-2月 -15", "a")])
     got = claims.readmissions_within_30_days(stays).collect()
     assert [(r.year, r.stays, r.readmitted) for r in got] == [(2015, 4, 2)]
+
+
+def test_stored_breakdown_gives_the_same_features(spark, sf_dir):
+    from fundlens import jobs
+    from fundlens.plans import stays
+    from fundlens.sources.tables import Tables
+
+    from conftest import spark_rows
+
+    t = Tables(spark, sf_dir)
+    stored = jobs.fee_breakdown(spark, sf_dir)
+    args = (t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    assert spark_rows(stays.stay_features_for_year(*args, breakdown=stored)) == \
+        spark_rows(stays.stay_features_for_year(*args))
+    assert spark_rows(stays.stay_features_for_disease(*args, breakdown=stored)) == \
+        spark_rows(stays.stay_features_for_disease(*args))
