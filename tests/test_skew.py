@@ -1,4 +1,5 @@
-"""Hot keys: one person holding a third of the ledger and of the stays, one stay a third of the billed lines.
+"""Hot keys: one person with a third of the ledger and stays, one hospital with a third of the stays,
+one stay with a third of the billed lines.
 
 The test copies the sf0.01 tables and reassigns rows to made-up hot keys, then
 checks the analyses still equal their SQL statements and keep map-side combining.
@@ -19,6 +20,7 @@ from fundlens.sources.tables import read_table
 
 HOT_PERSON = "520000000052"
 HOT_VISIT = "ZY100000000001"
+HOT_HOSPITAL = "H44000"
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +34,8 @@ def skewed(spark, sf_dir):
         if name == "inpatient":
             df = df.withColumn("person_id", F.when(F.xxhash64("visit_id") % 3 == 0, F.lit(HOT_PERSON))
                                .otherwise(F.col("person_id")))
+            df = df.withColumn("hospital_id", F.when(F.xxhash64("visit_id", F.lit(7)) % 3 == 0, F.lit(HOT_HOSPITAL))
+                               .otherwise(F.col("hospital_id")))
         if name == "stay_lines":
             df = df.withColumn("visit_id", F.when(F.xxhash64("item_id", "fee") % 3 == 0, F.lit(HOT_VISIT))
                                .otherwise(F.col("visit_id")))
@@ -49,6 +53,8 @@ CASES = [
     (jobs.fee_mix_by_disease, fees.FEE_MIX_BY_DISEASE_SQL),
     (jobs.inpatient_by_age, claims.INPATIENT_BY_AGE_SQL),
     (jobs.readmissions_within_30_days, claims.READMISSIONS_WITHIN_30_DAYS_SQL),
+    (jobs.hospital_cost_index, claims.HOSPITAL_COST_INDEX_SQL),
+    (jobs.top_hospitals_by_spending, claims.TOP_HOSPITALS_BY_SPENDING_SQL),
 ]
 
 
