@@ -483,7 +483,7 @@ def flagged_stays_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_inpatient(spark: SparkSession, root: str) -> DataFrame:
-    """Stays whose present admission or discharge text is not a calendar date, with the reason."""
+    """Typed stays with parsed dates and stay year; quarantines unparsable dates, writes the table by stay year."""
     t = Tables(spark, root)
     base = _table_dir(spark, root, "inpatient")
     sinks.write_table(ingest.inpatient_date_rejects(t.inpatient), os.path.join(base, "quarantine"))
@@ -492,7 +492,7 @@ def ingest_inpatient(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_stay_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines whose fee text is present but not a plain decimal amount, kept for review."""
+    """Well-formed billed lines with a decimal fee and category; quarantines malformed lines, writes the table."""
     t = Tables(spark, root)
     base = _table_dir(spark, root, "stay_lines")
     sinks.write_table(fees.stay_line_rejects(t.stay_lines), os.path.join(base, "quarantine"))
@@ -516,14 +516,14 @@ def member_master_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger rows with the period's year, in ledger column order."""
+    """Insert payments not yet stored into the year-partitioned ledger; returns the ledger, each payment once."""
     rows = ingest.ledger_rows(Tables(spark, root).contributions)
     stored = merges.insert_new(spark, rows, _table_dir(spark, root, "ledger"), ["record_id"], ["year"])
     return stored.select(*ingest.LEDGER_COLUMNS)
 
 
 def outpatient_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Outpatient rows with the period's month and year split out."""
+    """Insert visits not yet stored into the outpatient table with month and year; returns it, each visit once."""
     rows = ingest.outpatient_rows(Tables(spark, root).outpatient)
     stored = merges.insert_new(spark, rows, _table_dir(spark, root, "outpatient"), ["visit_id"], ["year"])
     return stored.select(*ingest.OUTPATIENT_COLUMNS)
