@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.llm import language, quality_rules, rule_ensemble
 from fundlens.llm.packing import encode_pieces, pack
 from fundlens.llm.sharding import assign_shards
 from fundlens.llm.storage import new_folder
@@ -53,3 +54,43 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     placed = assign_shards(read_table(spark, sf_dir, "documents"), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """A quarter of all documents, from which nothing is learned."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document.
+
+    Columns: doc_id, held_out, lang_pred, score, rejected.
+    """
+    documents = read_table(spark, sf_dir, "documents")
+    model = language.train(documents.where(~held_out()))
+    found = language.identify(documents, model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely reviewers would call each document good.
+
+    Columns: doc_id, held_out, score, predicted (1 from a score of 0.7).
+    """
+    labels = read_table(spark, sf_dir, "labels").where(~held_out())
+    scored = rule_ensemble.score_quality(read_table(spark, sf_dir, "documents"), labels)
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document.
+
+    Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, ratio.
+    The trusted documents are those labelled good.
+    """
+    documents = read_table(spark, sf_dir, "documents")
+    trusted = read_table(spark, sf_dir, "labels").where("quality = 1")
+    judged = quality_rules.judge(documents, quality_rules.bucket_ratios(documents, trusted))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "ratio")
