@@ -70,8 +70,10 @@ def bucket_ratios(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_i
     `trusted` lists document ids in a column of the same name. The result has a
     fixed length. Without trusted documents every ratio is 0, which rejects nothing.
     """
+    known = trusted.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct()
+    # The trusted list grows with the corpus, so it is never broadcast.
     marked = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(
-        trusted.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct(), "id", "left")
+        known.hint("merge"), "id", "left")
     buckets = marked.select("trusted", F.explode(let(_word_hashes(F.col("text")), _buckets)).alias("bucket"))
     counts = buckets.groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("trusted")).collect()
     everywhere, good = sum(r["all"] for r in counts), sum(r["trusted"] for r in counts)
