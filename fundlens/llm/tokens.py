@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # The characters that tokenizers' patterns call white space.
@@ -14,6 +14,9 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _WORD_START = re.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")
 
+# Punctuation that may close a word.
+_STOPS = ".,;:!?#$%&*|"
+
 # Characters of a text that are split into words at once, and the longest word worth remembering.
 SEGMENT_CHARS = 1_000_000
 KEPT_WORD_CHARS = 64
@@ -31,41 +34,48 @@ def segments(text: str, size: int = SEGMENT_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+class _WordIds(dict):
+    """Packed ids of words, found when first asked for and remembered while there is room."""
+
+    def __init__(self, tokenizer: Tokenizer, room: int):
+        super().__init__()
+        self._room = room
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else lambda word: word
+        self._split, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        # How a space and letters reach the merges; the same for all words of ASCII letters.
+        example = self._split(self._normalize(" Ab"))[0][0]
+        self._lead, self._fold = example[:-2], str.lower if example.endswith("ab") else str
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(_STOPS)
+        if len(stem) < len(word) and stem[-1:].isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            if word.isascii() and word[0] == " " and word[1:].isalpha():
+                found = [t.id for t in self._merge(self._lead + self._fold(word[1:]))]
+            else:
+                found = [t.id for part, _ in self._split(self._normalize(word)) for t in self._merge(part)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        if len(self) < self._room and len(word) <= KEPT_WORD_CHARS:
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
 
-    No token reaches from a word into the white space behind it, in the
-    vocabularies that split text before merging. A word with the white space in
-    front of it therefore has the same ids alone as in its text, and each
-    distinct word passes through the tokenizer once. Special tokens' strings
-    count as ordinary text.
+    This holds for vocabularies that split text before merging: no token
+    reaches from a word into the white space behind it, or from a letter into
+    punctuation. A word with the white space in front of it therefore has the
+    same ids alone as in its text. Special tokens' strings count as ordinary text.
     """
 
-    def __init__(self, vocabulary: str, kept_words: int = 600_000):
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
-        self._kept_words = kept_words
-        self._ids: dict[str, bytes] = {}
+    def __init__(self, vocabulary: str, kept_words: int = 800_000):
+        self._ids = _WordIds(Tokenizer.from_str(vocabulary), kept_words)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(self._segment(part) for part in segments(text))
-
-    def _segment(self, text: str) -> bytes:
-        words = _WORD.findall(text)
-        known = self._ids
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > self._kept_words:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        out = b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(word) > KEPT_WORD_CHARS:
-                del known[word]
-        return out
+        return b"".join(b"".join(map(self._ids.__getitem__, _WORD.findall(part))) for part in segments(text))
 
 
 @lru_cache(maxsize=2)
