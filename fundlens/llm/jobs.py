@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import language, quality_rules, rule_ensemble
+from fundlens.llm import language, quality_rules, rule_ensemble, unigram, vector_links
 from fundlens.llm.packing import encode_pieces, pack
 from fundlens.llm.sharding import assign_shards
 from fundlens.llm.storage import new_folder
@@ -94,3 +94,24 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = quality_rules.judge(documents, quality_rules.bucket_ratios(documents, trusted))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "ratio")
+
+
+def duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate embeddings within each label, one row per vector.
+
+    Columns: vec_id, n_links, component_id, kept (the one vector that stays of each group).
+    """
+    found = vector_links.link_vectors(read_table(spark, sf_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents encoded as unigram pieces and decoded again.
+
+    Columns: doc_id, n_tokens, ids_crc32, text_crc32 (of the decoded text).
+    """
+    model = vocabulary_path("piece_bpe_32k.model")
+    decoded = unigram.decode_texts(unigram.encode_texts(read_table(spark, sf_dir, "documents"), model), model)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.crc32("ids").alias("ids_crc32"), F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
