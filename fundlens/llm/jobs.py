@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import language, quality_rules, rule_ensemble, unigram, vector_links
+from fundlens.llm import language, quality_rules, rule_ensemble, text_links, unigram, vector_links
 from fundlens.llm.packing import encode_pieces, pack
 from fundlens.llm.sharding import assign_shards
 from fundlens.llm.storage import new_folder
@@ -115,3 +115,14 @@ def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     decoded = unigram.decode_texts(unigram.encode_texts(read_table(spark, sf_dir, "documents"), model), model)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.crc32("ids").alias("ids_crc32"), F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
+
+
+def duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate documents, one row per document.
+
+    Columns: doc_id, class_id (the first document with the same words), n_links,
+    component_id, kept (the one document that stays of each group).
+    """
+    found = text_links.link_documents(read_table(spark, sf_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.coalesce("representative", "id").alias("class_id"), "n_links",
+                        F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
