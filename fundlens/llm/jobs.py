@@ -8,7 +8,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import language, quality_rules, rule_ensemble, text_links, unigram, vector_links
+from fundlens.llm import (language, personal_data, quality_rules, rule_ensemble, text_links, unigram,
+                          vector_links)
 from fundlens.llm.packing import encode_pieces, pack
 from fundlens.llm.sharding import assign_shards
 from fundlens.llm.storage import new_folder
@@ -126,3 +127,19 @@ def duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = text_links.link_documents(read_table(spark, sf_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.coalesce("representative", "id").alias("class_id"), "n_links",
                         F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document.
+
+    Columns: doc_id, n_email, n_ip, n_card, n_phone (finds of strict format),
+    base_sha256 (their digest) and spans (all finds as kind:start:end).
+    """
+    documents = read_table(spark, sf_dir, "documents")
+    found = personal_data.find_spans(documents, personal_data.train(documents))
+    strict = F.filter("spans", lambda s: s["strict"])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(strict).cast("binary"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))

@@ -161,3 +161,13 @@ def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
+
+
+def accepted(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows whose text is not rejected, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col))
+            yield batch.filter(pa.array([not model.predict(text.as_py())[2] for text in texts], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

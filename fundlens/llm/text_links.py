@@ -168,3 +168,15 @@ def exact_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, thr
     union = sizes[left][:, None] + sizes[right][None, :] - common
     i, j = np.nonzero(common >= threshold * union - 1e-6)
     yield left[i], right[j]
+
+
+def without_duplicates(documents: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """One document of each group of near-duplicates, the one of the smallest id, with all its columns.
+
+    Rows without an id stay. Rows that share an id stay or go together.
+    """
+    links = link_documents(documents, threshold, id_col, text_col)
+    dropped = links.where("id <> component").select(F.col("id").alias(id_col)).distinct()
+    # The dropped ids grow with the corpus, so they are never broadcast.
+    return documents.join(dropped.hint("merge"), id_col, "left_anti")
