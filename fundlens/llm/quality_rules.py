@@ -64,11 +64,12 @@ def _repeated_words(words: Column) -> Column:
 
 
 def bucket_ratios(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  prior: float = 1.0) -> list[float]:
+                  prior: float = 10.0) -> list[float]:
     """Log ratios of all buckets' shares in the trusted documents and in all documents.
 
     `trusted` lists document ids in a column of the same name. The result has a
     fixed length. Without trusted documents every ratio is 0, which rejects nothing.
+    `prior` counts for each bucket keep small corpora from showing chance as style.
     """
     known = trusted.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct()
     # The trusted list grows with the corpus, so it is never broadcast.
