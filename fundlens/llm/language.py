@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 #: Documents of each language that the model learns from, about.
-SAMPLE_PER_LANGUAGE = 1200
+SAMPLE_PER_LANGUAGE = 500
 #: Right answers that may be rejected, as a part of all right answers on the calibration documents.
 LOST_PART = 0.001
 #: No text needs more confidence than this, so one torn between two languages stays.
