@@ -1,2 +1,2 @@
-"""Shared relational operators: de-duplication, bounded lookups, ranking, presence flags,
+"""Shared relational operators: de-duplication, lookups, ranking, presence flags,
 frequent itemsets and regression forests."""

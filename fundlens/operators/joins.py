@@ -1,31 +1,8 @@
-"""Joins against small lookups with a checked size."""
+"""Lookups that joins test membership against."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookups (catalogs, yearly wage tables) at or below this many rows are copied
-# to every task instead of shuffling the fact table.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The count stops reading after ``max_rows + 1`` rows. Beyond the bound the
-    lookup is returned unmarked and the planner chooses a shuffle join.
-    """
-    small = lookup.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(lookup) if small else lookup
-
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join facts to a lookup, broadcasting it when its size is proven small."""
-    return facts.join(bounded(lookup, max_rows), on=on, how=how)
 
 
 def code_set(catalog: DataFrame, key: str = "item_id") -> DataFrame:

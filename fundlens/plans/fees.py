@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.dates import stay_year
 from fundlens.functions.rules import FEE_CATEGORIES, fee_amount, fee_category, fee_is_malformed
-from fundlens.operators.joins import bounded, code_set
+from fundlens.operators.joins import code_set
 from fundlens.operators.ranking import top_k
 from fundlens.plans import sql_common as S
 
@@ -17,11 +17,11 @@ BAD_FEE = "bad_fee"
 def categorised_lines(stay_lines: DataFrame, drug_catalog: DataFrame) -> DataFrame:
     """Every billed line with ``amount`` (parsed fee, 0 when blank), ``category`` and ``malformed``.
 
-    Catalog membership is a join against the distinct drug ids, broadcast after
-    a size check; the catalog is fixed-size lookup data.
+    Catalog membership is a join against the distinct drug ids; Spark broadcasts
+    them while they are small.
     """
     drugs = code_set(drug_catalog).withColumn("_drug", F.lit(True))
-    lines = stay_lines.join(bounded(drugs), "item_id", "left")
+    lines = stay_lines.join(drugs, "item_id", "left")
     is_drug = F.coalesce(F.col("_drug"), F.lit(False))
     return lines.select(
         "visit_id", "item_id", "item_name", "quantity", "fee",

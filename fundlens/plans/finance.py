@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fundlens.functions.dates import period_month, period_year, stay_period, stay_year
 from fundlens.functions.rules import is_retired, rate_pct
 from fundlens.operators.dedup import distinct_by
-from fundlens.operators.joins import bounded
 from fundlens.plans import sql_common as S
 from fundlens.plans.ledger import BASIC_COVER, in_scheme, money0, payments, sum_money, wage_per_person_year
 from fundlens.plans.membership import working_vs_retired
@@ -108,7 +107,7 @@ def wage_distribution(contributions: DataFrame, average_wage: DataFrame, low: fl
     lo, hi = F.lit(Decimal(str(low))), F.lit(Decimal(str(high)))
     annual = F.col("wage") * 12
     a = F.col("annual_wage")
-    joined = wages.join(bounded(average_wage.select("year", "annual_wage")), "year")
+    joined = wages.join(average_wage.select("year", "annual_wage"), "year")
     counts = joined.groupBy("year").agg(
         F.count_if(annual < lo * a).alias("n_low"),
         F.count_if((annual >= lo * a) & (annual < hi * a)).alias("n_mid"),
@@ -134,7 +133,7 @@ def income_scenarios(contributions: DataFrame, members: DataFrame, average_wage:
     heads = working_vs_retired(contributions, members, insurance_type).groupBy("year").agg(
         F.sum(F.when(F.col("is_retired") == 0, F.col("members")).otherwise(0)).alias("working"),
         F.sum(F.when(F.col("is_retired") == 1, F.col("members")).otherwise(0)).alias("retired"))
-    observed = heads.join(bounded(average_wage.select("year", F.col("annual_wage").alias("w"))), "year") \
+    observed = heads.join(average_wage.select("year", F.col("annual_wage").alias("w")), "year") \
         .select("year", F.col("w").cast("double").alias("w"), "working", "retired")
     planned = fund_assumptions.select("year", F.col("annual_wage").cast("double").alias("w"),
                                       F.col("working").cast("bigint"), F.col("retired").cast("bigint"))

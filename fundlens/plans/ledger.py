@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.dates import period_month, period_year
 from fundlens.operators.dedup import distinct_by
-from fundlens.operators.ordering import money_of_key, text_then_money_key
 
 # Insurance type code of basic employee medical cover, and payment type code of a regular payment.
 BASIC_COVER = "310"
@@ -75,11 +74,13 @@ def payer_years(contributions: DataFrame, insurance_type: str | None = BASIC_COV
 def _earliest_wage(df: DataFrame, keys: list[str]) -> DataFrame:
     """The wage of the earliest period per key group, the lowest among that period's rows.
 
-    Period and wage are packed into one ordered number so that the aggregate is
-    a hash aggregate with map-side combining; copies of a payment change nothing.
+    Periods of any length are compared whole, as text. The lowest wage of each
+    period is taken first, so that at most one row per period of the calendar
+    is gathered for a key, and both steps aggregate by hash.
     """
-    packed = text_then_money_key(F.col("period"), money0("wage"))
-    return df.groupBy(*keys).agg(F.min(packed).alias("_k")).select(*keys, money_of_key(F.col("_k")).alias("wage"))
+    lowest = df.groupBy(*keys, "period").agg(F.min(money0("wage")).alias("wage"))
+    first = F.array_min(F.collect_list(F.struct("period", "wage")))
+    return lowest.groupBy(*keys).agg(first["wage"].alias("wage"))
 
 
 def wage_per_person_year(contributions: DataFrame, insurance_type: str | None = BASIC_COVER) -> DataFrame:

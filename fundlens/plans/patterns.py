@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlens.operators.itemsets import frequent_itemsets
 from fundlens.session import ensure_checkpoint_dir
-from fundlens.operators.joins import bounded, code_set
+from fundlens.operators.joins import code_set
 from fundlens.plans.claims import COHORT_DISEASES
 from fundlens.plans.stays import stay_profiles, stay_profiles_for_year
 
@@ -29,7 +29,7 @@ def cohort_baskets(inpatient: DataFrame, stay_lines: DataFrame, catalog: DataFra
     """
     cohort = inpatient.filter(F.col("disease_name").isin(*diseases)).select("visit_id", "disease_name")
     lines = (stay_lines.filter(F.col("item_name").isNotNull())
-             .join(bounded(code_set(catalog)), "item_id", "left_semi")
+             .join(code_set(catalog), "item_id", "left_semi")
              .select("visit_id", "item_name"))
     baskets = lines.join(cohort, "visit_id").groupBy("disease_name", "visit_id") \
         .agg(F.collect_set("item_name").alias("items"))

@@ -17,7 +17,6 @@ from fundlens.functions.dates import stay_year
 from fundlens.functions.rules import (DX_GROUPS, age_band, code_as_int, dx_group, employer_label, grade_code,
                                       grade_label, icd3, month_label, risk_label, sex_label, status_label,
                                       stay_band, wage_level)
-from fundlens.operators.joins import bounded
 from fundlens.plans import sql_common as S
 from fundlens.plans.claims import stays_with_dates
 from fundlens.plans.fees import fee_breakdown
@@ -68,7 +67,7 @@ def stay_profiles(inpatient: DataFrame, contributions: DataFrame, members: DataF
     stays = stays_with_dates(inpatient.filter(F.col("disease_code").isNotNull()
                                               & stay_year("admit_date").between(first, last)))
     wages = wage_per_person_year(in_years(contributions, first, last))
-    bench = bounded(wage_benchmark.select("year", F.col("monthly_wage").alias("m")))
+    bench = wage_benchmark.select("year", F.col("monthly_wage").alias("m"))
     rows = stays.join(_people(members), "person_id").join(wages, ["year", "person_id"]).join(bench, "year")
     age = F.col("year") - F.col("birth_year")
     return rows.select(

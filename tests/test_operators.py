@@ -1,34 +1,14 @@
-"""Shared operators: checked broadcasts, de-duplication, latest versions and ranking."""
+"""Shared operators: de-duplication, latest versions and ranking."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from fundlens.operators.dedup import distinct_by, latest_by
-from fundlens.operators.joins import bounded
 from fundlens.operators.ranking import top_k
 from fundlens.session import checkpoint_root
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_bounded_broadcasts_only_within_the_limit(spark):
-    facts = spark.range(1000).select((F.col("id") % 20).alias("k"), F.col("id").alias("v"))
-    lookup = spark.range(20).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    old_aqe = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        assert "BroadcastHashJoin" in _plan(facts.join(bounded(lookup, max_rows=100), "k"))
-        assert "SortMergeJoin" in _plan(facts.join(bounded(lookup, max_rows=10), "k"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-        spark.conf.set("spark.sql.adaptive.enabled", old_aqe)
-
-
 def test_distinct_by_and_latest_by(spark):
     rows = spark.createDataFrame([(1, "a", 10), (1, "a", 10), (2, "b", 5), (2, "c", 7)], "k long, v string, t long")
     assert sorted(tuple(r) for r in distinct_by(rows.filter("k = 1"), ["k"], ["v"]).collect()) == [(1, "a")]

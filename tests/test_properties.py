@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fundlens.functions import dates, rules
-from fundlens.operators.ordering import money_of_key, text_then_money_key
+from fundlens.plans.ledger import wage_per_person
 
 MONEY = st.decimals(min_value=Decimal("-99999999.99"), max_value=Decimal("99999999.99"), places=2,
                     allow_nan=False, allow_infinity=False)
@@ -58,15 +58,14 @@ def test_age_bands(spark, ages):
     assert got == want
 
 
-PERIODS = st.text(alphabet="0123456789", min_size=6, max_size=6)
+PERIODS = st.text(alphabet="0123456789", min_size=6, max_size=9)
 
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5), PERIODS, MONEY), min_size=1, max_size=200))
-def test_packed_key_picks_earliest_period_then_lowest_wage(spark, rows):
-    df = spark.createDataFrame(rows, "g int, p string, w decimal(18,2)")
-    got = {r.g: r.w for r in df.groupBy("g").agg(F.min(text_then_money_key(F.col("p"), F.col("w"))).alias("k"))
-           .select("g", money_of_key(F.col("k")).alias("w")).collect()}
+def test_wage_of_the_earliest_period_then_lowest_wage(spark, rows):
+    df = spark.createDataFrame(rows, "person_id int, period string, wage decimal(18,2)")
+    got = {r.person_id: r.wage for r in wage_per_person(df, insurance_type=None).collect()}
     want = {}
     for g, p, w in rows:
         if g not in want or (p, w) < want[g]:
