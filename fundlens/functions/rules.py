@@ -176,9 +176,9 @@ def fee_is_blank(fee: Column | str) -> Column:
 
 
 def fee_is_malformed(fee: Column | str) -> Column:
-    """True for fee text that is present but not a plain decimal amount."""
+    """True for fee text that is present but not a plain decimal amount, or too large for the money type."""
     fee = _col(fee)
-    return ~fee_is_blank(fee) & ~F.trim(fee).rlike(FEE_PATTERN)
+    return ~fee_is_blank(fee) & (~F.trim(fee).rlike(FEE_PATTERN) | F.trim(fee).try_cast("decimal(18,2)").isNull())
 
 
 def fee_amount(fee: Column | str) -> Column:

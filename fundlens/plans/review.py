@@ -4,8 +4,9 @@ Two rules, each explainable to a reviewer:
 
 * ``high_billed``: the stay's billed total is far above what is usual for its
   disease, beyond Tukey's far-out fence ``q3 + 3 x (q3 - q1)`` of the disease's
-  billed totals. Diseases with fewer than ``min_stays`` billed stays have no
-  fence.
+  billed totals. The quartiles of a rare disease say little, so they are
+  averaged with those of its diagnosis group, which weigh as much as
+  ``GROUP_WEIGHT`` stays; every stay has a fence.
 * ``billing_mismatch``: the billed lines differ from the claimed total by more
   than ``tolerance`` of the claim (and at least 1.00).
 
@@ -18,10 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions.rules import fee_amount, fee_is_malformed
+from fundlens.functions.rules import dx_group, fee_amount, fee_is_malformed
 
 FENCE_MULTIPLE = 3.0
-MIN_STAYS = 10
+GROUP_WEIGHT = 10
 TOLERANCE = 0.10
 
 
@@ -32,22 +33,28 @@ def billed_totals(stay_lines: DataFrame) -> DataFrame:
 
 
 def fee_outlier_scores(inpatient: DataFrame, stay_lines: DataFrame,
-                       fence_multiple: float = FENCE_MULTIPLE, min_stays: int = MIN_STAYS,
+                       fence_multiple: float = FENCE_MULTIPLE, group_weight: int = GROUP_WEIGHT,
                        tolerance: float = TOLERANCE, accuracy: int = 10_000) -> DataFrame:
     """Every stay with billed lines, its disease's quartiles and fence, and the two rule results."""
     fees = billed_totals(stay_lines)
-    stays = inpatient.select("visit_id", "person_id", "hospital_id", "disease_name", "total_fee").join(fees, "visit_id")
-    stats = stays.groupBy("disease_name").agg(
-        F.count(F.lit(1)).alias("disease_stays"),
-        F.percentile_approx("billed", [0.25, 0.75], accuracy).alias("q"))
-    stats = stats.select("disease_name", "disease_stays", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    stays = inpatient.select("visit_id", "person_id", "hospital_id", "disease_name", "total_fee",
+                             dx_group("disease_code").alias("_group")).join(fees, "visit_id")
+    quartiles = F.percentile_approx("billed", [0.25, 0.75], accuracy)
+    groups = stays.groupBy("_group").agg(quartiles.alias("_group_q"))
+    # A disease counts towards the group that most of its stays are coded in.
+    stats = stays.groupBy("disease_name").agg(F.count(F.lit(1)).alias("disease_stays"), quartiles.alias("_q"),
+                                              F.mode("_group", True).alias("_group"))
+    stats = stats.join(groups, stats["_group"].eqNullSafe(groups["_group"])).drop("_group")
+    n = F.col("disease_stays")
+    mixed = lambda k: ((F.col("_q")[k] * n + F.col("_group_q")[k] * group_weight) / (n + group_weight)).cast("decimal(28,2)")
+    stats = stats.select("disease_name", "disease_stays", mixed(0).alias("q1"), mixed(1).alias("q3"))
     stats = stats.withColumn("fence", (F.col("q3") + (F.col("q3") - F.col("q1")) * F.lit(fence_multiple))
                              .cast("decimal(28,2)"))
     # The statistics are derived, so they are not counted up front; adaptive
     # execution broadcasts them once their measured size is small.
     joined = stays.join(stats, stays["disease_name"].eqNullSafe(stats["disease_name"])) \
         .drop(stats["disease_name"])
-    high = (F.col("disease_stays") >= min_stays) & (F.col("billed") > F.col("fence"))
+    high = F.col("billed") > F.col("fence")
     gap = F.abs(F.col("billed") - F.col("total_fee"))
     mismatch = F.col("total_fee").isNotNull() & (gap > F.greatest(F.abs(F.col("total_fee")) * tolerance, F.lit(1)))
     return joined.select("visit_id", "person_id", "hospital_id", "disease_name", "total_fee", "billed",

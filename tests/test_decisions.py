@@ -7,7 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from fundlens.plans import claims, fees, finance, ledger, membership, patterns
+from fundlens.functions import rules
+from fundlens.plans import claims, fees, finance, ledger, membership, patterns, review
 from fundlens.sources.tables import SCHEMAS
 
 TS = datetime.datetime(2016, 1, 1)
@@ -140,8 +141,6 @@ def test_income_scenario_example(spark):
 
 
 def test_outlier_rules(spark):
-    from fundlens.plans import review
-
     # Made-up stays of one disease: twelve ordinary bills and one far above them;
     # one ordinary stay whose lines add up to much less than its claim.
     stays = []
@@ -217,3 +216,17 @@ def test_stored_breakdown_gives_the_same_features(spark, sf_dir):
         spark_rows(stays.stay_features_for_year(*args))
     assert spark_rows(stays.stay_features_for_disease(*args, breakdown=stored)) == \
         spark_rows(stays.stay_features_for_disease(*args))
+
+
+def test_an_extreme_bill_of_a_rare_disease_is_flagged(spark):
+    bills = [(f"V{i}", "common", "J10", 900 + i) for i in range(40)] + [("R", "rare", "J99", 50_000)]
+    inpatient = spark.createDataFrame([(v, "P", "H", d, c, b) for v, d, c, b in bills],
+                                      "visit_id string, person_id string, hospital_id string, disease_name string, "
+                                      "disease_code string, total_fee int")
+    lines = spark.createDataFrame([(v, str(b)) for v, _, _, b in bills], "visit_id string, fee string")
+    assert [(r.visit_id, r.reasons) for r in review.fee_outlier_flags(inpatient, lines).collect()] == [("R", ["high_billed"])]
+
+
+def test_fees_too_large_for_the_money_type_are_malformed(spark):
+    row = spark.createDataFrame([("12345678901234567.00",)], "fee string").select(rules.fee_is_malformed("fee")).first()
+    assert row[0] is True
