@@ -487,8 +487,9 @@ def ingest_inpatient(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     base = _table_dir(spark, root, "inpatient")
     sinks.write_table(ingest.inpatient_date_rejects(t.inpatient), os.path.join(base, "quarantine"))
-    out = sinks.write_table(ingest.typed_inpatient(t.inpatient), os.path.join(base, "table"), ["stay_year"])
-    return spark.read.parquet(out).select(*ingest.INPATIENT_COLUMNS)
+    typed = ingest.typed_inpatient(t.inpatient)
+    out = sinks.write_table(typed, os.path.join(base, "table"), ["stay_year"])
+    return spark.read.schema(typed.schema).parquet(out).select(*ingest.INPATIENT_COLUMNS)
 
 
 def ingest_stay_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -507,25 +508,34 @@ def ingest_chronic(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def member_master_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Store every member version once; the current member table is each person's latest."""
+def member_master_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Store every member version once; the current member table is each person's latest.
+
+    ``table`` names the maintained table, which takes batches from any folder. Without it, each folder has its own.
+    """
     versions = ingest.member_versions(Tables(spark, root).members)
-    stored = merges.insert_new(spark, versions, _table_dir(spark, root, "member_versions"),
+    stored = merges.insert_new(spark, versions, table or _table_dir(spark, root, "member_versions"),
                                ["person_id", "updated_at"])
     return latest_members(stored)
 
 
-def ledger_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Insert payments not yet stored into the year-partitioned ledger; returns the ledger, each payment once."""
+def ledger_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Insert payments not yet stored into the year-partitioned ledger; returns the ledger, each payment once.
+
+    ``table`` names the maintained table, which takes batches from any folder. Without it, each folder has its own.
+    """
     rows = ingest.ledger_rows(Tables(spark, root).contributions)
-    stored = merges.insert_new(spark, rows, _table_dir(spark, root, "ledger"), ["record_id"], ["year"])
+    stored = merges.insert_new(spark, rows, table or _table_dir(spark, root, "ledger"), ["record_id"], ["year"])
     return stored.select(*ingest.LEDGER_COLUMNS)
 
 
-def outpatient_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Insert visits not yet stored into the outpatient table with month and year; returns it, each visit once."""
+def outpatient_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Insert visits not yet stored into the outpatient table with month and year; returns it, each visit once.
+
+    ``table`` names the maintained table, which takes batches from any folder. Without it, each folder has its own.
+    """
     rows = ingest.outpatient_rows(Tables(spark, root).outpatient)
-    stored = merges.insert_new(spark, rows, _table_dir(spark, root, "outpatient"), ["visit_id"], ["year"])
+    stored = merges.insert_new(spark, rows, table or _table_dir(spark, root, "outpatient"), ["visit_id"], ["year"])
     return stored.select(*ingest.OUTPATIENT_COLUMNS)
 
 

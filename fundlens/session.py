@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,12 +36,16 @@ def build_session(app_name: str = "fundlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and maintained tables.
 
-    A cluster names it in ``spark.checkpoint.dir``. When the setting is absent
-    (a laptop or a test), a fresh folder is made once and recorded in the
-    session so that later calls agree.
+    A cluster names it in ``spark.checkpoint.dir`` or by ``setCheckpointDir``.
+    Without either, a session on one machine gets a fresh folder, recorded so
+    that later calls agree; on a cluster that would scatter files over local
+    disks, so it raises an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_LOCAL_ROOT_KEY, None)
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_LOCAL_ROOT_KEY, None)
+            or spark.sparkContext.getCheckpointDir())
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="fundlens-")
         spark.conf.set(_LOCAL_ROOT_KEY, root)
     ctx = spark.sparkContext

@@ -12,14 +12,15 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fundlens.sources.files import path_exists
 
 
-def stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def insert_new(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequence[str],
@@ -29,7 +30,7 @@ def insert_new(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequen
     Rows sharing a key are whole copies, so a distinct keeps one of each.
     """
     fresh = incoming.distinct()
-    current = stored(spark, path)
+    current = stored(spark, path, incoming.schema)
     if current is not None:
         known = current.select(*keys)
         cond = reduce(lambda a, b: a & b, [fresh[k].eqNullSafe(known[k]) for k in keys])
@@ -38,4 +39,4 @@ def insert_new(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequen
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(incoming.schema).parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundlens.sources.files import latest_version, new_version
+from fundlens.sources.files import new_version
 
 # Text timestamps keep microseconds and the UTC offset, so a listing read back is unchanged.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -48,16 +48,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
     return out
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                fmt: str = "parquet") -> DataFrame:
-    """The newest published version under ``path``."""
-    version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(path)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.format(fmt).load(version)
-
-
 def itemset_lines(itemsets: DataFrame) -> DataFrame:
     """One text line per itemset: the frequency, a tab, then the items separated by tabs."""
     return itemsets.select(F.concat_ws("\t", F.col("freq").cast("string"),
@@ -81,12 +71,11 @@ def write_listing(df: DataFrame, path: str, order_by: Sequence[str], date_column
                   header: bool = True) -> str:
     """One sorted CSV file, with dates printed as ``yyyyMMdd``.
 
-    The sort runs distributed; only the final write goes through a single
-    task, because the review tools expect one file.
+    The review tools expect one file, so a single task sorts and writes it.
     """
     cols = [F.date_format(c, "yyyyMMdd").alias(c) if c in date_columns else F.col(c) for c in df.columns]
     out = new_version(path)
-    _csv(df.select(*cols).orderBy(*order_by).coalesce(1).write).csv(out, header=header)
+    _csv(df.select(*cols).repartition(1).sortWithinPartitions(*order_by).write).csv(out, header=header)
     return out
 
 
@@ -100,10 +89,3 @@ def read_itemsets(spark: SparkSession, path: str) -> DataFrame:
     parts = F.split(F.col("value"), "\t", -1)
     return spark.read.text(path).select(F.slice(parts, 2, F.size(parts) - 1).alias("items"),
                                         parts[0].cast("bigint").alias("freq"))
-
-
-def consolidate(spark: SparkSession, src: str, dst: str) -> str:
-    """Copy text records from ``src`` into one file, unchanged."""
-    out = new_version(dst)
-    spark.read.text(src).coalesce(1).write.text(out)
-    return out

@@ -141,8 +141,7 @@ def test_outlier_flags_have_reasons(rows):
     flags = rows("fee_outlier_flags")
     assert flags and all(r.reasons for r in flags)
     assert len(rows("flagged_stays_export")) == len({r.visit_id for r in flags})
-    states = {r.state for r in rows("flagged_stays_table")}
-    assert states <= {"flagged", "normal"}
+    assert {r.state for r in rows("flagged_stays_table")} == {"flagged", "normal"}
 
 
 def test_cost_index_redistributes_the_year_total(rows):

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from fundlens import jobs
 from fundlens.plans import finance
 from fundlens.sources import extracts, loads, merges, sinks
 from fundlens.sources.files import latest_version
@@ -77,8 +78,6 @@ def test_itemsets_cohorts_and_listing_sinks(spark):
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 1
     assert [r.value for r in spark.read.text(out).collect()] == ["p,d", "P1,20151201", "P2,20150305"]
-    copied = sinks.consolidate(spark, out, os.path.join(folder, "one"))
-    assert len([f for f in os.listdir(copied) if f.startswith("part-")]) == 1
 
 
 def test_flagged_stays_and_planning_loads(spark):
@@ -103,3 +102,18 @@ def test_insert_new_is_idempotent(spark):
     overlap = spark.createDataFrame([(2, "b"), (3, "c")], "k long, v string")
     got = merges.insert_new(spark, overlap, path, ["k"])
     assert sorted((r.k, r.v) for r in got.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_overlapping_batch_folders_fill_one_ledger(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="batches-")
+    rows = spark.read.parquet(os.path.join(small_dir, "contributions.parquet"))
+    for name, part in (("a", "record_id % 3 < 2"), ("b", "record_id % 3 > 0"), ("none", "false")):
+        rows.where(part).write.parquet(os.path.join(folder, name, "contributions.parquet"))
+    want = {r.record_id for r in rows.select("record_id").collect()}
+    for order in ("ab", "baa"):
+        table = os.path.join(folder, f"ledger-{order}")
+        assert jobs.ledger_merge(spark, os.path.join(folder, "none"), table).count() == 0
+        for name in order:
+            ledger = jobs.ledger_merge(spark, os.path.join(folder, name), table)
+        got = [r.record_id for r in ledger.collect()]
+        assert len(got) == len(set(got)) and set(got) == want
