@@ -7,6 +7,7 @@ per extract, and returns the analysis as a DataFrame with default parameters.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from fundlens.plans import claims, drivers, fees, finance, ingest, ledger, membe
 from fundlens.plans.people import latest_members
 from fundlens.session import checkpoint_root
 from fundlens.sources import loads, merges, sinks
-from fundlens.sources.files import path_exists, stable_id
-from fundlens.sources.tables import Tables
+from fundlens.sources.files import files_id, latest_version, list_dirs, new_version, path_exists, stable_id
+from fundlens.sources.tables import Tables, table_path
 from fundlens.streaming import fees as fee_stream
 from fundlens.streaming import income as income_stream
 from fundlens.streaming import spending as spending_stream
@@ -327,7 +328,8 @@ def stay_features_for_year(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     features = stays.stay_features_for_year(t.inpatient, t.contributions, t.members, t.chronic,
                                   t.stay_lines, t.drug_catalog)
-    return spark.read.parquet(sinks.write_table(features, _table_dir(spark, root, "stay_features_for_year")))
+    return spark.read.parquet(sinks.write_table(features, os.path.join(
+        _features_dir(spark, root, "stay_features_for_year"), "features")))
 
 
 def stay_features_for_disease(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +337,8 @@ def stay_features_for_disease(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     features = stays.stay_features_for_disease(t.inpatient, t.contributions, t.members, t.chronic,
                                   t.stay_lines, t.drug_catalog)
-    return spark.read.parquet(sinks.write_table(features, _table_dir(spark, root, "stay_features_for_disease")))
+    return spark.read.parquet(sinks.write_table(features, os.path.join(
+        _features_dir(spark, root, "stay_features_for_disease"), "features")))
 
 
 def stay_details_for_disease(spark: SparkSession, root: str) -> DataFrame:
@@ -385,60 +388,53 @@ def frequent_profile_sets_all_years(spark: SparkSession, root: str) -> DataFrame
     return patterns.frequent_profile_sets_all_years(t.inpatient, t.contributions, t.members, t.wage_benchmark)
 
 
-def _cost_model(spark: SparkSession, root: str, features: DataFrame,
-                name: str) -> tuple[PipelineModel | None, DataFrame]:
-    """The fitted forest for these features and the checkpointed feature rows.
+def _features_dir(spark: SparkSession, root: str, name: str) -> str:
+    """Where a feature table and its model are kept; changed extracts get a new folder."""
+    inputs = ("inpatient", "contributions", "members", "chronic", "stay_lines", "drug_catalog")
+    return os.path.join(_table_dir(spark, root, name), files_id(spark, [table_path(root, t) for t in inputs]))
 
-    The model is kept under the checkpoint folder, keyed by the input folder and
-    a fingerprint of the feature rows, so the prediction job reuses exactly the
-    model the importance job fitted, and changed data gets a new model.
+
+def _cost_model(spark: SparkSession, root: str,
+                features_job: Callable[[SparkSession, str], DataFrame]) -> tuple[PipelineModel | None, DataFrame]:
+    """The forest for a feature table and the table itself, both as stored.
+
+    What is missing is built first, so the importance and prediction jobs share
+    one model. Its importances are written after it and mark it as complete: a
+    model whose saving was interrupted is passed over.
     """
-    features = drivers.checkpointed(features)
-    fingerprint = features.agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64(*features.columns).cast("decimal(38,0)"))).first()
-    path = os.path.join(checkpoint_root(spark), "models", name, stable_id(root, __version__, *fingerprint))
-    if path_exists(spark, os.path.join(path, "metadata")):
-        return PipelineModel.load(path), features
+    folder = _features_dir(spark, root, features_job.__name__)
+    stored = latest_version(spark, os.path.join(folder, "features"))
+    features = spark.read.parquet(stored) if stored else features_job(spark, root)
+    models = os.path.join(folder, "models")
+    for version in reversed(list_dirs(spark, models)):
+        if path_exists(spark, os.path.join(models, version, "importance", "_SUCCESS")):
+            return PipelineModel.load(os.path.join(models, version, "forest")), features
     model = drivers.fit_cost_model(features, checkpoint=False)
     if model is not None:
-        model.write().save(path)
+        version = new_version(models)
+        model.write().save(os.path.join(version, "forest"))
+        drivers.importance_table(model, features).write.parquet(os.path.join(version, "importance"))
     return model, features
 
 
-def _year_features(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return stays.stay_features_for_year(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines,
-                                        t.drug_catalog)
-
-
-def _disease_features(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return stays.stay_features_for_disease(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines,
-                                           t.drug_catalog)
-
-
 def cost_driver_importance_for_year(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importance of the 34 stay features in the 2015 pooled-payment forest."""
-    model, features = _cost_model(spark, root, _year_features(spark, root), "cost_year")
-    return drivers.importance_table(model, features)
+    return drivers.importance_table(*_cost_model(spark, root, stay_features_for_year))
 
 
 def cost_predictions_for_year(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out predictions of the 2015 forest, with the actual pooled payment."""
-    model, features = _cost_model(spark, root, _year_features(spark, root), "cost_year")
-    return drivers.prediction_table(model, features)
+    return drivers.prediction_table(*_cost_model(spark, root, stay_features_for_year))
 
 
 def cost_driver_importance_for_disease(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importance of the 16 stay features in the lumbar disc herniation pooled-payment forest."""
-    model, features = _cost_model(spark, root, _disease_features(spark, root), "cost_disease")
-    return drivers.importance_table(model, features)
+    return drivers.importance_table(*_cost_model(spark, root, stay_features_for_disease))
 
 
 def cost_predictions_for_disease(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out predictions of the lumbar disc herniation forest, with the actual pooled payment."""
-    model, features = _cost_model(spark, root, _disease_features(spark, root), "cost_disease")
-    return drivers.prediction_table(model, features)
+    return drivers.prediction_table(*_cost_model(spark, root, stay_features_for_disease))
 
 
 def _report(spark: SparkSession, root: str, name: str, report: DataFrame, order_by: list[str]) -> DataFrame:
@@ -472,10 +468,14 @@ def flagged_stays_export(spark: SparkSession, root: str) -> DataFrame:
 def flagged_stays_table(spark: SparkSession, root: str) -> DataFrame:
     """Export the review listing with its state, then load it back into a typed table."""
     t = Tables(spark, root)
-    listing = stays.stay_listing(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
-    flags = review.fee_outlier_flags(t.inpatient, t.stay_lines)
-    reviewed = review.reviewed_listing(listing, flags).drop("visit_id")
     base = _table_dir(spark, root, "flagged_stays")
+    billed = spark.read.parquet(sinks.write_table(fees.fee_breakdown(t.stay_lines, t.drug_catalog),
+                                                  os.path.join(base, "fees")))
+    listing = stays.stay_listing(t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog,
+                                 breakdown=billed)
+    flags = review.fee_outlier_flags(t.inpatient, t.stay_lines,
+                                     billed=billed.select("visit_id", F.col("total").alias("billed")))
+    reviewed = review.reviewed_listing(listing, flags).drop("visit_id")
     csv = sinks.write_report(reviewed, os.path.join(base, "listing"), ["person_id"], header=True,
                              date_columns=["admit_date", "discharge_date"])
     table = loads.load_flagged_stays(spark, csv, os.path.join(base, "table"))

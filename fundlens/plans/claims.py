@@ -186,8 +186,10 @@ def readmissions_within_30_days(inpatient: DataFrame, days: int = READMISSION_DA
     admits = parsed.filter(F.col("admit").isNotNull()).select(
         "person_id", F.col("admit").alias("day"), F.lit(0).alias("kind")).distinct()
     discharges = stays.select("person_id", F.col("discharge").alias("day"), F.lit(1).alias("kind")).distinct()
-    # Admissions sort before discharges of the same day, so "following" means strictly later.
-    w = Window.partitionBy("person_id").orderBy("day", "kind").rowsBetween(1, Window.unboundedFollowing)
+    # From the last day back, discharges before admissions of the same day: the rows already
+    # seen are strictly later, and their minimum is kept running.
+    w = Window.partitionBy("person_id").orderBy(F.desc("day"), F.desc("kind")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     events = admits.unionByName(discharges)
     next_admit = F.min(F.when(F.col("kind") == 0, F.col("day"))).over(w)
     nexts = events.select("person_id", "day", "kind", next_admit.alias("next_admit")) \

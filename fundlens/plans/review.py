@@ -34,9 +34,13 @@ def billed_totals(stay_lines: DataFrame) -> DataFrame:
 
 def fee_outlier_scores(inpatient: DataFrame, stay_lines: DataFrame,
                        fence_multiple: float = FENCE_MULTIPLE, group_weight: int = GROUP_WEIGHT,
-                       tolerance: float = TOLERANCE, accuracy: int = 10_000) -> DataFrame:
-    """Every stay with billed lines, its disease's quartiles and fence, and the two rule results."""
-    fees = billed_totals(stay_lines)
+                       tolerance: float = TOLERANCE, accuracy: int = 10_000,
+                       billed: DataFrame | None = None) -> DataFrame:
+    """Every stay with billed lines, its disease's quartiles and fence, and the two rule results.
+
+    ``billed`` may pass stored totals per visit, so the lines are not summed again.
+    """
+    fees = billed if billed is not None else billed_totals(stay_lines)
     stays = inpatient.select("visit_id", "person_id", "hospital_id", "disease_name", "total_fee",
                              dx_group("disease_code").alias("_group")).join(fees, "visit_id")
     quartiles = F.percentile_approx("billed", [0.25, 0.75], accuracy)

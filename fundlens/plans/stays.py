@@ -17,6 +17,7 @@ from fundlens.functions.dates import stay_year
 from fundlens.functions.rules import (DX_GROUPS, age_band, code_as_int, dx_group, employer_label, grade_code,
                                       grade_label, icd3, month_label, risk_label, sex_label, status_label,
                                       stay_band, wage_level)
+from fundlens.operators.joins import rows_of
 from fundlens.plans import sql_common as S
 from fundlens.plans.claims import stays_with_dates
 from fundlens.plans.fees import fee_breakdown
@@ -50,9 +51,9 @@ def stay_profiles_for_year(inpatient: DataFrame, contributions: DataFrame, membe
                            year: int = 2015, annual_wage: float = PROFILE_ANNUAL_WAGE) -> DataFrame:
     """Categorical profile of each stay admitted in ``year``."""
     stays = stays_with_dates(inpatient.filter(stay_year("admit_date") == year))
-    wages = wage_per_person_year(_year_ledger(contributions, year)).filter(F.col("year") == year) \
-        .select("person_id", "wage")
-    rows = stays.join(_people(members), "person_id").join(wages, "person_id")
+    wages = wage_per_person_year(_wanted_payments(_year_ledger(contributions, year), stays)) \
+        .filter(F.col("year") == year).select("person_id", "wage")
+    rows = stays.join(_people(members).join(wages, "person_id"), "person_id")
     age = F.lit(year) - F.col("birth_year")
     return rows.select(
         "visit_id", "person_id", "identity_code", "employer_type",
@@ -68,7 +69,8 @@ def stay_profiles(inpatient: DataFrame, contributions: DataFrame, members: DataF
                                               & stay_year("admit_date").between(first, last)))
     wages = wage_per_person_year(in_years(contributions, first, last))
     bench = wage_benchmark.select("year", F.col("monthly_wage").alias("m"))
-    rows = stays.join(_people(members), "person_id").join(wages, ["year", "person_id"]).join(bench, "year")
+    people = wages.join(_people(members), "person_id").join(bench, "year")
+    rows = stays.join(people, ["year", "person_id"])
     age = F.col("year") - F.col("birth_year")
     return rows.select(
         "visit_id", "person_id", status_label(age, "sex").alias("status"),
@@ -89,9 +91,18 @@ def _stay_money() -> list:
             F.coalesce(F.col("reimburse_ratio"), F.lit(0).cast("decimal(9,4)")).alias("reimburse_ratio")]
 
 
-def _fees(stay_lines: DataFrame, drug_catalog: DataFrame, breakdown: DataFrame | None) -> DataFrame:
-    fees = breakdown if breakdown is not None else fee_breakdown(stay_lines, drug_catalog)
-    return fees.select("visit_id", *FEE_FEATURES)
+def _fees(stays: DataFrame | None, stay_lines: DataFrame, drug_catalog: DataFrame,
+          breakdown: DataFrame | None) -> DataFrame:
+    """Fee categories per visit; only the lines of ``stays`` are summed when it is given."""
+    if breakdown is None:
+        lines = stay_lines if stays is None else rows_of(stay_lines, stays, "visit_id", ["item_id", "fee"])
+        breakdown = fee_breakdown(lines, drug_catalog)
+    return breakdown.select("visit_id", *FEE_FEATURES)
+
+
+def _wanted_payments(contributions: DataFrame, stays: DataFrame) -> DataFrame:
+    """The payments of people who have one of ``stays``."""
+    return rows_of(contributions, stays, "person_id", ["record_id"])
 
 
 def stay_features_for_year(inpatient: DataFrame, contributions: DataFrame, members: DataFrame,
@@ -103,12 +114,12 @@ def stay_features_for_year(inpatient: DataFrame, contributions: DataFrame, membe
     breakdown job) so the billed lines are not summed again.
     """
     stays = stays_with_dates(inpatient.filter(stay_year("admit_date") == year))
-    wages = wage_per_person_year(_year_ledger(contributions, year)).filter(F.col("year") == year) \
-        .select("person_id", "wage")
-    fees = _fees(stay_lines, drug_catalog, breakdown)
+    wages = wage_per_person_year(_wanted_payments(_year_ledger(contributions, year), stays)) \
+        .filter(F.col("year") == year).select("person_id", "wage")
+    fees = _fees(stays, stay_lines, drug_catalog, breakdown)
     chronic_people = chronic_members_in_year(chronic, year).withColumn("_chronic", F.lit(1))
-    rows = (stays.join(_people(members), "person_id").join(wages, "person_id").join(fees, "visit_id")
-            .join(chronic_people, "person_id", "left"))
+    people = _people(members).join(wages, "person_id").join(chronic_people, "person_id", "left")
+    rows = stays.join(people, "person_id").join(fees, "visit_id")
     group = dx_group("disease_code")
     return rows.select(
         "visit_id", *_numeric_codes(), (F.lit(year) - F.col("birth_year")).cast("int").alias("age"),
@@ -124,10 +135,13 @@ def _disease_stays(inpatient: DataFrame, contributions: DataFrame, members: Data
     if disease is not None:
         inpatient = inpatient.filter(F.col("disease_name") == disease)
     stays = stays_with_dates(inpatient)
-    fees = _fees(stay_lines, drug_catalog, breakdown)
+    if disease is not None:
+        contributions = _wanted_payments(contributions, stays)
+    fees = _fees(stays if disease is not None else None, stay_lines, drug_catalog, breakdown)
     chronic_people = chronic.select("person_id").distinct().withColumn("_chronic", F.lit(1))
-    return (stays.join(_people(members), "person_id").join(wage_per_person(contributions), "person_id")
-            .join(fees, "visit_id").join(chronic_people, "person_id", "left")
+    people = _people(members).join(wage_per_person(contributions), "person_id") \
+        .join(chronic_people, "person_id", "left")
+    return (stays.join(people, "person_id").join(fees, "visit_id")
             .withColumn("age", (F.col("year") - F.col("birth_year")).cast("int"))
             .withColumn("is_chronic", F.coalesce("_chronic", F.lit(0)).cast("int")))
 
@@ -144,9 +158,10 @@ def stay_features_for_disease(inpatient: DataFrame, contributions: DataFrame, me
 
 
 def stay_listing(inpatient: DataFrame, contributions: DataFrame, members: DataFrame, chronic: DataFrame,
-                 stay_lines: DataFrame, drug_catalog: DataFrame, disease: str | None = None) -> DataFrame:
+                 stay_lines: DataFrame, drug_catalog: DataFrame, disease: str | None = None,
+                 breakdown: DataFrame | None = None) -> DataFrame:
     """Review listing rows keyed by ``visit_id``: one disease, or every stay when ``disease`` is None."""
-    rows = _disease_stays(inpatient, contributions, members, chronic, stay_lines, drug_catalog, disease)
+    rows = _disease_stays(inpatient, contributions, members, chronic, stay_lines, drug_catalog, disease, breakdown)
     return rows.select("visit_id", *_listing_columns())
 
 

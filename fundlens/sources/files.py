@@ -6,8 +6,10 @@ import hashlib
 import os
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -49,3 +51,13 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 def stable_id(*parts: object) -> str:
     """A short deterministic id for a set of inputs and parameters."""
     return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
+
+
+def files_id(spark: SparkSession, paths: Sequence[str]) -> str:
+    """An id of the files under ``paths``: it changes with their names, sizes and modification times.
+
+    Only the listing is read, never the files' content.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return stable_id(*files.agg(F.count(F.lit(1)), F.sum(one)).first())

@@ -22,11 +22,14 @@ from fundlens.sources.files import _fs_path, list_dirs, path_exists
 from fundlens.sources.tables import SCHEMAS, table_path
 
 
-def read_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """One extract as a stream of its files, oldest first, with the declared schema."""
+def read_stream(spark: SparkSession, root: str, name: str, max_bytes: int = 64 << 30) -> DataFrame:
+    """One extract as a stream of its files, oldest first, with the declared schema.
+
+    A micro-batch takes files up to ``max_bytes``, so many small files share one.
+    """
     path = table_path(root, name)
     fs, p = _fs_path(spark, path)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

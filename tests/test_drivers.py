@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from fundlens import jobs
 from fundlens.plans import drivers
+from fundlens.sources.files import new_version
 
 
 @pytest.mark.parametrize("kind,n", [("year", 34), ("disease", 16)])
@@ -50,3 +53,11 @@ def test_planted_driver_ranks_first_and_beats_the_mean(spark):
     assert err[0] < err[1]
     share = preds.count() / df.count()
     assert 0.25 < share < 0.35
+
+
+def test_an_interrupted_save_is_passed_over(spark, sf_dir):
+    jobs.cost_driver_importance_for_disease(spark, sf_dir)
+    models = os.path.join(jobs._features_dir(spark, sf_dir, "stay_features_for_disease"), "models")
+    # A model folder as it looks when only the first file of the forest was saved.
+    spark.createDataFrame([("{}",)], "value string").write.text(os.path.join(new_version(models), "forest", "metadata"))
+    assert jobs.cost_driver_importance_for_disease(spark, sf_dir).count() == 16

@@ -65,3 +65,20 @@ def test_ledger_aggregates_stay_hash_based(built):
 
 def test_top_k_limits_before_the_shuffle(built):
     assert "WindowGroupLimit" in built["top_billed_items"]
+
+
+def test_only_the_wanted_lines_and_payments_are_summed(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    args = (t.inpatient, t.contributions, t.members, t.chronic, t.stay_lines, t.drug_catalog)
+    for features in (stays.stay_features_for_year(*args), stays.stay_features_for_disease(*args)):
+        lines = features._jdf.queryExecution().optimizedPlan().toString().split("\n")
+        depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+        for column in ("item_name#", "record_id#"):
+            scan = next(i for i, line in enumerate(lines) if "Relation" in line and column in line)
+            above, level = [], depth[scan]
+            for i in range(scan, -1, -1):
+                if depth[i] < level:
+                    above.append(lines[i])
+                    level = depth[i]
+            semi = next(i for i, line in enumerate(above) if "LeftSemi" in line)
+            assert not any("Aggregate" in line for line in above[:semi])
