@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fundlens.sources.extracts import read_extract
 from fundlens.sources.sinks import write_table
 
 _MONEY = T.DecimalType(18, 2)
@@ -50,3 +53,12 @@ def load_flagged_stays(spark: SparkSession, path: str, target: str, header: bool
 def load_fund_assumptions(spark: SparkSession, path: str, target: str) -> str:
     """Load the tab-separated planning figures into a typed table."""
     return write_table(spark.read.csv(path, schema=FUND_ASSUMPTIONS_SCHEMA, sep="\t"), target)
+
+
+def load_extract(spark: SparkSession, path: str, layout: str, base: str) -> tuple[str, str]:
+    """Load a positional text extract into a typed table under ``base``; returns (table, quarantine).
+
+    Short lines and lines with unreadable values go to the quarantine with the reason.
+    """
+    rows, rejects = read_extract(spark, path, layout)
+    return write_table(rows, os.path.join(base, "table")), write_table(rejects, os.path.join(base, "quarantine"))

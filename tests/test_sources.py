@@ -117,3 +117,11 @@ def test_overlapping_batch_folders_fill_one_ledger(spark, small_dir):
             ledger = jobs.ledger_merge(spark, os.path.join(folder, name), table)
         got = [r.record_id for r in ledger.collect()]
         assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_an_extract_load_keeps_its_rejects(spark, tmp_path):
+    # Made-up lines: one of 28 empty fields, one cut short.
+    spark.createDataFrame([("," * 27,), ("cut,short",)], "value string").write.text(str(tmp_path / "extract"))
+    table, quarantine = loads.load_extract(spark, str(tmp_path / "extract"), "inpatient", str(tmp_path / "loaded"))
+    assert spark.read.parquet(table).count() == 1
+    assert [tuple(r) for r in spark.read.parquet(quarantine).collect()] == [("cut,short", "short_row")]
