@@ -21,6 +21,9 @@ from fundlens.operators.dedup import latest_by
 from fundlens.sources.files import _fs_path, list_dirs, path_exists
 from fundlens.sources.tables import SCHEMAS, table_path
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, root: str, name: str, max_bytes: int = 64 << 30) -> DataFrame:
     """One extract as a stream of its files, oldest first, with the declared schema.
@@ -108,9 +111,19 @@ def compact(spark: SparkSession, table: str, key: str, schema: T.StructType) ->
 
 
 def run_to_end(frame: DataFrame, table: str, checkpoint: str, mode: str = "update") -> None:
-    """Process everything available now, in order, then stop."""
-    query = (frame.writeStream.outputMode(mode).foreachBatch(batch_log_writer(table))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """Process everything available now, in order, then stop.
+
+    New streams keep their state in RocksDB, outside the executors' heap; a
+    started stream stays with the store named in its checkpoint.
+    """
+    conf = frame.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        query = (frame.writeStream.outputMode(mode).foreachBatch(batch_log_writer(table))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        conf.set(_STATE_STORE, before)
     query.awaitTermination()
 
 
