@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens import __version__
-from fundlens.plans import claims, drivers, fees, finance, ingest, ledger, membership, patterns, review, stays
+from fundlens.plans import (accounts, audits, claims, drivers, fees, finance, ingest, ledger, membership, patterns,
+                            review, stays)
 from fundlens.plans.people import latest_members
 from fundlens.session import checkpoint_root
 from fundlens.sources import loads, merges, sinks
@@ -482,6 +483,58 @@ def flagged_stays_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def person_year_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Write each person's yearly account with the fund and return the table as written."""
+    t = Tables(spark, root)
+    rows = accounts.person_year_accounts(t.contributions, t.members, t.inpatient, t.outpatient)
+    return spark.read.parquet(sinks.write_table(rows, _table_dir(spark, root, "person_year_accounts")))
+
+
+def spending_concentration_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each year's pooled spending goes to its costliest 1, 5, 10 and 20 percent of patients."""
+    t = Tables(spark, root)
+    return accounts.spending_concentration_by_year(t.inpatient, t.outpatient)
+
+
+def chronic_cost_by_registered_disease(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly pooled spending of people holding each chronic code, split equally among a person's codes."""
+    t = Tables(spark, root)
+    return accounts.chronic_cost_by_registered_disease(t.chronic, t.inpatient, t.outpatient)
+
+
+def coverage_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's unbroken runs of months paid into basic cover, and the gap before each."""
+    return accounts.coverage_spells(Tables(spark, root).contributions)
+
+
+def fund_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled income against pooled spending (in 10,000s) for the planning years."""
+    t = Tables(spark, root)
+    return accounts.fund_projection(t.contributions, t.members, t.inpatient, t.outpatient, t.fund_assumptions)
+
+
+def stay_bill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every stay's claimed fees against its billed lines, with stays or lines that lack the other."""
+    t = Tables(spark, root)
+    return audits.stay_bill_reconciliation(t.inpatient, t.stay_lines, t.drug_catalog)
+
+
+def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Stays during which the same person was also admitted elsewhere or again."""
+    return audits.overlapping_stays(Tables(spark, root).inpatient)
+
+
+def item_prices_by_hospital(spark: SparkSession, root: str) -> DataFrame:
+    """Each hospital's yearly unit price of every billed item against the price over all hospitals."""
+    t = Tables(spark, root)
+    return audits.item_prices_by_hospital(t.inpatient, t.stay_lines)
+
+
+def claims_reserve_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Chain-ladder reserve for inpatient claims not yet received at the end of 2016, per admission year."""
+    return audits.claims_reserve_by_year(Tables(spark, root).inpatient)
+
+
 def ingest_inpatient(spark: SparkSession, root: str) -> DataFrame:
     """Typed stays with parsed dates and stay year; quarantines unparsable dates, writes the table by stay year."""
     t = Tables(spark, root)

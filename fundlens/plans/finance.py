@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.dates import period_month, period_year, stay_period, stay_year
@@ -121,6 +121,12 @@ def wage_distribution(contributions: DataFrame, average_wage: DataFrame, low: fl
                          share("n_low"), share("n_mid"), share("n_high"))
 
 
+def scenario_income(wage: Column, floor: Column, ceiling: Column, ratio: Column) -> Column:
+    """Pooled income in 10,000s from the columns ``working`` and ``retired`` at an average annual wage."""
+    working = F.col("working") * wage * (F.lit(0.69) + 0.30 * floor + 0.01 * ceiling) * (ratio - 2) / 100
+    return ((working + F.col("retired") * wage * 0.04) * 0.7 / 10000).cast("double")
+
+
 def income_scenarios(contributions: DataFrame, members: DataFrame, average_wage: DataFrame,
                      fund_assumptions: DataFrame,
                      scenarios: Sequence[tuple[str, float, float, float]] = DEFAULT_SCENARIOS,
@@ -143,11 +149,9 @@ def income_scenarios(contributions: DataFrame, members: DataFrame, average_wage:
                                  F.lit(float(ce)).alias("ceil"), F.lit(float(r)).alias("ratio"))
                         for n, lo, ce, r in scenarios])
     rows = years.select("*", F.explode(options).alias("s"))
-    w, s = F.col("w"), F.col("s")
-    working_part = (F.col("working") * w * (F.lit(0.69) + 0.30 * s["floor"] + 0.01 * s["ceil"])
-                    * (s["ratio"] - 2) / 100)
-    income = (working_part + F.col("retired") * w * 0.04) * 0.7 / 10000
-    return rows.select("year", s["scenario"].alias("scenario"), income.cast("double").alias("pooled_income_10k"))
+    s = F.col("s")
+    income = scenario_income(F.col("w"), s["floor"], s["ceil"], s["ratio"])
+    return rows.select("year", s["scenario"].alias("scenario"), income.alias("pooled_income_10k"))
 
 
 def _inpatient_side(inpatient: DataFrame, key) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from conftest import TABLES, assert_same, duck_for
 from fundlens import jobs
-from fundlens.plans import claims, fees, finance, membership, stays
+from fundlens.plans import accounts, audits, claims, fees, finance, membership, stays
 from fundlens.sources.tables import read_table
 
 HOT_PERSON = "520000000052"
@@ -55,6 +55,11 @@ CASES = [
     (jobs.readmissions_within_30_days, claims.READMISSIONS_WITHIN_30_DAYS_SQL),
     (jobs.hospital_cost_index, claims.HOSPITAL_COST_INDEX_SQL),
     (jobs.top_hospitals_by_spending, claims.TOP_HOSPITALS_BY_SPENDING_SQL),
+    (jobs.person_year_accounts, accounts.PERSON_YEAR_ACCOUNTS_SQL),
+    (jobs.coverage_spells, accounts.COVERAGE_SPELLS_SQL),
+    (jobs.stay_bill_reconciliation, audits.STAY_BILL_RECONCILIATION_SQL),
+    (jobs.overlapping_stays, audits.OVERLAPPING_STAYS_SQL),
+    (jobs.item_prices_by_hospital, audits.ITEM_PRICES_BY_HOSPITAL_SQL),
     (jobs.stay_features_for_year, stays.STAY_FEATURES_FOR_YEAR_SQL),
     (jobs.stay_features_for_disease, stays.STAY_FEATURES_FOR_DISEASE_SQL),
     (jobs.stay_details_for_disease, stays.STAY_DETAILS_FOR_DISEASE_SQL),
