@@ -2,23 +2,26 @@
 
 The fund's legacy systems deliver these files; the positions below are where
 each system puts the fields the analyses use (zero-based). Positions not listed
-are never interpreted. A blank field is NULL; a row shorter than the layout's
-width, or with a field that does not parse as its type, is rejected.
+are never interpreted. A blank field is NULL; a row with another number of
+fields than the layout, or with a field that does not parse, is rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundlens.functions.rules import fee_amount, fee_is_malformed
+
 Layout = Sequence[tuple[int, str, str]]
 
-# Field positions of each extract: (position, column, Spark type).
+# Field positions of each extract: (position, column, Spark type). A `period` is text that starts with a
+# year, and a `fee` a billed amount, 0 when blank.
 LAYOUTS: dict[str, tuple[int, Layout]] = {
-    "contributions": (12, [(0, "person_id", "string"), (2, "period", "string"), (3, "insurance_type", "string"),
+    "contributions": (12, [(0, "person_id", "string"), (2, "period", "period"), (3, "insurance_type", "string"),
                            (4, "payment_type", "string"), (5, "wage", "decimal(18,2)"),
                            (6, "contribution_base", "decimal(18,2)"), (7, "amount", "decimal(18,2)"),
                            (10, "pooled_in", "decimal(18,2)"), (11, "personal_in", "decimal(18,2)")]),
@@ -33,30 +36,42 @@ LAYOUTS: dict[str, tuple[int, Layout]] = {
     "outpatient": (16, [(1, "person_id", "string"), (5, "total_fee", "decimal(18,2)"),
                         (12, "pooled_paid", "decimal(18,2)"), (15, "period", "string")]),
     "stay_lines": (8, [(0, "visit_id", "string"), (1, "item_id", "string"), (2, "item_name", "string"),
-                       (4, "quantity", "string"), (7, "fee", "string")]),
+                       (4, "quantity", "string"), (7, "fee", "fee")]),
     "chronic": (5, [(1, "person_id", "string"), (3, "start_date", "string"), (4, "end_date", "string")]),
 }
 
 
 def parse_lines(lines: DataFrame, layout: Layout, width: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split text rows (column ``value``) into typed rows and rejects (``line``, ``reason``)."""
-    width = width or max(p for p, _, _ in layout) + 1
+    """Split text rows (column ``value``) into typed rows and rejects (``line``, ``reason``).
+
+    With ``width``, a row needs exactly that many fields; otherwise only short rows are rejected.
+    """
+    least = width or max(p for p, _, _ in layout) + 1
     fields = F.split(F.col("value"), ",", -1)
     cols, bad = [], F.lit(False)
     for pos, name, kind in layout:
         text = F.get(fields, pos)
-        text = F.when(text != "", text)
-        value = text if kind == "string" else text.try_cast(kind)
-        if kind != "string":
-            bad = bad | (text.isNotNull() & value.isNull())
+        value, unreadable = _read(F.when(text != "", text), kind)
+        bad = bad | unreadable
         cols.append(value.alias(name))
-    short = F.size(fields) < width
-    parsed = lines.select(F.col("value").alias("_line"), short.alias("_short"), bad.alias("_bad"), *cols)
-    good = parsed.filter(~F.col("_short") & ~F.col("_bad")).drop("_line", "_short", "_bad")
-    rejects = parsed.filter(F.col("_short") | F.col("_bad")).select(
-        F.col("_line").alias("line"),
-        F.when(F.col("_short"), "short_row").otherwise("bad_value").alias("reason"))
-    return good, rejects
+    count = F.size(fields)
+    too_long = (count > least) if width else F.lit(False)
+    reason = F.when(count < least, "short_row").when(too_long, "long_row").when(bad, "bad_value")
+    parsed = lines.select(F.col("value").alias("line"), reason.alias("reason"), *cols)
+    return (parsed.filter(F.col("reason").isNull()).drop("line", "reason"),
+            parsed.filter(F.col("reason").isNotNull()).select("line", "reason"))
+
+
+def _read(text: Column, kind: str) -> tuple[Column, Column]:
+    """A field's value, and whether it cannot be read. ``text`` is NULL when blank."""
+    if kind == "string":
+        return text, F.lit(False)
+    if kind == "period":
+        return text, ~F.coalesce(text.rlike("^[0-9]{4}"), F.lit(False))
+    if kind == "fee":
+        return fee_amount(text), F.coalesce(fee_is_malformed(text), F.lit(False))
+    value = text.try_cast(kind)
+    return value, text.isNotNull() & value.isNull()
 
 
 def read_extract(spark: SparkSession, path: str, layout: Layout | str,

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fundlens.functions.dates import period_year
 from fundlens.sources.extracts import read_extract
 from fundlens.sources.sinks import write_table
 
@@ -62,3 +63,11 @@ def load_extract(spark: SparkSession, path: str, layout: str, base: str) -> tupl
     """
     rows, rejects = read_extract(spark, path, layout)
     return write_table(rows, os.path.join(base, "table")), write_table(rejects, os.path.join(base, "quarantine"))
+
+
+def load_ledger_extract(spark: SparkSession, path: str, base: str) -> tuple[str, str]:
+    """``load_extract`` for the payment ledger, with the year of each period; equal lines all stay."""
+    rows, rejects = read_extract(spark, path, "contributions")
+    first, second, *others = rows.columns
+    typed = rows.select(first, second, period_year(second).alias("year"), *others)
+    return write_table(typed, os.path.join(base, "table")), write_table(rejects, os.path.join(base, "quarantine"))
