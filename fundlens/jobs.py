@@ -25,7 +25,7 @@ from fundlens.sources.tables import Tables, table_path
 from fundlens.streaming import fees as fee_stream
 from fundlens.streaming import income as income_stream
 from fundlens.streaming import spending as spending_stream
-from fundlens.streaming.common import read_stream
+from fundlens.streaming.common import SNAPSHOT_BATCHES, read_stream
 
 
 def income_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -604,6 +604,7 @@ def income_by_month_stream(spark: SparkSession, root: str) -> DataFrame:
     base = _table_dir(spark, root, "income_by_month_stream")
     ledger_stream = read_stream(spark, root, "contributions")
     income_stream.maintain_monthly_income(ledger_stream, os.path.join(base, "table"), os.path.join(base, "checkpoint"))
+    income_stream.compact_monthly_income(spark, os.path.join(base, "table"), SNAPSHOT_BATCHES)
     return income_stream.current_monthly_income(spark, os.path.join(base, "table"))
 
 
@@ -613,6 +614,7 @@ def spending_by_month_stream(spark: SparkSession, root: str) -> DataFrame:
     spending_stream.maintain_monthly_spending(read_stream(spark, root, "inpatient"),
                                               read_stream(spark, root, "outpatient"),
                                               os.path.join(base, "table"), os.path.join(base, "checkpoint"))
+    spending_stream.compact_monthly_spending(spark, os.path.join(base, "table"), SNAPSHOT_BATCHES)
     return spending_stream.current_monthly_spending(spark, os.path.join(base, "table"))
 
 
@@ -622,4 +624,5 @@ def fee_breakdown_stream(spark: SparkSession, root: str) -> DataFrame:
     fee_stream.maintain_fee_breakdown(read_stream(spark, root, "stay_lines"), Tables(spark, root).drug_catalog,
                                       os.path.join(base, "table"), os.path.join(base, "quarantine"),
                                       os.path.join(base, "checkpoint"))
+    fee_stream.compact_fee_breakdown(spark, os.path.join(base, "table"), SNAPSHOT_BATCHES)
     return fee_stream.current_fee_breakdown(spark, os.path.join(base, "table"))

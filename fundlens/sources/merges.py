@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundlens.sources.files import path_exists
@@ -27,11 +28,16 @@ def insert_new(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequen
                partition_by: Sequence[str] = ()) -> DataFrame:
     """Append the rows of ``incoming`` whose key is not yet in the table at ``path``; return the table.
 
-    Rows sharing a key are whole copies, so a distinct keeps one of each.
+    Rows sharing a key are whole copies, so a distinct keeps one of each, and a
+    copy lies in the same partition: only the partitions that the batch touches
+    are compared. Their values, such as years, are few.
     """
     fresh = incoming.distinct()
     current = stored(spark, path, incoming.schema)
     if current is not None:
+        for column in partition_by:
+            touched = [r[0] for r in incoming.select(column).distinct().collect()]
+            current = current.filter(F.col(column).isin(touched) | F.col(column).isNull())
         known = current.select(*keys)
         cond = reduce(lambda a, b: a & b, [fresh[k].eqNullSafe(known[k]) for k in keys])
         fresh = fresh.join(known, cond, "left_anti")

@@ -21,6 +21,9 @@ from fundlens.operators.dedup import latest_by
 from fundlens.sources.files import _fs_path, list_dirs, path_exists
 from fundlens.sources.tables import SCHEMAS, table_path
 
+#: Stream jobs snapshot their table after this many new batches, so reads stay short.
+SNAPSHOT_BATCHES = 16
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -88,19 +91,21 @@ def current_rows(spark: SparkSession, table: str, key: str, schema: T.StructType
     return latest_by(rows, key, "batch", names).select(*names)
 
 
-def compact(spark: SparkSession, table: str, key: str, schema: T.StructType) -> str | None:
+def compact(spark: SparkSession, table: str, key: str, schema: T.StructType, least_batches: int = 1) -> str | None:
     """Write the current rows as a snapshot through the last batch; returns its folder.
 
+    Nothing is written while fewer than ``least_batches`` batches are newer than the last snapshot.
+
     Later reads start from the snapshot and skip the batches it covers. Run it
     while the stream is stopped or between triggers; nothing is deleted.
     """
-    batches = _batches(spark, table)
-    if not batches:
+    snap = _snapshot(spark, table)
+    batches = [b for b in _batches(spark, table) if snap is None or b > snap[0]]
+    if len(batches) < max(1, least_batches):
         return None
     through = batches[-1]
     out = os.path.join(table + ".snapshots", f"through={through}", f"attempt=a{uuid.uuid4().hex}")
     log = spark.read.parquet(table).filter(F.col("batch") <= through)
-    snap = _snapshot(spark, table)
     parts = [log.select(*schema.fieldNames(), F.col("batch").cast("int"))]
     if snap is not None:
         parts.append(spark.read.schema(schema).parquet(snap[1]).withColumn("batch", F.lit(snap[0]).cast("int")))

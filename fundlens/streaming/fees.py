@@ -44,6 +44,6 @@ def current_fee_breakdown(spark: SparkSession, table: str) -> DataFrame:
     return current_rows(spark, table, "visit_id", BREAKDOWN)
 
 
-def compact_fee_breakdown(spark: SparkSession, table: str) -> str | None:
+def compact_fee_breakdown(spark: SparkSession, table: str, least_batches: int = 1) -> str | None:
     """Snapshot the maintained table so later reads skip the batches it covers."""
-    return compact(spark, table, "visit_id", BREAKDOWN)
+    return compact(spark, table, "visit_id", BREAKDOWN, least_batches)

@@ -47,6 +47,6 @@ def current_monthly_income(spark: SparkSession, table: str) -> DataFrame:
     return current_rows(spark, table, "period", MONTHLY_INCOME)
 
 
-def compact_monthly_income(spark: SparkSession, table: str) -> str | None:
+def compact_monthly_income(spark: SparkSession, table: str, least_batches: int = 1) -> str | None:
     """Snapshot the maintained table so later reads skip the batches it covers."""
-    return compact(spark, table, "period", MONTHLY_INCOME)
+    return compact(spark, table, "period", MONTHLY_INCOME, least_batches)

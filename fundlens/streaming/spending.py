@@ -60,6 +60,6 @@ def current_monthly_spending(spark: SparkSession, table: str) -> DataFrame:
         avg("in_pooled", "in_visits").alias("in_avg_pooled"), avg("out_pooled", "out_visits").alias("out_avg_pooled"))
 
 
-def compact_monthly_spending(spark: SparkSession, table: str) -> str | None:
+def compact_monthly_spending(spark: SparkSession, table: str, least_batches: int = 1) -> str | None:
     """Snapshot the maintained table so later reads skip the batches it covers."""
-    return compact(spark, table, "period", _SIDES)
+    return compact(spark, table, "period", _SIDES, least_batches)
