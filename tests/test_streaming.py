@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
+from fundlens.streaming import common
 from fundlens.plans import fees, finance
 from fundlens.sources.tables import SCHEMAS, read_table
 from fundlens.streaming import fees as fee_stream
@@ -102,3 +103,15 @@ def test_compaction_keeps_the_table_and_prunes_old_batches(spark, sf_dir):
     assert spark_rows(current) == spark_rows(finance.income_by_month(ledger))
     plan = current._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch" in plan and "(batch#" in plan
+
+
+def test_snapshot_waits_for_enough_batches(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="snapshots-"), "table")
+    schema = common.schema_of([("period", "string"), ("members", "bigint")])
+    write = common.batch_log_writer(table)
+    for batch in range(3):
+        write(spark.createDataFrame([("201501", batch)], schema), batch)
+    assert common.compact(spark, table, "period", schema, least_batches=4) is None
+    assert common.compact(spark, table, "period", schema, least_batches=3)
+    assert common.compact(spark, table, "period", schema) is None
+    assert [tuple(r) for r in common.current_rows(spark, table, "period", schema).collect()] == [("201501", 2)]
