@@ -2,8 +2,10 @@
 
 A text is the mean of the embeddings of its hashed character groups, and a
 linear softmax turns it into language probabilities. Both are learned by
-stochastic gradient descent. Probabilities are calibrated on documents kept
-apart from training, and texts of too little confidence are rejected.
+stochastic gradient descent, and probabilities are calibrated on documents kept
+apart from training. A text is rejected when its character groups are much rarer
+in all learned languages than those of the calibration documents, however many
+languages there are to choose from.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ BUCKETS = 1 << 15
 DIMENSIONS = 16
 #: Documents of each language that the model learns from, about.
 SAMPLE_PER_LANGUAGE = 500
-#: Right answers that may be rejected, as a part of all right answers on the calibration documents.
-LOST_PART = 0.001
-#: No text needs more confidence than this, so one torn between two languages stays.
-MOST_CONFIDENCE = 0.4
+#: Texts are rejected when they are less familiar than usual by more than so many standard deviations.
+MOST_DEVIATIONS = 6.0
+#: Each letter stands in about so many groups, so the groups of a text tell less than as many independent ones.
+GROUPS_PER_LETTER = 7
 
 _LETTER = regex.compile(r"\p{L}")
 # ASCII characters other than letters separate words; bytes above 127 belong to letters of other scripts.
@@ -50,20 +52,31 @@ class LanguageModel:
     #: Log-odds that each bucket adds: embeddings times output weights.
     table: np.ndarray
     temperature: float
-    least_confidence: float
+    #: How familiar each bucket is: log of its share in the language where it is most frequent, over an even share.
+    familiar: np.ndarray
+    #: Median familiarity of clean texts, its variance between texts, and that between the buckets of a text.
+    usual: tuple[float, float, float] | None = None
+
+    def strange(self, familiarity: float, n: int) -> bool:
+        """Whether a text with this mean over `n` buckets is in none of the languages. Short texts may deviate more."""
+        if self.usual is None:
+            return False
+        middle, between, within = self.usual
+        return middle - familiarity > MOST_DEVIATIONS * (between + GROUPS_PER_LETTER * within / n) ** 0.5
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability, and whether the text is rejected."""
         if not text or not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0, True
-        total, n = np.zeros(len(self.languages)), 0
+        total, familiarity, n = np.zeros(len(self.languages)), 0.0, 0
         for part in segments(text):
             buckets = subwords(part)
             total += self.table[buckets].sum(axis=0)
+            familiarity += float(self.familiar[buckets].sum())
             n += len(buckets)
         p = softmax(total / n / self.temperature)
         best = int(p.argmax())
-        return self.languages[best], float(p[best]), bool(p[best] < self.least_confidence)
+        return self.languages[best], float(p[best]), self.strange(familiarity / n, n)
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -82,31 +95,45 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     rows = rows.where(F.col("text").isNotNull() & F.col("label").isNotNull())
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().orderBy("label").collect()}
     if not counts:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), 1.0, 1.0)
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), 1.0, np.zeros(BUCKETS))
     rates = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, per_language / n)))
     chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1e6 < F.element_at(rates, F.col("label")))
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, buckets, parts = [], [], []
+            labels, buckets, parts, sizes = [], [], [], []
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
                 count = sum(np.bincount(subwords(s), minlength=BUCKETS) for s in segments(text.as_py()))
                 found = np.flatnonzero(count)
                 labels.append(label)
                 buckets.append(found.astype(np.int32))
                 parts.append((count[found] / count.sum()).astype(np.float32))
+                sizes.append(int(count.sum()))
             yield pa.RecordBatch.from_pydict({"label": pa.array(labels, pa.string()), "buckets": pa.array(
-                buckets, pa.list_(pa.int32())), "parts": pa.array(parts, pa.list_(pa.float32()))})
+                buckets, pa.list_(pa.int32())), "parts": pa.array(parts, pa.list_(pa.float32())),
+                "size": pa.array(sizes, pa.int64())})
 
     sample = chosen.select("text", "label").mapInArrow(
-        histograms, "label string, buckets array<int>, parts array<float>").toArrow()
+        histograms, "label string, buckets array<int>, parts array<float>, size long").toArrow()
     languages = list(counts)
     labels = [languages.index(x) for x in sample["label"].to_pylist()]
     texts = [(np.asarray(b.values), np.asarray(p.values)) for b, p in zip(sample["buckets"], sample["parts"])]
     order = np.random.default_rng(seed).permutation(len(texts))
     kept_apart, used = order[:len(order) // 5], order[len(order) // 5:]
     table = descend([texts[i] for i in used], [labels[i] for i in used], len(languages), epochs, rate, seed)
-    return calibrated(languages, table, [texts[i] for i in kept_apart], np.array([labels[i] for i in kept_apart], int))
+    familiar = familiarities([texts[i] for i in used], [labels[i] for i in used], len(languages))
+    return calibrated(languages, table, familiar, [texts[i] for i in kept_apart],
+                      np.array([labels[i] for i in kept_apart], int), sample["size"].to_numpy()[kept_apart])
+
+
+def familiarities(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], languages: int) -> np.ndarray:
+    """For each bucket, the log of its largest share in any language over an even share."""
+    shares = np.zeros((languages, BUCKETS))
+    for (buckets, parts), label in zip(texts, labels):
+        shares[label, buckets] += parts
+    shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1e-12)
+    # The addend stands for groups that no text has.
+    return np.log(shares.max(axis=0) * BUCKETS + 0.01)
 
 
 def descend(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], languages: int, epochs: int, rate: float,
@@ -131,19 +158,24 @@ def descend(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], langu
     return embeddings @ weights
 
 
-def calibrated(languages: list[str], table: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]],
-               labels: np.ndarray) -> LanguageModel:
-    """Choose the temperature of least loss, and the confidence that costs few right answers."""
+def calibrated(languages: list[str], table: np.ndarray, familiar: np.ndarray,
+               texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, sizes: np.ndarray) -> LanguageModel:
+    """Choose the temperature of least loss, and measure how familiar clean texts usually are.
+
+    Medians and quartiles do so, so a few texts with a wrong label change little.
+    """
     if not len(texts):
-        return LanguageModel(languages, table, 1.0, 0.0)
+        return LanguageModel(languages, table, 1.0, familiar)
     logits = np.array([parts @ table[buckets] for buckets, parts in texts])
     rows = np.arange(len(labels))
     loss = lambda t: -np.log(softmax(logits / t)[rows, labels] + 1e-12).mean()
     temperature = min(np.geomspace(0.05, 20, 60), key=loss)
-    p = softmax(logits / temperature)
-    right = p.max(axis=1)[p.argmax(axis=1) == labels]
-    least = min(MOST_CONFIDENCE, float(np.quantile(right, LOST_PART))) if len(right) else 0.0
-    return LanguageModel(languages, table, float(temperature), least)
+    means = np.array([parts @ familiar[buckets] for buckets, parts in texts])
+    within = np.array([parts @ familiar[buckets] ** 2 for buckets, parts in texts]) - means ** 2
+    long = means[sizes >= np.median(sizes)]
+    between = ((np.quantile(long, 0.75) - np.quantile(long, 0.25)) / 1.35) ** 2
+    usual = (float(np.median(means)), float(between), float(np.median(within)))
+    return LanguageModel(languages, table, float(temperature), familiar, usual)
 
 
 def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
