@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import (language, personal_data, quality_rules, rule_ensemble, text_links, unigram,
-                          vector_links)
+from fundlens.llm import (language, personal_data, quality_rules, rule_ensemble, text_links, unigram, url_rules,
+                          vector_codes, vector_links)
+from fundlens.llm.joins import attach
 from fundlens.llm.packing import encode_pieces, pack
 from fundlens.llm.sharding import assign_shards
-from fundlens.llm.storage import new_folder
+from fundlens.llm.storage import new_folder, stored
 from fundlens.llm.token_files import read_token_files, write_token_files
 
+#: Hosts and folders that editors have judged. The longest rule that fits a URL decides.
+HOST_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
+              ("com/de/", "block")]
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(sf_dir, f"{name}.parquet"))
@@ -143,3 +149,34 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(strict).cast("binary"), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))
+
+
+def vector_code_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings as four one-byte codes each.
+
+    Columns: vec_id, code (hex), error (squared distance to what the code stands for), label_error (its sum over
+    the vectors of the same label), codebooks_sha256 (of the codebooks that decode them).
+    """
+    codes, books = vector_codes.compress(read_table(spark, sf_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    # Rows without a label form a group of their own, so the label is wrapped into a key that is never null.
+    codes = codes.withColumn("group", F.struct("label"))
+    errors = stored(codes.groupBy("group").agg(F.sum("error").alias("label_error"), F.count("*").alias("rows")), "label-errors")
+    hexed = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return attach(codes, errors, "group", "rows").select(
+        F.col("id").alias("vec_id"), hexed.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which pages may be used, by their URLs alone.
+
+    Columns: page_id, host, path, rule (the host rule that decided, or null), verdict (allow or block).
+    The path of a page ends in the number of the document it shows, whose labels say whether the page is bad.
+    """
+    pages = read_table(spark, sf_dir, "pages")
+    number = F.regexp_extract(url_rules.url_path(F.col("url")), r"/([0-9]{1,18})(?:\.html)?/?$", 1)
+    shown = pages.select("url", number.try_cast("long").alias("doc_id")).where("doc_id is not null")
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    rules = url_rules.mine_rules(shown.join(labels, "doc_id"))
+    judged = url_rules.judge_urls(pages.select("page_id", "url"), rules, HOST_RULES)
+    return judged.select("page.page_id", "host", "path", "rule", "verdict")
