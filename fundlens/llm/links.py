@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.llm.joins import attach
 from fundlens.llm.storage import stored
 
 BLOCK_ROWS = 512
@@ -119,39 +120,61 @@ def components(edges: DataFrame) -> DataFrame:
 
     Ids without an edge are missing from the result. Each step hangs every
     node's neighbours under the smallest one, first the larger neighbours and
-    then the smaller ones, until only stars are left.
+    then the smaller ones, until only stars are left. The middle of a large star
+    has very many neighbours, so its row is sent to them.
     """
     edge = lambda a, b: (F.greatest(a, b).alias("id"), F.least(a, b).alias("other"))
+    count = lambda frame: frame.agg(F.count("*"), F.sum(F.xxhash64("id", "other").cast("decimal(38,0)"))).first()
     now = stored(edges.where("id <> other").select(*edge("id", "other")).distinct(), "edges")
-    state = None
-    while True:
+    state = count(now)
+    while state[0]:
         # All neighbours, each way round.
         both = now.unionByName(now.select(F.col("other").alias("id"), F.col("id").alias("other")))
-        least = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("least"))
-        larger = both.where("other > id").join(least, "id").select(F.col("other").alias("id"), F.col("least").alias("other"))
-        larger = stored(larger.where("id <> other").distinct(), "edges")
-        least = larger.groupBy("id").agg(F.min("other").alias("least"))
-        hung = larger.join(least, "id")
+        least = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("least"), F.count("*").alias("beside"))
+        larger = attach(both.where("other > id"), least, "id", "beside", 2 * state[0])
+        larger = stored(larger.select(F.col("other").alias("id"), F.col("least").alias("other")).where("id <> other").distinct(), "edges")
+        least = larger.groupBy("id").agg(F.min("other").alias("least"), F.count("*").alias("beside"))
+        hung = attach(larger, least, "id", "beside")
         smaller = (hung.select("id", F.col("least").alias("other"))
                    .unionByName(hung.select(F.col("other").alias("id"), F.col("least").alias("other"))))
         now = stored(smaller.where("id <> other").distinct(), "edges")
-        found = now.agg(F.count("*"), F.sum(F.xxhash64("id", "other").cast("decimal(38,0)"))).first()
-        if found == state:
-            return now.select("id", F.col("other").alias("component"))
-        state = found
+        before, state = state, count(now)
+        if state == before:
+            break
+    return now.select("id", F.col("other").alias("component"))
+
+
+def equal_rows(rows: DataFrame) -> DataFrame:
+    """The classes of rows with an equal key, of which one row each needs to be compared.
+
+    `rows` is a stored table with row (unique), id and key; rows without a key
+    are in no class. Returns key, class (a number), copies and first, the row of
+    the smallest id. Ids may repeat or be missing; rows without one come last.
+    """
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
+    classes = rows.where("key is not null").groupBy("key").agg(F.count("*").alias("copies"), first)
+    return stored(classes.withColumn("class", F.monotonically_increasing_id()), "classes")
 
 
-def grouped(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Spread links between representatives over all rows.
+def grouped(rows: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
+    """Spread links between classes over all rows.
 
-    `members` has id, representative (or null: linked with nothing) and copies.
-    Returns id, n_links (other rows linked directly, copies included) and
-    component (the smallest id reachable by links, itself included).
+    `found` is what `compare_cells` returns for the numbers of the classes.
+    Returns row, id, representative (the smallest id of its class, null without
+    one), n_links (other rows linked directly, copies included), component (the
+    smallest id reachable by links, itself included) and kept, which holds for
+    one row of each component.
     """
     found = stored(found, "links")
-    links = found.where("links is not null").groupBy("id").agg(F.sum("links").alias("links"))
-    groups = components(found.where("other is not null"))
-    known = links.join(groups, "id", "full").withColumnRenamed("id", "representative")
-    return members.join(known, "representative", "left").select(
-        "id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).cast("long").alias("n_links"),
-        F.coalesce("component", "representative", "id").alias("component"))
+    links = found.where("links is not null").groupBy(F.col("id").alias("class")).agg(F.sum("links").alias("links"))
+    groups = components(found.where("other is not null")).withColumnRenamed("id", "class")
+    known = classes.join(links, "class", "left").join(groups, "class", "left")
+    known = stored(known.withColumn("component", F.coalesce("component", "class")), "linked-classes")
+    leads = known.groupBy("component").agg(F.min("first").alias("lead"), F.count("*").alias("classes"))
+    known = stored(attach(known, stored(leads, "components"), "component", "classes"), "linked-classes")
+    own = F.col("row") == F.coalesce("lead.row", "row")
+    return attach(rows.select("row", "id", "key"), known.select("key", "copies", "first", "links", "lead", F.col("copies").alias("size")),
+                  "key", "size").select(
+        "row", "id", F.col("first.id").alias("representative"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).cast("long").alias("n_links"),
+        F.when(F.col("lead").isNull(), F.col("id")).otherwise(F.col("lead.id")).alias("component"), own.alias("kept"))

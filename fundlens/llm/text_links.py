@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.links import compare_cells, components, grouped
+from fundlens.llm.links import compare_cells, components, equal_rows, grouped
 from fundlens.llm.storage import stored
 
 WORDS = 5
@@ -88,8 +88,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys.append(None)
                 signatures.append(None)
                 bands.append(None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary()), pa.array(
-            signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], names=["id", "key", "signature", "bands"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(keys, pa.binary()), pa.array(
+            signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], names=["row", "id", "key", "signature", "bands"])
 
 
 def link_documents(documents: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
@@ -98,31 +98,37 @@ def link_documents(documents: DataFrame, threshold: float = 0.8, id_col: str = "
 
     Words are separated by white space and compared in lower case. Returns id,
     representative (the smallest id with the same words), n_links (other
-    documents linked directly, copies included) and component (the smallest id
-    reachable by links, itself included). Missing texts and texts without words
-    link with nothing, stand alone and have no representative.
+    documents linked directly, copies included), component (the smallest id
+    reachable by links, itself included) and kept, which holds for one row of
+    each component. Missing texts and texts without words link with nothing,
+    stand alone and have no representative. Every row counts as a document of
+    its own, also where ids repeat or are missing.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = stored(texts.mapInArrow(_describe, "id long, key binary, signature binary, bands array<long>"), "signatures")
-    classes = rows.where("key is not null").groupBy("key").agg(F.min("id").alias("representative"),
-                                                               F.count("*").alias("copies"))
-    members = stored(rows.select("id", "key").join(classes, "key", "left").drop("key"), "text-classes")
-    distinct = members.where("id = representative").select("id", "copies").distinct()
+    return _link(stored(texts.withColumn("row", F.monotonically_increasing_id()), "texts"), threshold).drop("row")
 
-    candidates = _candidates(rows.join(distinct, "id"), needed_matches(threshold))
+
+def _link(texts: DataFrame, threshold: float) -> DataFrame:
+    """The links of a stored table with row (unique), id and text."""
+    rows = stored(texts.select("row", "text", "id").mapInArrow(
+        _describe, "row long, id long, key binary, signature binary, bands array<long>"), "signatures")
+    classes = equal_rows(rows)
+    compared = classes.select(F.col("first.row").alias("row"), F.col("class").alias("id"), "copies")
+    described = rows.select("row", "signature", "bands").join(compared, "row")
+
+    candidates = _candidates(stored(described, "distinct-signatures"), needed_matches(threshold))
     groups = components(candidates)
     groups = groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct())
     # Texts move once, and only those of possible near-duplicates go on. The list
     # of these grows with the corpus, so it is never broadcast.
-    cells = (texts.join(groups.join(distinct, "id").hint("merge"), "id")
+    wanted = groups.join(compared, "id")
+    cells = (texts.select("row", "text").join(wanted.hint("merge"), "row")
              .select(F.col("component").alias("cell"), "id", "copies", F.lit(False).alias("guest"), "text"))
 
     def similar(table: pa.Table, left: np.ndarray, right: np.ndarray) -> Iterator[tuple]:
         yield from exact_pairs([word_groups(t) for t in table["text"].to_pylist()], left, right, threshold)
 
-    found = compare_cells(stored(cells, "text-cells"), similar)
-    links = grouped(members, found)
-    return links.join(members.select("id", "representative"), "id").select("id", "representative", "n_links", "component")
+    return grouped(rows, classes, compare_cells(stored(cells, "text-cells"), similar))
 
 
 def _candidates(rows: DataFrame, needed: list[int]) -> DataFrame:
@@ -174,9 +180,10 @@ def without_duplicates(documents: DataFrame, threshold: float = 0.8, id_col: str
                        text_col: str = "text") -> DataFrame:
     """One document of each group of near-duplicates, the one of the smallest id, with all its columns.
 
-    Rows without an id stay. Rows that share an id stay or go together.
+    Documents without words stay. Where ids repeat or are missing, still one row of each group stays.
     """
-    links = link_documents(documents, threshold, id_col, text_col)
-    dropped = links.where("id <> component").select(F.col("id").alias(id_col)).distinct()
-    # The dropped ids grow with the corpus, so they are never broadcast.
-    return documents.join(dropped.hint("merge"), id_col, "left_anti")
+    numbered = stored(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "documents")
+    texts = numbered.select("row", F.col("document")[id_col].cast("long").alias("id"), F.col("document")[text_col].alias("text"))
+    # The dropped rows grow with the corpus, so they are never broadcast.
+    dropped = _link(texts, threshold).where("not kept").select("row")
+    return numbered.join(dropped.hint("merge"), "row", "left_anti").select("document.*")

@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlens.llm.tokens import read_vocabulary, word_encoder
+from fundlens.llm.tokens import largest_id, read_vocabulary, word_encoder
 
 NO_ID = np.iinfo(np.int64).min
 _PARTS = "part string, first_id long, documents long, tokens long, width int"
@@ -34,16 +34,17 @@ _READ_BYTES = 8 << 20
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
-                      text_col: str = "text", vocabulary_size: int = 1 << 16) -> DataFrame:
+                      text_col: str = "text") -> DataFrame:
     """Encode whole texts, close each document with `end_id` and write the corpus to a new folder.
 
     The folder must be one that all executors share. Missing texts count as
     empty and leave the end id alone; an empty table gives a corpus without
     parts. Only `id_col` and `text_col` are read. Repeated ids keep all their
-    rows. Returns the manifest.
+    rows. Ids take 16 bits where the whole vocabulary fits into them, else 32.
+    Returns the manifest.
     """
     vocabulary = read_vocabulary(tokenizer_path)
-    width = 2 if max(vocabulary_size - 1, end_id) < 1 << 16 else 4
+    width = 2 if max(largest_id(vocabulary), end_id) < 1 << 16 else 4
     store, folder = fs.FileSystem.from_uri(path)
     store.create_dir(folder, recursive=True)
 

@@ -67,14 +67,26 @@ class WordEncoder:
     This holds for vocabularies that split text before merging: no token
     reaches from a word into the white space behind it, or from a letter into
     punctuation. A word with the white space in front of it therefore has the
-    same ids alone as in its text. Special tokens' strings count as ordinary text.
+    same ids alone as in its text. The strings of added tokens, such as
+    `<|endoftext|>`, have one id each wherever they stand.
     """
 
     def __init__(self, vocabulary: str, kept_words: int = 800_000):
-        self._ids = _WordIds(Tokenizer.from_str(vocabulary), kept_words)
+        tokenizer = Tokenizer.from_str(vocabulary)
+        self._ids = _WordIds(tokenizer, kept_words)
+        self._added = {t.content: struct.pack("<I", i) for i, t in tokenizer.get_added_tokens_decoder().items()}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._split = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")").split if self._added else lambda text: [text]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
+        plain, *others = self._split(text)
+        found = [self._encode(plain)]
+        for token, plain in zip(others[::2], others[1::2]):
+            found += [self._added[token], self._encode(plain)]
+        return b"".join(found)
+
+    def _encode(self, text: str) -> bytes:
         return b"".join(b"".join(map(self._ids.__getitem__, _WORD.findall(part))) for part in segments(text))
 
 
@@ -84,6 +96,11 @@ def word_encoder(vocabulary: str) -> WordEncoder:
     return WordEncoder(vocabulary)
 
 
+def largest_id(vocabulary: str) -> int:
+    """The largest id that a vocabulary can give, added tokens included."""
+    return max(Tokenizer.from_str(vocabulary).get_vocab(with_added_tokens=True).values())
+
+
 def read_vocabulary(path: str) -> str:
     """The tokenizer's JSON text, which travels to the executors with the job."""
     with open(path, encoding="utf-8") as file:

@@ -25,6 +25,9 @@ from fundlens.llm.tokens import segments
 #: How much less an unknown character scores than the worst piece.
 UNKNOWN_PENALTY = 10.0
 KEPT_WORDS = 500_000
+#: Longer words are not remembered, and searched in windows of so many bytes.
+KEPT_CHARS = 64
+LONG_WINDOW = 1 << 16
 _MARKER = "▁"
 _WINDOW = 2048
 # White space opens a piece and never follows another character inside one.
@@ -107,6 +110,7 @@ class UnigramCodec:
             self._surface[number] = bytes([b])
         self._unknown = min((score for _, score in pieces.values()), default=0.0) - UNKNOWN_PENALTY
         self._byte_ids = byte_ids
+        self._longest = max([4, *map(len, pieces)])
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -114,14 +118,68 @@ class UnigramCodec:
         split = [[w for part in segments(f" {text}") for w in _WORD.findall(part)] if text else [] for text in texts]
         if len(self._known) > KEPT_WORDS:
             self._known.clear()
-        new = list({w for words in split for w in words if w not in self._known})
+        new = {w for words in split for w in words if w not in self._known}
+        long = {w: self._search_long(w.encode()) for w in new if len(w) > KEPT_CHARS}
+        new = [w for w in new if len(w) <= KEPT_CHARS]
         if new:
-            self._known.update(zip(new, self._search(new)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _search(self, words: list[str]) -> list[bytes]:
-        """Viterbi over all words side by side, one position of every word at a time."""
-        encoded = [w.encode() for w in words]
+            self._known.update(zip(new, self._search([w.encode() for w in new])))
+        return [b"".join(long[w] if len(w) > KEPT_CHARS else self._known[w] for w in words) for words in split]
+
+    def _search(self, encoded: list[bytes]) -> list[bytes]:
+        """The ids of words."""
+        first, back, chosen = self._forward(encoded)
+        return [self._ids(word, start, len(word), back, chosen) for start, word in zip(first.tolist(), encoded)]
+
+    def _search_long(self, word: bytes) -> bytes:
+        """The ids of a word of any length, found window by window.
+
+        No piece reaches over more than its own length, so the best path to the
+        end leaves a window from one of its last positions. Where the paths to
+        all of these have met, the best path is known, and the next window
+        starts there.
+        """
+        out, at, size = [], 0, LONG_WINDOW
+        while at < len(word):
+            end = min(at + size, len(word))
+            while end < len(word) and word[end] & 0xC0 == 0x80:
+                end -= 1
+            window = word[at:end]
+            _, back, chosen = self._forward([window])
+            stop = len(window)
+            if end < len(word):
+                last = range(max(1, stop - self._longest + 1), stop + 1)
+                open_ends = {p for p in last if p == stop or window[p] & 0xC0 != 0x80}
+                while len(open_ends) > 1:
+                    stop = max(open_ends)
+                    open_ends.remove(stop)
+                    open_ends.add(back[stop])
+                stop = open_ends.pop()
+                if not stop:
+                    size *= 2
+                    continue
+            out.append(self._ids(window, 0, stop, back, chosen))
+            at, size = at + stop, LONG_WINDOW
+        return b"".join(out)
+
+    def _ids(self, word: bytes, start: int, length: int, back: list[int], chosen: list[int]) -> bytes:
+        """The packed ids on the best path to a position of a word that begins at `start` of the arrays."""
+        at, ids = start + length, []
+        while at > start:
+            before = back[at]
+            if chosen[at] >= 0:
+                ids.append(chosen[at])
+            else:
+                ids += [self._byte_ids[b] for b in reversed(word[before - start:at - start])]
+            at = before
+        ids.reverse()
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _forward(self, encoded: list[bytes]) -> tuple[np.ndarray, list[int], list[int]]:
+        """Viterbi over all words side by side, one position of every word at a time.
+
+        Returns where each word begins, and for every position where the best
+        last piece begins and which one it is (-1 for a character's bytes).
+        """
         # A zero byte ends each word: no piece goes on over it.
         data = np.frombuffer(b"\0".join(encoded) + b"\0", np.uint8).astype(np.int64)
         lengths = np.array([len(w) for w in encoded])
@@ -152,6 +210,9 @@ class UnigramCodec:
 
         order = np.argsort(inside[source], kind="stable")
         source, target, number, score = source[order], target[order], number[order], score[order]
+        if len(encoded) == 1:
+            # A long word by itself has one start at each position, so plain steps are faster.
+            return first, *_best_path(len(data), source.tolist(), target.tolist(), number.tolist(), score.tolist())
         bounds = np.flatnonzero(np.diff(inside[source])) + 1
         best, back, chosen = np.full(len(data), -np.inf), np.zeros(len(data), np.int64), np.zeros(len(data), np.int64)
         best[first] = 0.0
@@ -162,19 +223,7 @@ class UnigramCodec:
             t = target[a:b][better]
             best[t], back[t], chosen[t] = total[better], source[a:b][better], number[a:b][better]
 
-        back_, chosen_, out = back.tolist(), chosen.tolist(), []
-        for start, length, word in zip(first.tolist(), lengths.tolist(), encoded):
-            at, ids = start + length, []
-            while at > start:
-                before = back_[at]
-                if chosen_[at] >= 0:
-                    ids.append(chosen_[at])
-                else:
-                    ids += [self._byte_ids[b] for b in reversed(word[before - start:at - start])]
-                at = before
-            ids.reverse()
-            out.append(struct.pack(f"<{len(ids)}I", *ids))
-        return out
+        return first, back.tolist(), chosen.tolist()
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids."""
@@ -182,6 +231,18 @@ class UnigramCodec:
         return text.decode("utf-8", "replace").removeprefix(" ")
 
 
+def _best_path(size: int, sources: list[int], targets: list[int], numbers: list[int],
+               scores: list[float]) -> tuple[list[int], list[int]]:
+    """Where the best last piece to each position of one word begins, and which one it is. Ties keep the earlier start."""
+    best, back, chosen = [-math.inf] * size, [0] * size, [0] * size
+    best[0] = 0.0
+    for source, target, number, score in zip(sources, targets, numbers, scores):
+        total = best[source] + score
+        if total > best[target]:
+            best[target], back[target], chosen[target] = total, source, number
+    return back, chosen
+
+
 def read_pieces(path: str) -> tuple[dict[bytes, tuple[int, float]], list[int]]:
     """Pieces with log scores and the byte pieces of a SentencePiece model file.
 
