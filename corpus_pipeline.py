@@ -40,9 +40,15 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The training sequences: every piece of every document with its token ids and its place.
+
+    The ids (little-endian unsigned 32-bit) of the rows with one sequence_id, joined by offset, are that sequence.
+    """
     pieces = encode_pieces(docs, jobs.vocabulary_path("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=1)
-    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    # Packing needs only the lengths. The ids are as large as the corpus and come back by a shuffle.
+    places = pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return places.join(pieces.select("row", "ids").hint("merge"), "row").drop("row")
 
 
 STAGES = [("language", identified), ("quality rules", well_written), ("near-duplicates", distinct),

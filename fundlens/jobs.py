@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens import __version__
-from fundlens.plans import (accounts, audits, claims, drivers, fees, finance, ingest, ledger, membership, patterns,
-                            review, stays)
+from fundlens.plans import (accounts, audits, claims, courses, drivers, entitlement, fees, finance, forecast, ingest,
+                            ledger, membership, names, outlook, patterns, projection, review, stays, summaries)
 from fundlens.plans.people import latest_members
 from fundlens.session import checkpoint_root
 from fundlens.sources import loads, merges, sinks
@@ -383,6 +383,17 @@ def frequent_profile_sets(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_itemsets(spark, sinks.write_itemsets(sets, _table_dir(spark, root, "frequent_profile_sets")))
 
 
+def stay_profile_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which patient and stay categories make another one likely among one year's stays."""
+    t = Tables(spark, root)
+    return patterns.stay_profile_rules(t.inpatient, t.contributions, t.members)
+
+
+def frequent_diagnosis_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnoses that follow one another over the hospital stays of at least one percent of patients."""
+    return courses.frequent_diagnosis_sequences(Tables(spark, root).inpatient)
+
+
 def frequent_profile_sets_all_years(spark: SparkSession, root: str) -> DataFrame:
     """Frequent combinations of the multi-year stay profile categories."""
     t = Tables(spark, root)
@@ -490,6 +501,57 @@ def person_year_accounts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(sinks.write_table(rows, _table_dir(spark, root, "person_year_accounts")))
 
 
+def next_year_cost_by_person(spark: SparkSession, root: str, year: int = 2015, seed: int = 0) -> DataFrame:
+    """Each person's expected pooled spending in the year after ``year``, with what they really cost.
+
+    The model learns from the year before, and is kept beside the accounts.
+    """
+    t = Tables(spark, root)
+    base = _table_dir(spark, root, "next_year_cost_by_person")
+    rows = outlook.accounts_around(t.contributions, t.members, t.inpatient, t.outpatient, year)
+    yearly = spark.read.parquet(sinks.write_table(rows, os.path.join(base, "accounts")))
+    known = outlook.known_of_people(yearly, t.chronic, year - 1)
+    model = outlook.fit_cost_outlook(outlook.with_spending(known, yearly, year, "later"), seed)
+    if model is not None:
+        model.write().save(new_version(os.path.join(base, "models")))
+    scored = outlook.with_spending(outlook.known_of_people(yearly, t.chronic, year), yearly, year + 1, "actual")
+    return outlook.predicted_costs(model, scored)
+
+
+def membership_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Write the yearly age report and project payers by age band from it for the five years after 2015."""
+    t = Tables(spark, root)
+    ages = membership.age_histogram(t.contributions, t.members)
+    out = sinks.write_report(ages, _table_dir(spark, root, "yearly_ages"), ["year", "age"], header=True)
+    report = sinks.read_csv_output(spark, out, ages.schema, header=True)
+    return projection.membership_projection(report, projection.payer_moves(t.contributions, t.members))
+
+
+def stay_entitlement(spark: SparkSession, root: str) -> DataFrame:
+    """Every stay with its cover in the month of admission and the registrations in force on the day."""
+    t = Tables(spark, root)
+    return entitlement.stay_entitlement(t.inpatient, t.contributions, t.chronic)
+
+
+def payers_from_monthly_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Store a small summary of each month's payers and estimate quarters and years from those alone."""
+    path = _table_dir(spark, root, "monthly_payers")
+    monthly = summaries.monthly_payer_summaries(Tables(spark, root).contributions)
+    merges.put_rows(monthly, path, "month")
+    return summaries.payers_by_quarter_and_year(merges.current_rows(spark, path, "month", monthly.schema))
+
+
+def disease_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Write the disease that each way of writing its name stands for, and return the table as written."""
+    mapping = names.disease_name_variants(Tables(spark, root).inpatient)
+    return spark.read.parquet(sinks.write_table(mapping, _table_dir(spark, root, "disease_name_variants")))
+
+
+def income_forecast_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
+    """Next year's monthly income per payment type, as known at the end of each year from 2012 to 2016."""
+    return forecast.income_forecast_by_payment_type(Tables(spark, root).contributions)
+
+
 def spending_concentration_by_year(spark: SparkSession, root: str) -> DataFrame:
     """How much of each year's pooled spending goes to its costliest 1, 5, 10 and 20 percent of patients."""
     t = Tables(spark, root)

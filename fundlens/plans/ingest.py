@@ -68,6 +68,13 @@ def fund_assumptions_rows(fund_assumptions: DataFrame) -> DataFrame:
                                    F.col("working").cast("int"), F.col("retired").cast("int"))
 
 
+def yearly_figures(average_wage: DataFrame, wage_benchmark: DataFrame, fund_assumptions: DataFrame) -> DataFrame:
+    """All yearly wages and planning figures in one row per year; NULL where a source lacks the year."""
+    planned = fund_assumptions.withColumnRenamed("annual_wage", "planned_wage")
+    return average_wage.join(wage_benchmark, "year", "full").join(planned, "year", "full").select(
+        "year", "annual_wage", "monthly_wage", "planned_wage", "working", "retired")
+
+
 INGEST_INPATIENT_SQL = f"""
 SELECT visit_id, person_id, hospital_id, hospital_grade, total_fee, drug_fee, deductible, reimburse_ratio, pooled_paid,
        {S.stay_date('admit_date')} AS admit_date, {S.stay_date('discharge_date')} AS discharge_date,
@@ -97,3 +104,8 @@ FROM outpatient
 """
 
 FUND_ASSUMPTIONS_LOAD_SQL = "SELECT year, annual_wage, working, retired FROM fund_assumptions"
+
+YEARLY_FIGURES_SQL = """
+SELECT year, a.annual_wage, b.monthly_wage, f.annual_wage AS planned_wage, f.working, f.retired
+FROM average_wage a FULL JOIN wage_benchmark b USING (year) FULL JOIN fund_assumptions f USING (year)
+"""

@@ -76,7 +76,7 @@ def enrollment_churn(contributions: DataFrame, first: int = 2000, last: int = 20
         F.coalesce("lapsed", F.lit(0)).cast("bigint").alias("lapsed"))
 
 
-def _payer_ages(contributions: DataFrame, members: DataFrame, payment_type: str,
+def payer_ages(contributions: DataFrame, members: DataFrame, payment_type: str,
                 insurance_type: str) -> DataFrame:
     people = payer_years(contributions, insurance_type, payment_type).join(demographics(members), "person_id")
     return people.select("year", "person_id", (F.col("year") - F.col("birth_year")).cast("int").alias("age"))
@@ -85,14 +85,14 @@ def _payer_ages(contributions: DataFrame, members: DataFrame, payment_type: str,
 def age_histogram(contributions: DataFrame, members: DataFrame, payment_type: str = REGULAR_PAYMENT,
                   insurance_type: str = BASIC_COVER) -> DataFrame:
     """Distinct regular payers per year and exact age, with no range check."""
-    ages = _payer_ages(contributions, members, payment_type, insurance_type)
+    ages = payer_ages(contributions, members, payment_type, insurance_type)
     return ages.groupBy("year", "age").agg(F.count(F.lit(1)).alias("members"))
 
 
 def age_band_distribution(contributions: DataFrame, members: DataFrame, payment_type: str = REGULAR_PAYMENT,
                           insurance_type: str = BASIC_COVER) -> DataFrame:
     """Distinct regular payers per year and age band; ages outside 0-149 are dropped."""
-    ages = _payer_ages(contributions, members, payment_type, insurance_type)
+    ages = payer_ages(contributions, members, payment_type, insurance_type)
     banded = ages.select("year", age_band("age").alias("age_band")).filter(F.col("age_band").isNotNull())
     return banded.groupBy("year", "age_band").agg(F.count(F.lit(1)).alias("members"))
 

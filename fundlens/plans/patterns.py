@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.operators.itemsets import frequent_itemsets
+from fundlens.operators.itemsets import association_rules, frequent_itemsets
 from fundlens.session import ensure_checkpoint_dir
 from fundlens.operators.joins import code_set
 from fundlens.plans.claims import COHORT_DISEASES
-from fundlens.plans.stays import stay_profiles, stay_profiles_for_year
+from fundlens.plans.stays import STAY_PROFILES_FOR_YEAR_SQL, stay_profiles, stay_profiles_for_year
 
 # Default cohort for drug and treatment mining: cerebral infarction.
 CEREBRAL_INFARCTION = "脑梗死"
@@ -88,3 +88,30 @@ def frequent_profile_sets_all_years(inpatient: DataFrame, contributions: DataFra
     """Frequent combinations of the multi-year stay profile categories."""
     profiles = stay_profiles(inpatient, contributions, members, wage_benchmark)
     return frequent_itemsets(profile_baskets(profiles, PROFILE_ITEMS), min_support)
+
+
+def stay_profile_rules(inpatient: DataFrame, contributions: DataFrame, members: DataFrame, min_support: float = 0.3,
+                       min_confidence: float = 0.1, year: int = 2015) -> DataFrame:
+    """Which categories make another one likely among one year's stays, from the frequent profile sets.
+
+    The baskets are mined and counted, so they are written to the checkpoint folder once.
+    """
+    baskets = profile_baskets(stay_profiles_for_year(inpatient, contributions, members, year), PROFILE_ITEMS_FOR_YEAR)
+    ensure_checkpoint_dir(baskets.sparkSession)
+    baskets = baskets.checkpoint()
+    return association_rules(frequent_itemsets(baskets, min_support).checkpoint(), baskets.count(), min_confidence)
+
+
+# Every combination of the five categories is one bit pattern.
+STAY_PROFILE_RULES_SQL = f"""
+WITH b AS (SELECT row_number() OVER () AS basket, list_distinct(list_filter([age_group, sex, wage_level, grade, icd3], lambda x: x IS NOT NULL)) AS items
+           FROM ({STAY_PROFILES_FOR_YEAR_SQL})),
+s AS (SELECT basket, list_sort(list_filter(items, lambda x, i: (m.m >> (i - 1)) & 1 = 1)) AS items
+      FROM b, (SELECT unnest(range(1, 32)) AS m) m WHERE m.m < 1 << len(items)),
+f AS (SELECT items, count(*) AS freq FROM s GROUP BY 1 HAVING count(*) >= ceil(0.3 * (SELECT count(*) FROM b))),
+r AS (SELECT items, freq, unnest(items) AS consequent FROM f WHERE len(items) > 1)
+SELECT a.items AS antecedent, r.consequent, r.freq, r.freq / a.freq AS confidence,
+       (r.freq / a.freq) / (c.freq / (SELECT count(*) FROM b)) AS lift
+FROM r JOIN f a ON a.items = list_filter(r.items, lambda x: x <> r.consequent) JOIN f c ON c.items = [r.consequent]
+WHERE r.freq / a.freq >= 0.1
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fundlens.functions.dates import period_year
-from fundlens.sources.extracts import read_extract
+from fundlens.plans.ingest import yearly_figures
+from fundlens.sources.extracts import read_extract, read_report, read_year_lookup
 from fundlens.sources.sinks import write_table
 
 _MONEY = T.DecimalType(18, 2)
@@ -53,7 +54,17 @@ def load_flagged_stays(spark: SparkSession, path: str, target: str, header: bool
 
 def load_fund_assumptions(spark: SparkSession, path: str, target: str) -> str:
     """Load the tab-separated planning figures into a typed table."""
-    return write_table(spark.read.csv(path, schema=FUND_ASSUMPTIONS_SCHEMA, sep="\t"), target)
+    return write_table(read_report(spark, path, FUND_ASSUMPTIONS_SCHEMA, sep="\t"), target)
+
+
+def load_yearly_figures(spark: SparkSession, wages: str, benchmarks: str, planning: str, target: str) -> str:
+    """Load the wage lookups (comma-separated) and planning figures (tab-separated) into one table by year.
+
+    Returns the published version, which takes the place of any earlier one.
+    """
+    figures = yearly_figures(read_year_lookup(spark, wages), read_year_lookup(spark, benchmarks, "monthly_wage"),
+                             read_report(spark, planning, FUND_ASSUMPTIONS_SCHEMA, sep="\t"))
+    return write_table(figures, target)
 
 
 def load_extract(spark: SparkSession, path: str, layout: str, base: str) -> tuple[str, str]:

@@ -8,6 +8,7 @@ every version and expose the current row per entity on read.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundlens.sources.files import path_exists
+from fundlens.operators.dedup import latest_by
+from fundlens.sources.files import new_version, path_exists
 
 
 def stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -46,3 +48,18 @@ def insert_new(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequen
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.schema(incoming.schema).parquet(path)
+
+
+def put_rows(rows: DataFrame, path: str, key: str) -> None:
+    """Store one row per ``key`` in the table at ``path``, in place of earlier rows of these keys.
+
+    Each key has its own folder, so the rows of other keys are not touched.
+    """
+    run = os.path.basename(new_version(path))
+    rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy(key, "run").parquet(path)
+
+
+def current_rows(spark: SparkSession, path: str, key: str, schema: StructType) -> DataFrame:
+    """The row of each key that ``put_rows`` stored last."""
+    stored_rows = spark.read.schema(StructType(schema.fields).add("run", "string")).parquet(path)
+    return latest_by(stored_rows, key, "run", schema.fieldNames()).select(*schema.fieldNames())
