@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens import __version__
-from fundlens.plans import (accounts, audits, claims, courses, drivers, entitlement, fees, finance, forecast, ingest,
-                            ledger, membership, names, outlook, patterns, projection, review, stays, summaries)
+from fundlens.plans import (accounts, arrears, audits, claims, courses, drivers, entitlement, fees, finance, forecast, ingest,
+                            ledger, membership, names, outlook, patterns, projection, quality, review, stays,
+                            summaries)
 from fundlens.plans.people import latest_members
 from fundlens.session import checkpoint_root
 from fundlens.sources import loads, merges, sinks
@@ -552,6 +553,16 @@ def income_forecast_by_payment_type(spark: SparkSession, root: str) -> DataFrame
     return forecast.income_forecast_by_payment_type(Tables(spark, root).contributions)
 
 
+def employer_arrears(spark: SparkSession, root: str) -> DataFrame:
+    """Months that each paying unit left out or paid late for its staff, with the amount owed."""
+    return arrears.employer_arrears(Tables(spark, root).contributions)
+
+
+def extract_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated rows, missing values, impossible dates, unreadable fees and ids without a partner in each extract."""
+    return quality.extract_quality_report({name: getattr(Tables(spark, root), name) for name in quality.TABLES})
+
+
 def spending_concentration_by_year(spark: SparkSession, root: str) -> DataFrame:
     """How much of each year's pooled spending goes to its costliest 1, 5, 10 and 20 percent of patients."""
     t = Tables(spark, root)

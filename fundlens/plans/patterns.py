@@ -102,6 +102,40 @@ def stay_profile_rules(inpatient: DataFrame, contributions: DataFrame, members:
     return association_rules(frequent_itemsets(baskets, min_support).checkpoint(), baskets.count(), min_confidence)
 
 
+def item_usage_by_cohort(stay_lines: DataFrame, cohorts: DataFrame, items: DataFrame) -> DataFrame:
+    """How much more often each cohort's stays have an item than all stays.
+
+    ``cohorts`` lists (disease_name, visit_id) and ``items`` (catalog, item_id). A stay has an item when any
+    of its lines names it. ``share`` is the part of the cohort's billed stays with the item, ``share_all``
+    the same over all billed stays, and ``lift`` the first over the second.
+    """
+    billed = stay_lines.select("visit_id", "item_id").distinct()
+    visits = stay_lines.select("visit_id").distinct()
+    cohorts, items = cohorts.distinct(), items.distinct()
+    in_cohort = billed.join(cohorts, "visit_id").groupBy("disease_name", "item_id").agg(F.count(F.lit(1)).alias("stays"))
+    everywhere = billed.groupBy("item_id").agg(F.count(F.lit(1)).alias("stays_all"))
+    sizes = visits.join(cohorts, "visit_id").groupBy("disease_name").agg(F.count(F.lit(1)).alias("size"))
+    used = in_cohort.join(items, "item_id").join(everywhere, "item_id").join(sizes, "disease_name")
+    share, share_all = F.col("stays") / F.col("size"), F.col("stays_all") / F.lit(visits.count())
+    return used.select("disease_name", "catalog", "item_id", "stays", share.alias("share"), share_all.alias("share_all"),
+                       (share / share_all).alias("lift"))
+
+
+ITEM_USAGE_BY_COHORT_SQL = """
+WITH c AS (SELECT disease_name, visit_id FROM inpatient WHERE disease_name IN ('脑梗死', '高血压', '腰椎间盘突出')
+             AND NOT regexp_matches(visit_id, '[\n\r,]')),
+i AS (SELECT DISTINCT 'drug' AS catalog, item_id FROM drug_catalog WHERE NOT regexp_matches(item_id, ',') AND NOT regexp_matches(item_id || item_name, '[\n\r]')
+      UNION ALL
+      SELECT DISTINCT 'treatment', item_id FROM treatment_catalog WHERE NOT regexp_matches(item_id, ',') AND NOT regexp_matches(item_id || item_name, '[\n\r]')),
+b AS (SELECT DISTINCT visit_id, item_id FROM stay_lines), v AS (SELECT DISTINCT visit_id FROM b),
+n AS (SELECT disease_name, count(*) AS size FROM v JOIN c USING (visit_id) GROUP BY 1),
+a AS (SELECT item_id, count(*) / (SELECT count(*) FROM v) AS share_all FROM b GROUP BY 1)
+SELECT disease_name, catalog, item_id, count(*) AS stays, count(*) / any_value(size) AS share, any_value(share_all) AS share_all,
+       count(*) / any_value(size) / any_value(share_all) AS lift
+FROM b JOIN c USING (visit_id) JOIN i USING (item_id) JOIN n USING (disease_name) JOIN a USING (item_id) GROUP BY 1, 2, 3
+"""
+
+
 # Every combination of the five categories is one bit pattern.
 STAY_PROFILE_RULES_SQL = f"""
 WITH b AS (SELECT row_number() OVER () AS basket, list_distinct(list_filter([age_group, sex, wage_level, grade, icd3], lambda x: x IS NOT NULL)) AS items

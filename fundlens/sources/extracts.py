@@ -83,9 +83,9 @@ def read_extract(spark: SparkSession, path: str, layout: Layout | str,
 
 
 def read_code_set(spark: SparkSession, path: str, name: str = "item_id") -> DataFrame:
-    """Distinct ids from the first field of a catalog or cohort file."""
-    ids = spark.read.csv(path, schema=T.StructType([T.StructField(name, T.StringType())]))
-    return ids.filter(F.col(name).isNotNull()).distinct()
+    """Distinct ids from a catalog or cohort file: what stands before the first comma of each line, exactly."""
+    ids = spark.read.text(path).select(F.substring_index("value", ",", 1).alias(name))
+    return ids.filter(F.col(name) != "").distinct()
 
 
 def read_year_lookup(spark: SparkSession, path: str, value: str = "annual_wage") -> DataFrame:
