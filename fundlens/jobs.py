@@ -23,6 +23,7 @@ from fundlens.session import checkpoint_root
 from fundlens.sources import loads, merges, sinks
 from fundlens.sources.files import files_id, latest_version, list_dirs, new_version, path_exists, stable_id
 from fundlens.sources.tables import Tables, table_path
+from fundlens.streaming import alerts as alert_stream
 from fundlens.streaming import fees as fee_stream
 from fundlens.streaming import income as income_stream
 from fundlens.streaming import spending as spending_stream
@@ -699,3 +700,12 @@ def fee_breakdown_stream(spark: SparkSession, root: str) -> DataFrame:
                                       os.path.join(base, "checkpoint"))
     fee_stream.compact_fee_breakdown(spark, os.path.join(base, "table"), SNAPSHOT_BATCHES)
     return fee_stream.current_fee_breakdown(spark, os.path.join(base, "table"))
+
+
+def high_cost_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run both claim streams until caught up; return the alerts about people at the high-risk limit."""
+    base, t = _table_dir(spark, root, "high_cost_alerts_stream"), Tables(spark, root)
+    alert_stream.maintain_alerts(read_stream(spark, root, "inpatient"), read_stream(spark, root, "outpatient"),
+                                 ledger.wage_per_person_year(t.contributions), base)
+    alert_stream.compact_alerts(spark, base, SNAPSHOT_BATCHES)
+    return alert_stream.current_alerts(spark, base)

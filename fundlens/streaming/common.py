@@ -115,9 +115,12 @@ def compact(spark: SparkSession, table: str, key: str, schema: T.StructType, lea
     return out
 
 
-def run_to_end(frame: DataFrame, table: str, checkpoint: str, mode: str = "update") -> None:
+def run_to_end(frame: DataFrame, table: str, checkpoint: str, mode: str = "update",
+               write: Callable[[DataFrame, int], None] | None = None) -> None:
     """Process everything available now, in order, then stop.
 
+    Each batch's rows go to ``write``, or are appended to ``table`` without it.
+
     New streams keep their state in RocksDB, outside the executors' heap; a
     started stream stays with the store named in its checkpoint.
     """
@@ -125,7 +128,7 @@ def run_to_end(frame: DataFrame, table: str, checkpoint: str, mode: str = "updat
     before = conf.get(_STATE_STORE)
     conf.set(_STATE_STORE, _ROCKSDB)
     try:
-        query = (frame.writeStream.outputMode(mode).foreachBatch(batch_log_writer(table))
+        query = (frame.writeStream.outputMode(mode).foreachBatch(write or batch_log_writer(table))
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     finally:
         conf.set(_STATE_STORE, before)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from fundlens.streaming import common
 from fundlens.plans import fees, finance
 from fundlens.sources.tables import SCHEMAS, read_table
 from fundlens.streaming import fees as fee_stream
-from fundlens.streaming import income, spending
+from fundlens.streaming import alerts, income, spending
 
 
 def _split(df, order, parts, folder, start=0):
@@ -115,3 +117,27 @@ def test_snapshot_waits_for_enough_batches(spark):
     assert common.compact(spark, table, "period", schema, least_batches=3)
     assert common.compact(spark, table, "period", schema) is None
     assert [tuple(r) for r in common.current_rows(spark, table, "period", schema).collect()] == [("201501", 2)]
+
+
+def test_alerts_are_corrected_by_late_claims(spark):
+    # Made-up claims of two people with a monthly wage of 10, so the limit is 90.
+    def stay(visit, person, received, paid):
+        return (visit, person, None, None, None, None, None, None, paid, "5-3月 -15", None, None, None, received)
+
+    day = lambda n: datetime.datetime(2015, 5, n)
+    batches = [[stay("b", "p", day(10), 60), stay("c", "p", day(11), 40), stay("x", "q", day(1), 89)],
+               [stay("a", "p", day(2), 50)], [stay("z", "q", day(3), None), stay("y", "r", day(3), 900)]]
+    batches = [[tuple(None if v is None else Decimal(v) if k == 8 else v for k, v in enumerate(r)) for r in b] for b in batches]
+    visits = [("v", "q", None, None, Decimal(1), "20150301", day(2))]
+    wages = spark.createDataFrame([(2015, "p", Decimal(10)), (2015, "q", Decimal(10)), (2015, "r", Decimal(0))],
+                                  "year int, person_id string, wage decimal(18,2)")
+    work = tempfile.mkdtemp(prefix="alert-stream-")
+    found = []
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["inpatient"]).coalesce(1).write.parquet(os.path.join(work, "in", f"part-{k}"))
+        # The same visit arrives each time and counts once.
+        spark.createDataFrame(visits, SCHEMAS["outpatient"]).coalesce(1).write.parquet(os.path.join(work, "out", f"part-{k}"))
+        alerts.maintain_alerts(_stream(spark, os.path.join(work, "in"), "inpatient"),
+                               _stream(spark, os.path.join(work, "out"), "outpatient"), wages, work)
+        found.append(sorted((r["person_id"], r["visit_id"], int(r["spent"])) for r in alerts.current_alerts(spark, work).collect()))
+    assert found == [[("p", "c", 100), ("q", "v", 90)], [("p", "b", 110), ("q", "v", 90)], [("p", "b", 110), ("q", "v", 90)]]
