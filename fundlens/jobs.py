@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlens import __version__
-from fundlens.plans import (accounts, arrears, audits, claims, courses, drivers, entitlement, fees, finance, forecast, ingest,
-                            ledger, membership, names, outlook, patterns, projection, quality, review, stays,
-                            summaries)
+from fundlens.plans import (accounts, arrears, audits, claims, courses, drivers, entitlement, fees, finance, forecast,
+                            ingest, ledger, meetings, membership, names, outlook, patterns, projection, quality,
+                            review, stays, summaries)
 from fundlens.plans.people import latest_members
-from fundlens.session import checkpoint_root
+from fundlens.session import checkpoint_root, ensure_checkpoint_dir
 from fundlens.sources import loads, merges, sinks
 from fundlens.sources.files import files_id, latest_version, list_dirs, new_version, path_exists, stable_id
 from fundlens.sources.tables import Tables, table_path
@@ -362,14 +362,14 @@ def frequent_drug_sets(spark: SparkSession, root: str) -> DataFrame:
     """Drug name sets billed together in at least ``min_support`` of the disease's stays with drugs."""
     t = Tables(spark, root)
     sets = patterns.frequent_drug_sets(t.inpatient, t.stay_lines, t.drug_catalog)
-    return sinks.read_itemsets(spark, sinks.write_itemsets(sets, _table_dir(spark, root, "frequent_drug_sets")))
+    return _written_itemsets(spark, root, "frequent_drug_sets", sets)
 
 
 def frequent_treatment_sets(spark: SparkSession, root: str) -> DataFrame:
     """Treatment name sets given together in at least ``min_support`` of the disease's stays."""
     t = Tables(spark, root)
     sets = patterns.frequent_treatment_sets(t.inpatient, t.stay_lines, t.treatment_catalog)
-    return sinks.read_itemsets(spark, sinks.write_itemsets(sets, _table_dir(spark, root, "frequent_treatment_sets")))
+    return _written_itemsets(spark, root, "frequent_treatment_sets", sets)
 
 
 def frequent_drug_sets_by_disease(spark: SparkSession, root: str) -> DataFrame:
@@ -382,7 +382,7 @@ def frequent_profile_sets(spark: SparkSession, root: str) -> DataFrame:
     """Category combinations shared by at least ``min_support`` of one year's stays."""
     t = Tables(spark, root)
     sets = patterns.frequent_profile_sets(t.inpatient, t.contributions, t.members)
-    return sinks.read_itemsets(spark, sinks.write_itemsets(sets, _table_dir(spark, root, "frequent_profile_sets")))
+    return _written_itemsets(spark, root, "frequent_profile_sets", sets)
 
 
 def stay_profile_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -456,6 +456,14 @@ def _report(spark: SparkSession, root: str, name: str, report: DataFrame, order_
     return sinks.read_csv_output(spark, out, report.schema)
 
 
+def _written_itemsets(spark: SparkSession, root: str, name: str, sets: DataFrame) -> DataFrame:
+    """Write mined sets as text and return them as mined: a name that holds a tab would read back as two."""
+    ensure_checkpoint_dir(spark)
+    sets = sets.checkpoint()
+    sinks.write_itemsets(sets, _table_dir(spark, root, name))
+    return sets
+
+
 def _table_dir(spark: SparkSession, root: str, name: str) -> str:
     """Where a job keeps its maintained table for this input folder.
 
@@ -559,6 +567,11 @@ def employer_arrears(spark: SparkSession, root: str) -> DataFrame:
     return arrears.employer_arrears(Tables(spark, root).contributions)
 
 
+def people_visiting_together(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of people who met at the same hospital on at least three days."""
+    return meetings.people_visiting_together(Tables(spark, root).outpatient)
+
+
 def extract_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Repeated rows, missing values, impossible dates, unreadable fees and ids without a partner in each extract."""
     return quality.extract_quality_report({name: getattr(Tables(spark, root), name) for name in quality.TABLES})

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.rules import dx_group, fee_amount, fee_is_malformed
+from fundlens.session import ensure_checkpoint_dir
 
 FENCE_MULTIPLE = 3.0
 GROUP_WEIGHT = 10
@@ -43,6 +44,9 @@ def fee_outlier_scores(inpatient: DataFrame, stay_lines: DataFrame,
     fees = billed if billed is not None else billed_totals(stay_lines)
     stays = inpatient.select("visit_id", "person_id", "hospital_id", "disease_name", "total_fee",
                              dx_group("disease_code").alias("_group")).join(fees, "visit_id")
+    # Three steps read these few columns, so the lines behind them are summed once.
+    ensure_checkpoint_dir(inpatient.sparkSession)
+    stays = stays.checkpoint()
     quartiles = F.percentile_approx("billed", [0.25, 0.75], accuracy)
     groups = stays.groupBy("_group").agg(quartiles.alias("_group_q"))
     # A disease counts towards the group that most of its stays are coded in.

@@ -43,10 +43,11 @@ def insert_new(spark: SparkSession, incoming: DataFrame, path: str, keys: Sequen
         known = current.select(*keys)
         cond = reduce(lambda a, b: a & b, [fresh[k].eqNullSafe(known[k]) for k in keys])
         fresh = fresh.join(known, cond, "left_anti")
-    writer = fresh.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # Few files per partition, however many tasks hold its rows.
+        fresh.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        fresh.write.mode("append").parquet(path)
     return spark.read.schema(incoming.schema).parquet(path)
 
 

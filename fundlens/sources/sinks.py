@@ -39,11 +39,14 @@ def read_csv_output(spark: SparkSession, path: str, schema: T.StructType, header
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """A typed Parquet table, optionally partitioned."""
+    """A typed Parquet table, optionally partitioned.
+
+    Rows of a partition are brought together first, large ones in several tasks, so that few files are written.
+    """
     out = new_version(path)
     writer = df.write
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     writer.parquet(out)
     return out
 
