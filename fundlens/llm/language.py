@@ -182,6 +182,7 @@ def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     """Language of every whole text: doc_id, lang_pred, score (0 to 1) and rejected.
 
     Texts that are missing or have no letter are `und` with score 0 and rejected.
+    Rows that share an id are judged each by their own text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

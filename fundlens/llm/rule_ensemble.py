@@ -103,6 +103,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
     """Score every whole text by rules learned from the labelled documents: doc_id and score (0 to 1).
 
     `labels` has the ids under the same name. Labels without a document teach nothing.
+    A document that several rows label counts once for each. Rows that share an id are scored each.
     """
     statistics = text_statistics(F.col(text_col))
     rows = stored(documents.select(F.col(id_col).alias("doc_id"), *(c.alias(n) for n, c in statistics.items())),

@@ -272,7 +272,10 @@ def load_codec(path: str) -> UnigramCodec:
 
 
 def encode_texts(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every whole text as piece ids: doc_id and ids (little-endian unsigned 32-bit). Missing texts count as empty."""
+    """Every whole text as piece ids: doc_id and ids (little-endian unsigned 32-bit).
+
+    Missing texts count as empty. Rows that share an id are encoded each.
+    """
     sent = load_codec(model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
