@@ -102,14 +102,15 @@ def link_documents(documents: DataFrame, threshold: float = 0.8, id_col: str = "
     reachable by links, itself included) and kept, which holds for one row of
     each component. Missing texts and texts without words link with nothing,
     stand alone and have no representative. Every row counts as a document of
-    its own, also where ids repeat or are missing.
+    its own, also where ids repeat or are missing. The documents are read twice
+    and must come in the same order each time, as stored tables do.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return _link(stored(texts.withColumn("row", F.monotonically_increasing_id()), "texts"), threshold).drop("row")
+    return _link(texts.withColumn("row", F.monotonically_increasing_id()), threshold).drop("row")
 
 
 def _link(texts: DataFrame, threshold: float) -> DataFrame:
-    """The links of a stored table with row (unique), id and text."""
+    """The links of rows with row (a number that stays the same), id and text."""
     rows = stored(texts.select("row", "text", "id").mapInArrow(
         _describe, "row long, id long, key binary, signature binary, bands array<long>"), "signatures")
     classes = equal_rows(rows)
@@ -181,8 +182,9 @@ def without_duplicates(documents: DataFrame, threshold: float = 0.8, id_col: str
     """One document of each group of near-duplicates, the one of the smallest id, with all its columns.
 
     Documents without words stay. Where ids repeat or are missing, still one row of each group stays.
+    As for `link_documents`, the documents must come in the same order each time.
     """
-    numbered = stored(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "documents")
+    numbered = documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
     texts = numbered.select("row", F.col("document")[id_col].cast("long").alias("id"), F.col("document")[text_col].alias("text"))
     # The dropped rows grow with the corpus, so they are never broadcast.
     dropped = _link(texts, threshold).where("not kept").select("row")
