@@ -144,7 +144,7 @@ def chronic_person_years(chronic: DataFrame, person_years: DataFrame) -> DataFra
     return person_years.join(regs, cond, "left_semi")
 
 
-_PAYER_AGES = f"""
+PAYER_AGES_SQL = f"""
   SELECT DISTINCT CAST(substr(c.period, 1, 4) AS INTEGER) AS year, c.person_id,
          CAST(substr(c.period, 1, 4) AS INTEGER) - m.birth_year AS age, m.sex
   FROM contributions c JOIN {S.MEMBERS} m USING (person_id)
@@ -182,11 +182,11 @@ SELECT y.year,
 FROM y
 """
 
-AGE_HISTOGRAM_SQL = f"SELECT year, CAST(age AS INTEGER) AS age, count(*) AS members FROM ({_PAYER_AGES}) GROUP BY 1, 2"
+AGE_HISTOGRAM_SQL = f"SELECT year, CAST(age AS INTEGER) AS age, count(*) AS members FROM ({PAYER_AGES_SQL}) GROUP BY 1, 2"
 
 AGE_BAND_DISTRIBUTION_SQL = f"""
 SELECT year, {S.age_band('age')} AS age_band, count(*) AS members
-FROM ({_PAYER_AGES}) WHERE age BETWEEN 0 AND 149 GROUP BY 1, 2
+FROM ({PAYER_AGES_SQL}) WHERE age BETWEEN 0 AND 149 GROUP BY 1, 2
 """
 
 ENTRY_AGE_DISTRIBUTION_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.rules import age_band
 from fundlens.plans.ledger import BASIC_COVER, REGULAR_PAYMENT, in_years
-from fundlens.plans.membership import AGE_BAND_DISTRIBUTION_SQL, AGE_HISTOGRAM_SQL, _PAYER_AGES, payer_ages
+from fundlens.plans.membership import AGE_BAND_DISTRIBUTION_SQL, AGE_HISTOGRAM_SQL, PAYER_AGES_SQL, payer_ages
 from fundlens.plans import sql_common as S
 
 OLDEST = 149
@@ -70,7 +70,7 @@ def _band(age: int) -> int:
 
 
 MEMBERSHIP_PROJECTION_SQL = f"""
-WITH RECURSIVE p AS (SELECT year, person_id, age FROM ({_PAYER_AGES}) WHERE age BETWEEN 0 AND 149 AND year BETWEEN 2012 AND 2015),
+WITH RECURSIVE p AS (SELECT year, person_id, age FROM ({PAYER_AGES_SQL}) WHERE age BETWEEN 0 AND 149 AND year BETWEEN 2012 AND 2015),
 s AS (SELECT {S.age_band('p.age')} AS age_band, count(q.person_id) / CAST(count(*) AS DOUBLE) AS stay
       FROM p LEFT JOIN p q ON q.person_id = p.person_id AND q.year = p.year + 1 WHERE p.year < 2015 GROUP BY 1),
 j AS (SELECT p.age, count(*) / 3.0 AS joined FROM p LEFT JOIN p q ON q.person_id = p.person_id AND q.year = p.year - 1

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from conftest import TABLES, assert_same, duck_for
 from fundlens import jobs
-from fundlens.plans import accounts, audits, claims, fees, finance, membership, stays
+from fundlens.plans import (accounts, arrears, audits, claims, entitlement, fees, finance, membership, projection,
+                            quality, stays)
 from fundlens.sources.tables import read_table
 
 HOT_PERSON = "520000000052"
@@ -60,6 +61,10 @@ CASES = [
     (jobs.stay_bill_reconciliation, audits.STAY_BILL_RECONCILIATION_SQL),
     (jobs.overlapping_stays, audits.OVERLAPPING_STAYS_SQL),
     (jobs.item_prices_by_hospital, audits.ITEM_PRICES_BY_HOSPITAL_SQL),
+    (jobs.stay_entitlement, entitlement.STAY_ENTITLEMENT_SQL),
+    (jobs.employer_arrears, arrears.EMPLOYER_ARREARS_SQL),
+    (jobs.membership_projection, projection.MEMBERSHIP_PROJECTION_SQL),
+    (jobs.extract_quality_report, quality.EXTRACT_QUALITY_REPORT_SQL),
     (jobs.stay_features_for_year, stays.STAY_FEATURES_FOR_YEAR_SQL),
     (jobs.stay_features_for_disease, stays.STAY_FEATURES_FOR_DISEASE_SQL),
     (jobs.stay_details_for_disease, stays.STAY_DETAILS_FOR_DISEASE_SQL),
