@@ -120,8 +120,9 @@ def components(edges: DataFrame) -> DataFrame:
 
     Ids without an edge are missing from the result. Each step hangs every
     node's neighbours under the smallest one, first the larger neighbours and
-    then the smaller ones, until only stars are left. The middle of a large star
-    has very many neighbours, so its row is sent to them.
+    then the smaller ones, until only stars are left. One task reads the edges in
+    the middle of a star, two numbers each. Plain joins keep the plans of these
+    many steps small for the driver.
     """
     edge = lambda a, b: (F.greatest(a, b).alias("id"), F.least(a, b).alias("other"))
     count = lambda frame: frame.agg(F.count("*"), F.sum(F.xxhash64("id", "other").cast("decimal(38,0)"))).first()
@@ -130,11 +131,11 @@ def components(edges: DataFrame) -> DataFrame:
     while state[0]:
         # All neighbours, each way round.
         both = now.unionByName(now.select(F.col("other").alias("id"), F.col("id").alias("other")))
-        least = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("least"), F.count("*").alias("beside"))
-        larger = attach(both.where("other > id"), least, "id", "beside", 2 * state[0])
+        least = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("least"))
+        larger = both.where("other > id").join(least, "id")
         larger = stored(larger.select(F.col("other").alias("id"), F.col("least").alias("other")).where("id <> other").distinct(), "edges")
-        least = larger.groupBy("id").agg(F.min("other").alias("least"), F.count("*").alias("beside"))
-        hung = attach(larger, least, "id", "beside")
+        least = larger.groupBy("id").agg(F.min("other").alias("least"))
+        hung = larger.join(least, "id")
         smaller = (hung.select("id", F.col("least").alias("other"))
                    .unionByName(hung.select(F.col("other").alias("id"), F.col("least").alias("other"))))
         now = stored(smaller.where("id <> other").distinct(), "edges")
