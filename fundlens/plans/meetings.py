@@ -5,48 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.operators.dedup import distinct_by
+from fundlens.llm.storage import stored
 from fundlens.operators.groups import linked_groups
 from fundlens.plans import sql_common as S
-from fundlens.session import ensure_checkpoint_dir
 
+#: People at one hospital on one day from which on not all of its pairs are formed.
+LARGE_CROWD = 10_000
+#: Meetings that one task counts, about.
+TASK_MEETINGS = 1_000_000
 
-def people_visiting_together(outpatient: DataFrame, min_days: int = 3) -> DataFrame:
-    """Everyone who met another person on at least ``min_days`` days, with their group, links and days.
 
-    Two people who met that often share at least one of their rarer visits: all but the ``min_days - 1``
-    visits of each that fell on the busiest hospital days. So only these are searched for pairs, and the
-    pairs found are then counted over all visits.
-    """
+def people_visiting_together(outpatient: DataFrame, min_days: int = 3, large_crowd: int = LARGE_CROWD) -> DataFrame:
+    """Everyone who met another person on at least ``min_days`` days, with their group, links and days."""
     day = F.substring("period", 1, 8)
-    visits = distinct_by(outpatient, ["visit_id"], ["person_id", "hospital_id", "period"]) \
-        .select("person_id", "hospital_id", day.alias("day")).filter(F.col("day").rlike("^[0-9]{8}$")).distinct()
-    ensure_checkpoint_dir(outpatient.sparkSession)
-    visits = visits.checkpoint()
-    place = ["hospital_id", "day"]
-    crowds = visits.groupBy(*place).agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1")
-    person = Window.partitionBy("person_id")
-    shared = visits.join(crowds, place).select(
-        "person_id", *place, F.row_number().over(person.orderBy("crowd", *place)).alias("at"), F.count(F.lit(1)).over(person).alias("n"))
-    shared = shared.filter(F.col("n") >= min_days).checkpoint()
-
-    rare = shared.filter(F.col("at") <= F.col("n") - (min_days - 1)).select("person_id", *place)
-    met = lambda rows, name: rows.select(F.col("person_id").alias(name), *place)
-    pairs = met(rare, "id").join(met(rare, "other"), place).filter("id < other").select("id", "other").distinct()
-    # A pair's days are those that both have at one hospital.
-    days = pairs.join(met(shared, "id"), "id").join(met(shared, "other"), ["other", *place]).select("id", "other", "day").distinct()
-    often = days.groupBy("id", "other").agg(F.collect_list("day").alias("days")).filter(F.size("days") >= min_days)
-    links = often.unionByName(often.select(F.col("other").alias("id"), F.col("id").alias("other"), "days")).checkpoint()
+    # Copies of a visit have the same person, hospital and day.
+    visits = stored(outpatient.select("person_id", "hospital_id", day.alias("day")).filter(F.col("day").rlike("^[0-9]{8}$"))
+                    .select("person_id", "hospital_id", F.col("day").cast("int")).distinct(), "visits")
+    # Short numbers stand for people until the links are found, since meetings are many and links few.
+    people = stored(visits.groupBy("person_id").agg(F.countDistinct("day").alias("visit_days"))
+                    .filter(F.col("visit_days") >= min_days).withColumn("id", F.monotonically_increasing_id()), "people")
+    numbered = visits.join(people, "person_id").select("id", "hospital_id", "day")
+    links = stored(_links(numbered, min_days, large_crowd), "links")
 
+    name = lambda number, as_name: people.select(F.col("id").alias(number), F.col("person_id").alias(as_name))
+    named = links.join(name("a", "id"), "a").join(name("b", "other"), "b").select("id", "other", "days")
+    links = stored(named.unionByName(named.select(F.col("other").alias("id"), F.col("id").alias("other"), "days")), "links")
     groups = linked_groups(links)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     counts = links.groupBy("id").agg(F.count(F.lit(1)).alias("links"))
     together = links.select("id", F.explode("days").alias("day")).distinct().groupBy("id").agg(F.count(F.lit(1)).alias("days_together"))
-    seen = visits.select(F.col("person_id").alias("id"), "day").distinct().groupBy("id").agg(F.count(F.lit(1)).alias("visit_days"))
+    seen = people.select(F.col("person_id").alias("id"), "visit_days")
     return groups.join(counts, "id").join(together, "id").join(seen, "id").join(sizes, "group_id").select(
         F.col("id").alias("person_id"), "group_id", "group_size", "links", "days_together", "visit_days")
 
 
+def _links(visits: DataFrame, min_days: int, large_crowd: int) -> DataFrame:
+    """Pairs (a, b), a below b, who met on at least ``min_days`` days, with these days.
+
+    Each visit carries the others who were there as one list to the task that counts its person's meetings.
+    Of each person, up to ``min_days - 1`` visits to large crowds are set apart. Two people who met often
+    enough also met elsewhere, or where only one of them has the visit set apart, so no pairs are formed
+    of two such visits; their days are added to the pairs found.
+    """
+    place = ["hospital_id", "day"]
+    crowds = visits.groupBy(*place).agg(F.count(F.lit(1)).alias("crowd")).filter(F.col("crowd") > large_crowd)
+    largest = Window.partitionBy("id").orderBy(F.desc("crowd"), *place)
+    apart = stored(visits.join(crowds, place).withColumn("at", F.row_number().over(largest))
+                   .filter(F.col("at") < min_days).select("id", *place), "large-crowds")
+    visits = visits.join(apart.withColumn("apart", F.lit(True)), ["id", *place], "left")
+    there = stored(visits.groupBy(*place).agg(F.collect_list("id").alias("everyone"), F.collect_list(F.when(F.col("apart").isNull(), F.col("id")))
+                                              .alias("others")).filter(F.size("everyone") > 1), "places")
+    most = there.agg(F.sum(F.size("everyone").cast("long") * F.size("others"))).first()[0] or 0
+    met = visits.join(there, place).select("id", "day", F.filter(
+        F.when(F.col("apart"), F.col("others")).otherwise(F.col("everyone")), lambda x: x > F.col("id")).alias("others"))
+    met = met.filter(F.size("others") > 0).repartition(most // 2 // TASK_MEETINGS + 1, "id")
+    pairs = met.select(F.col("id").alias("a"), "day", F.explode("others").alias("b")).groupBy("a", "b").agg(F.collect_set("day").alias("days"))
+    if not apart.isEmpty():
+        pairs = stored(pairs, "pairs")
+        of = lambda name: apart.withColumnRenamed("id", name)
+        more = pairs.select("a", "b").join(of("a"), "a").join(of("b"), ["b", *place]).groupBy("a", "b").agg(F.collect_set("day").alias("more"))
+        pairs = pairs.join(more, ["a", "b"], "left").select("a", "b", F.array_union("days", F.coalesce("more", F.array().cast("array<int>"))).alias("days"))
+    return pairs.filter(F.size("days") >= min_days)
+
+
 PEOPLE_VISITING_TOGETHER_SQL = f"""
 WITH RECURSIVE v AS (SELECT DISTINCT person_id, hospital_id, substr(period, 1, 8) AS day FROM {S.OUTPATIENT}
            WHERE regexp_matches(period, '^[0-9]{{8}}')),

@@ -27,6 +27,8 @@ def test_groups_equal_a_search_of_all_pairs(spark, days):
     found = people_visiting_together(visits)
     assert_same(found, duck_for(folder), PEOPLE_VISITING_TOGETHER_SQL)
     assert found.count() > 0
+    # Crowds count as large from few people on, so that most visits to them are set apart.
+    assert_same(people_visiting_together(visits, large_crowd=8), duck_for(folder), PEOPLE_VISITING_TOGETHER_SQL)
 
 
 def test_long_chains_are_one_group(spark):
