@@ -9,6 +9,7 @@ Between epochs every island hands its best packing to the next one.
 
 from __future__ import annotations
 
+import bisect
 import random
 from collections.abc import Iterator
 
@@ -23,8 +24,9 @@ from fundlens.llm.tokens import read_vocabulary, word_encoder
 BLOCK_ITEMS = 8192
 ISLANDS = 2
 EPOCHS = 2
-GENERATIONS = 5
-POPULATION = 4
+#: Generations in a row without a better packing that end an epoch.
+PATIENCE = 20
+POPULATION = 8
 
 
 def encode_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id: int, id_col: str = "doc_id",
@@ -116,13 +118,46 @@ def crossover(lengths: list[int], giver: list[list[int]], taker: list[list[int]]
     kept.sort(key=lambda members: sum(lengths[i] for i in members))
     opened = len(kept) // 20 + 1
     displaced += [i for members in kept[:opened] for i in members]
-    displaced.sort(key=lambda i: -lengths[i])
-    return best_fit(lengths, displaced, capacity, injected + kept[opened:])
+    kept = injected + kept[opened:]
+    # A few others are opened at random, and the order varies, so that children differ from their parents.
+    for _ in range(min(len(kept) - 1, rng.randint(0, 3))):
+        displaced += kept.pop(rng.randrange(len(kept)))
+    return refilled(lengths, kept, displaced, capacity, rng)
+
+
+def refilled(lengths: list[int], kept: list[list[int]], displaced: list[int], capacity: int, rng: random.Random) -> list[list[int]]:
+    """Place displaced items again, after pairs of kept ones were swapped for larger single ones that fill their sequence better."""
+    free = sorted((lengths[i], i) for i in displaced)
+    out = []
+    for members in kept:
+        space = capacity - sum(lengths[i] for i in members)
+        if space and len(members) > 1 and free:
+            a, b = rng.sample(members, 2)
+            pair = lengths[a] + lengths[b]
+            at = bisect.bisect_right(free, (pair + space, len(lengths))) - 1
+            if at >= 0 and free[at][0] > pair:
+                _, item = free.pop(at)
+                members = [i for i in members if i not in (a, b)] + [item]
+                bisect.insort(free, (lengths[a], a))
+                bisect.insort(free, (lengths[b], b))
+            else:
+                at = bisect.bisect_right(free, (lengths[a] + space, len(lengths))) - 1
+                if at >= 0 and free[at][0] > lengths[a]:
+                    _, item = free.pop(at)
+                    members = [i for i in members if i != a] + [item]
+                    bisect.insort(free, (lengths[a], a))
+        out.append(members)
+    order = sorted((i for _, i in free), key=lambda i: -lengths[i] * rng.uniform(0.9, 1.0))
+    return best_fit(lengths, order, capacity, out)
 
 
 def evolve(lengths: list[int], capacity: int, guests: list[list[list[int]]], seed: int,
-           generations: int = GENERATIONS, population: int = POPULATION) -> list[list[int]]:
-    """The best packing that one island finds in an epoch. Guests join its first generation."""
+           patience: int = PATIENCE, population: int = POPULATION) -> list[list[int]]:
+    """The best packing that one island finds in an epoch. Guests join its first generation.
+
+    In each generation children replace the worse half. The search goes on while it finds better packings,
+    and ends when no packing can have fewer sequences.
+    """
     rng = random.Random(seed)
     fewest = -(-sum(lengths) // capacity)
     falling = sorted(range(len(lengths)), key=lambda i: -lengths[i])
@@ -134,13 +169,15 @@ def evolve(lengths: list[int], capacity: int, guests: list[list[list[int]]], see
     while len(members) < population:
         shaken = sorted(falling, key=lambda i: -lengths[i] * rng.uniform(0.8, 1.0))
         members.append(best_fit(lengths, shaken, capacity))
-    for _ in range(generations):
-        members.sort(key=rate, reverse=True)
-        if len(members[0]) == fewest:
-            break
-        giver, taker = rng.sample(members[:-1] or members, 2) if len(members) > 2 else (members[0], members[-1])
-        members[-1] = crossover(lengths, giver, taker, capacity, rng)
-    return max(members, key=rate)
+    members.sort(key=rate, reverse=True)
+    idle = 0
+    while idle < patience and len(members[0]) > fewest:
+        before = rate(members[0])
+        parents = members[:max(2, population // 2)]
+        children = [crossover(lengths, *rng.sample(parents, 2), capacity, rng) for _ in range(population - len(parents))]
+        members = sorted(parents + children, key=rate, reverse=True)
+        idle = 0 if rate(members[0]) > before else idle + 1
+    return members[0]
 
 
 def numbered(packing: list[list[int]], items: int) -> list[int]:

@@ -108,6 +108,21 @@ def test_search_beats_best_fit_on_hard_lengths():
     assert 160 <= found <= alone - 4
 
 
+def test_packing_search_goes_on_while_it_improves():
+    """Lengths that fill 160 sequences by threes; a search of a few generations needs 185."""
+    rng = random.Random(7)
+    found = 0
+    for seed in range(8):
+        lengths = []
+        for _ in range(20):
+            a = rng.randint(380, 490)
+            b = rng.randint(250, (1000 - a) // 2)
+            lengths += [a, b, 1000 - a - b]
+        rng.shuffle(lengths)
+        found += len(packing.evolve(lengths, 1000, [], seed))
+    assert 160 <= found <= 172
+
+
 def test_shards_are_even_and_hold_equal_texts_together(spark):
     rng = random.Random(2)
     texts = ["hot text"] * 900 + ["copy me " * 3] * 20 + ["w " * rng.randint(1, 60) + str(i) for i in range(2000)]
