@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from fundlens.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the trees learn from, about.
-SAMPLE_DOCUMENTS = 20_000
+#: Made-up spans that small corpora give in all, about; larger ones give a few from each document.
+LEAST_EXAMPLES = 80_000
+#: Scores are compared with thresholds in steps of one over this number.
+SCORE_STEPS = 10_000
 #: Part of the spans above a threshold that must be personal data, on documents kept apart.
 PRECISION = 0.98
 
@@ -232,15 +234,13 @@ def _tree(node) -> object:
     return (node.split().featureIndex(), node.split().threshold(), _tree(node.leftChild()), _tree(node.rightChild()))
 
 
-def train(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE_DOCUMENTS,
-          seed: int = 3) -> SpanModel:
-    """Learn from the `examples` of about `sample` documents, chosen by a hash of their ids.
+def counted_examples(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The `examples` of all documents: label, apart, x (features) and weight, the number of equal ones.
 
-    Small corpora give more examples a document. Without documents nothing is learned.
+    Those of a fifth of the documents, by a hash of their ids, are marked as kept apart from training.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    n = max(1, rows.count())
-    part, each = min(1.0, sample / n), max(4, min(100, 4 * sample // n))
+    each = max(4, min(100, LEAST_EXAMPLES // max(1, rows.count())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,26 +252,38 @@ def train(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(map(list, zip(*out)), kinds)],
                                                  names=["label", "apart", "x"])
 
-    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
-    chosen = rows.where(F.coalesce(drawn / 1e6 < part, F.lit(False))).select((drawn % 5 == 0).alias("apart"), "text")
-    seen = stored(chosen.mapInArrow(run, "label double, apart boolean, x array<double>"), "span-examples")
-    vectors = seen.select("label", "apart", array_to_vector("x").alias("features"))
+    apart = F.coalesce(F.pmod(F.xxhash64("id"), F.lit(5)) == 0, F.lit(False))
+    found = rows.select(apart.alias("apart"), "text").mapInArrow(run, "label double, apart boolean, x array<double>")
+    return found.groupBy("label", "apart", "x").agg(F.count("*").cast("double").alias("weight"))
+
+
+def train(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 3) -> SpanModel:
+    """Learn trees and thresholds from all documents. Those kept apart set the thresholds.
+
+    Equal examples are learned from once, with their number as weight. Small corpora give more examples a
+    document. Without documents nothing is learned.
+    """
+    seen = stored(counted_examples(documents, id_col, text_col), "span-examples")
+    vectors = seen.select("label", "apart", "weight", array_to_vector("x").alias("features"))
     if seen.where("not apart").select("label").distinct().count() < 2:
         return SpanModel([])
-    forest = GBTClassifier(maxIter=16, maxDepth=5, stepSize=0.5, seed=seed).fit(vectors.where("not apart"))
-    judged = forest.transform(vectors.where("apart")).select(
-        "label", vector_to_array("probability")[1].alias("p"), *(vector_to_array("features")[k].alias(kind)
-                                                                 for k, kind in enumerate(KINDS))).toPandas()
+    forest = GBTClassifier(maxIter=16, maxDepth=5, stepSize=0.5, seed=seed, weightCol="weight").fit(vectors.where("not apart"))
+    kind = F.array_position(F.slice(vector_to_array("features"), 1, len(KINDS)), F.lit(1.0)) - 1
+    step = F.floor(vector_to_array("probability")[1] * SCORE_STEPS)
+    judged = forest.transform(vectors.where("apart")).groupBy(kind.alias("kind"), step.alias("step"), "label").agg(
+        F.sum("weight").alias("weight")).orderBy("kind", "step", "label").toPandas()
     trees = [(float(w), _tree(t._call_java("rootNode"))) for w, t in zip(forest.treeWeights, forest.trees)]
-    return SpanModel(trees, tuple(least_score(judged["label"][judged[kind] == 1].to_numpy(),
-                                              judged["p"][judged[kind] == 1].to_numpy()) for kind in KINDS))
+    of_kind = [judged[judged["kind"] == k] for k in range(len(KINDS))]
+    return SpanModel(trees, tuple(least_score(x["label"].to_numpy(), x["step"].to_numpy() / SCORE_STEPS, x["weight"].to_numpy())
+                                  for x in of_kind))
 
 
-def least_score(labels: np.ndarray, scores: np.ndarray) -> float:
+def least_score(labels: np.ndarray, scores: np.ndarray, weights: np.ndarray | None = None) -> float:
     """The lowest threshold above which enough spans are personal data, or 2 when there is none."""
     order = np.argsort(-scores, kind="stable")
     labels, scores = labels[order], scores[order]
-    precision = labels.cumsum() / np.arange(1, len(labels) + 1)
+    weights = np.ones(len(labels)) if weights is None else weights[order]
+    precision = (labels * weights).cumsum() / weights.cumsum()
     # Equal scores stand or fall together, so only the last of them can set the threshold.
     enough = np.flatnonzero((precision >= PRECISION) & (scores != np.append(scores[1:], -1.0)))
     return float(scores[enough[-1]]) if len(enough) else 2.0

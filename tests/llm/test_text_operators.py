@@ -123,6 +123,14 @@ def test_packing_search_goes_on_while_it_improves():
     assert 160 <= found <= 172
 
 
+def test_personal_data_is_learned_from_every_document(spark):
+    """Equal made-up texts give equal examples, so each example counts once for every document."""
+    n = 21_000
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("Order 1234 5678 of item 20 000").alias("text"))
+    weights = personal_data.counted_examples(docs).groupBy("label", "x").agg(F.sum("weight").alias("n")).collect()
+    assert weights and all(r["n"] % n == 0 for r in weights)
+
+
 def test_shards_are_even_and_hold_equal_texts_together(spark):
     rng = random.Random(2)
     texts = ["hot text"] * 900 + ["copy me " * 3] * 20 + ["w " * rng.randint(1, 60) + str(i) for i in range(2000)]
