@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.dates import stay_date
 from fundlens.functions.rules import fee_is_malformed
+from fundlens.operators.dedup import tasks_for
 from fundlens.plans import sql_common as S
 from fundlens.sources.tables import SCHEMAS
 
@@ -47,7 +48,8 @@ def extract_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     parts, totals = [], []
     for name in TABLES:
         rows = tables[name]
-        together = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+        # Few rows repeat, so they are dealt out before they are summed, and no task holds a whole input split.
+        together = rows.repartition(tasks_for(rows), *rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
         failures = {("repeated", None): F.col("_n") - 1}
         failures |= {("missing", c): F.when(F.col(c).isNull(), F.col("_n")) for c in rows.columns}
         failures |= {(check, None): F.when(failed, F.col("_n")) for check, failed in _own_checks(name).items()}
