@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.dates import period_month, period_year, stay_period, stay_year
 from fundlens.functions.rules import is_retired, rate_pct
-from fundlens.operators.dedup import distinct_by
+from fundlens.operators.dedup import distinct_by, tasks_for
 from fundlens.plans import sql_common as S
 from fundlens.plans.ledger import BASIC_COVER, in_scheme, money0, payments, sum_money, wage_per_person_year
 from fundlens.plans.membership import working_vs_retired
@@ -24,6 +24,15 @@ STANDARD_RATES = (4, 6, 9)
 DEFAULT_SCENARIOS = (("default", 3, 3, 9),)
 
 
+def _by_payer(p: DataFrame, contributions: DataFrame, *keys: str) -> DataFrame:
+    """Payments dealt out by ``keys`` and person, so that no task's sums per person grow with the ledger.
+
+    They are not summed before: copies were removed by payment, which scatters a
+    person's payments, so early sums would fill memory and save few rows.
+    """
+    return p.repartition(tasks_for(contributions), *keys, "person_id")
+
+
 def _income(p: DataFrame, key: str, extra: Sequence[str] = (), with_total: bool = True,
             with_members: bool = True) -> DataFrame:
     aggs = [sum_money("pooled_in"), sum_money("personal_in")]
@@ -44,19 +53,20 @@ def income_by_year(contributions: DataFrame, insurance_type: str = BASIC_COVER,
     counts as 0 and implausible years (2099) stay as their own rows.
     """
     p = payments(contributions, ["person_id", "pooled_in", "personal_in"], insurance_type, unique=unique)
-    return _income(p, "year")
+    return _income(_by_payer(p, contributions, "year"), "year")
 
 
 def income_by_month(contributions: DataFrame, insurance_type: str = BASIC_COVER, unique: bool = False) -> DataFrame:
     """``income_by_year`` per ``yyyyMM`` period."""
     p = payments(contributions, ["person_id", "pooled_in", "personal_in"], insurance_type, unique=unique)
-    return _income(p.drop("period").withColumnRenamed("month", "period"), "period")
+    p = p.drop("period").withColumnRenamed("month", "period")
+    return _income(_by_payer(p, contributions, "period"), "period")
 
 
 def income_by_insurance_type(contributions: DataFrame, unique: bool = False) -> DataFrame:
     """Yearly sums and distinct payers for every insurance type in the ledger."""
     p = payments(contributions, ["person_id", "insurance_type", "pooled_in", "personal_in"], None, unique=unique)
-    return _income(p, "year", ["insurance_type"], with_total=False)
+    return _income(_by_payer(p, contributions, "year", "insurance_type"), "year", ["insurance_type"], with_total=False)
 
 
 def income_by_payment_type(contributions: DataFrame, insurance_type: str = BASIC_COVER, unique: bool = False) -> DataFrame:

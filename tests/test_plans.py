@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal
+
 import pytest
 
+from fundlens.operators import dedup
 from fundlens.plans import claims, fees, finance, ledger, membership, stays
 from fundlens.sources.tables import Tables
 
@@ -63,6 +67,18 @@ def test_ledger_aggregates_stay_hash_based(built):
         assert "SortAggregate" not in built[name], name
 
 
+@pytest.mark.parametrize("income", [finance.income_by_year, finance.income_by_month, finance.income_by_insurance_type])
+def test_payers_are_summed_in_more_parts_for_a_larger_ledger(spark, monkeypatch, income):
+    monkeypatch.setattr(dedup, "TASK_ROWS", 100)
+    rows = [(i, str(i % 900), "310", f"{2010 + i // 2000}01", Decimal(2), Decimal(1)) for i in range(4000)]
+    paid = spark.createDataFrame(rows, "record_id long, person_id string, insurance_type string, period string, "
+                                       "pooled_in decimal(18,2), personal_in decimal(18,2)")
+    report = income(paid)
+    parts = re.findall(r"hashpartitioning\([^()]*person_id#\d+, (\d+)\)", report._jdf.queryExecution().executedPlan().toString())
+    assert parts and all(int(n) > 4000 / 100 for n in parts)
+    assert [(r.pooled_in, r.personal_in, r.members) for r in report.collect()] == [(4000, 2000, 900)] * 2
+
+
 def test_top_k_limits_before_the_shuffle(built):
     assert "WindowGroupLimit" in built["top_billed_items"]
 
