ledger_from_extract: parse each line once, read clean extracts once

Symptom: Loading the payment ledger from its text extract took 1567 CPU seconds a GB, most of it in parsing.
Evidence: The plan split a line again for every part of the filter on rejects, and a second scan parsed all lines to write the quarantine: 12.1 million rows read for 3.0 million lines.
Fix: Rejects are counted while the table is written, after each line has been parsed. Without rejects the quarantine is written empty and the extract is not read again; with rejects it is.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1444 -> 504 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 2.76 GB, longest task 50 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6558 -> 2072 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.30 -> 16.52 GB, longest task 43 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1201 -> 423 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 2.75 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,10 +41,13 @@ LAYOUTS: dict[str, tuple[int, Layout]] = {
 }
 
 
-def parse_lines(lines: DataFrame, layout: Layout, width: int | None = None) -> tuple[DataFrame, DataFrame]:
+def parse_lines(lines: DataFrame, layout: Layout, width: int | None = None,
+                seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Split text rows (column ``value``) into typed rows and rejects (``line``, ``reason``).
 
     With ``width``, a row needs exactly that many fields; otherwise only short rows are rejected.
+    With ``seen``, the first action on either result counts the ``rejects``. Each line is then parsed
+    before it is counted and filtered, instead of again for every part of the filter.
     """
     least = width or max(p for p, _, _ in layout) + 1
     fields = F.split(F.col("value"), ",", -1)
@@ -58,6 +61,8 @@ def parse_lines(lines: DataFrame, layout: Layout, width: int | None = None) -> t
     too_long = (count > least) if width else F.lit(False)
     reason = F.when(count < least, "short_row").when(too_long, "long_row").when(bad, "bad_value")
     parsed = lines.select(F.col("value").alias("line"), reason.alias("reason"), *cols)
+    if seen is not None:
+        parsed = parsed.observe(seen, F.count("reason").alias("rejects"))
     return (parsed.filter(F.col("reason").isNull()).drop("line", "reason"),
             parsed.filter(F.col("reason").isNotNull()).select("line", "reason"))
 
@@ -74,12 +79,12 @@ def _read(text: Column, kind: str) -> tuple[Column, Column]:
     return value, text.isNotNull() & value.isNull()
 
 
-def read_extract(spark: SparkSession, path: str, layout: Layout | str,
-                 width: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read a headerless extract by position; returns (rows, rejects)."""
+def read_extract(spark: SparkSession, path: str, layout: Layout | str, width: int | None = None,
+                 seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read a headerless extract by position; returns (rows, rejects), see ``parse_lines``."""
     if isinstance(layout, str):
         width, layout = LAYOUTS[layout]
-    return parse_lines(spark.read.text(path), layout, width)
+    return parse_lines(spark.read.text(path), layout, width, seen)
 
 
 def read_code_set(spark: SparkSession, path: str, name: str = "item_id") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from fundlens.functions.dates import period_year
@@ -78,7 +78,16 @@ def load_extract(spark: SparkSession, path: str, layout: str, base: str) -> tupl
 
 def load_ledger_extract(spark: SparkSession, path: str, base: str) -> tuple[str, str]:
     """``load_extract`` for the payment ledger, with the year of each period; equal lines all stay."""
-    rows, rejects = read_extract(spark, path, "contributions")
+    seen = Observation()
+    rows, rejects = read_extract(spark, path, "contributions", seen=seen)
     first, second, *others = rows.columns
     typed = rows.select(first, second, period_year(second).alias("year"), *others)
-    return write_table(typed, os.path.join(base, "table")), write_table(rejects, os.path.join(base, "quarantine"))
+    return _write_load(typed, rejects, seen, base)
+
+
+def _write_load(rows: DataFrame, rejects: DataFrame, seen: Observation, base: str) -> tuple[str, str]:
+    """Write the table, which counts the rejects, then the quarantine; without rejects the extract is not read again."""
+    table = write_table(rows, os.path.join(base, "table"))
+    if seen.get["rejects"] == 0:
+        rejects = rejects.limit(0)
+    return table, write_table(rejects, os.path.join(base, "quarantine"))

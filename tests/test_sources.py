@@ -125,3 +125,33 @@ def test_an_extract_load_keeps_its_rejects(spark, tmp_path):
     table, quarantine = loads.load_extract(spark, str(tmp_path / "extract"), "inpatient", str(tmp_path / "loaded"))
     assert spark.read.parquet(table).count() == 1
     assert [tuple(r) for r in spark.read.parquet(quarantine).collect()] == [("cut,short", "short_row")]
+
+
+def _load_with_plans(monkeypatch, load, *args):
+    """A load's table and quarantine, with the plan that wrote each."""
+    plans, write = [], loads.write_table
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, path)
+
+    monkeypatch.setattr(loads, "write_table", noted)
+    return *load(*args), *plans
+
+
+def test_a_ledger_load_parses_lines_once_and_reads_clean_extracts_once(spark, tmp_path, monkeypatch):
+    # Made-up ledger lines: two equal ones, one of blanks but for its period, and four that do not fit.
+    clean = ["P1,,201503,310,10,3000,3000,270,,,189,81"] * 2 + [",,2015,,,,,,,,,"]
+    bad = {"": "short_row", "P2,,201503": "short_row", "," * 12: "long_row", "P2,,,310,10,1,1,1,,,1,x": "bad_value"}
+    for name, lines in (("clean", clean), ("mixed", [*clean, *bad])):
+        path = str(tmp_path / name)
+        spark.createDataFrame([(x,) for x in lines], "value string").write.text(path)
+        table, quarantine, first, second = _load_with_plans(monkeypatch, loads.load_ledger_extract, spark, path,
+                                                            str(tmp_path / f"{name}-loaded"))
+        rows = spark.read.parquet(table).orderBy("period").collect()
+        assert [(r.person_id, r.year, r.personal_in) for r in rows] == [(None, 2015, None), *[("P1", 2015, 81)] * 2]
+        rejects = spark.read.parquet(quarantine)
+        assert rejects.columns == ["line", "reason"]
+        assert dict(map(tuple, rejects.collect())) == (bad if name == "mixed" else {})
+        assert not any("split(" in x for x in first.splitlines() if "Filter" in x)
+        assert ("Scan text" in second) == (name == "mixed")
