stay_lines_from_extract: parse each line once per scan, read clean extracts once

Symptom: Loading billed lines from their text extract took 3885 CPU seconds a GB, most of it in parsing.
Evidence: The plan split a line again for every part of the filter on rejects, both for the table (35 s of JVM CPU) and for the quarantine (28 s).
Fix: load_extract counts the rejects while it writes the table, after each line has been parsed, as the ledger load does. Without rejects the quarantine is written empty and the extract is not read again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 906 -> 466 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 5.31 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4964 -> 1896 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 31.84 -> 31.84 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 897 -> 449 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 5.25 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -72,8 +72,9 @@ def load_extract(spark: SparkSession, path: str, layout: str, base: str) -> tupl
 
     Short lines and lines with unreadable values go to the quarantine with the reason.
     """
-    rows, rejects = read_extract(spark, path, layout)
-    return write_table(rows, os.path.join(base, "table")), write_table(rejects, os.path.join(base, "quarantine"))
+    seen = Observation()
+    rows, rejects = read_extract(spark, path, layout, seen=seen)
+    return _write_load(rows, rejects, seen, base)
 
 
 def load_ledger_extract(spark: SparkSession, path: str, base: str) -> tuple[str, str]:

@@ -155,3 +155,22 @@ def test_a_ledger_load_parses_lines_once_and_reads_clean_extracts_once(spark, tm
         assert dict(map(tuple, rejects.collect())) == (bad if name == "mixed" else {})
         assert not any("split(" in x for x in first.splitlines() if "Filter" in x)
         assert ("Scan text" in second) == (name == "mixed")
+
+
+def test_a_billed_line_load_parses_lines_once_and_reads_clean_extracts_once(spark, tmp_path, monkeypatch):
+    # Made-up billed lines: two equal ones, one of blanks, and four that do not fit.
+    clean = ["V1,I1,　bed ,,2,,,10.5"] * 2 + ["," * 7]
+    bad = {"": "short_row", "V2,I1": "short_row", "V2,I1,x,,1,,,1,024.00": "long_row", "V2,I1,x,,1,,,ten": "bad_value"}
+    for name, lines in (("clean", clean), ("mixed", [*clean, *bad])):
+        path = str(tmp_path / name)
+        spark.createDataFrame([(x,) for x in lines], "value string").write.text(path)
+        table, quarantine, *plans = _load_with_plans(monkeypatch, loads.load_extract, spark, path, "stay_lines",
+                                                     str(tmp_path / f"{name}-loaded"))
+        rows = spark.read.parquet(table).orderBy("visit_id").collect()
+        assert [tuple(r) for r in rows] == [(None, None, None, None, Decimal("0.00")),
+                                            *[("V1", "I1", "　bed ", "2", Decimal("10.50"))] * 2]
+        rejects = spark.read.parquet(quarantine)
+        assert rejects.columns == ["line", "reason"]
+        assert dict(map(tuple, rejects.collect())) == (bad if name == "mixed" else {})
+        assert not any("split(" in x for plan in plans for x in plan.splitlines() if "Filter" in x)
+        assert ("Scan text" in plans[1]) == (name == "mixed")
