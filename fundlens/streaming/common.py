income_by_month_stream: do not count the keys of streaming state

Symptom: Keeping monthly income current took 927 to 939 CPU seconds a GB in two runs, nearly all in the stage that removes copies of payments and payers.
Evidence: In a profile over half of the lookups in the state store (52 of 97 samples) came from writing: to count its keys, the store looked up each new key again that had just been found missing.
Fix: Streams run with trackTotalNumberOfRows off. State, results and checkpoints stay as they are, also for streams started before; only numRowsTotal in the streams' progress is no longer given.
Effect: at 1 GB of input CPU 1156 -> 986 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5355 -> 4092 s, shuffle 4.15 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1142 -> 881 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -26,6 +26,7 @@ SNAPSHOT_BATCHES = 16
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_COUNT_KEYS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_bytes: int = 64 << 30) -> DataFrame:
@@ -122,16 +123,20 @@ def run_to_end(frame: DataFrame, table: str, checkpoint: str, mode: str = "updat
     Each batch's rows go to ``write``, or are appended to ``table`` without it.
 
     New streams keep their state in RocksDB, outside the executors' heap; a
-    started stream stays with the store named in its checkpoint.
+    started stream stays with the store named in its checkpoint. The store does
+    not count its keys: for that it would look up each key once more on writing.
     """
     conf = frame.sparkSession.conf
-    before = conf.get(_STATE_STORE)
-    conf.set(_STATE_STORE, _ROCKSDB)
+    settings = {_STATE_STORE: _ROCKSDB, _COUNT_KEYS: "false"}
+    before = {name: conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        conf.set(name, value)
     try:
         query = (frame.writeStream.outputMode(mode).foreachBatch(write or batch_log_writer(table))
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     finally:
-        conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     query.awaitTermination()
 
 

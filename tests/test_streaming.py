@@ -141,3 +141,37 @@ def test_alerts_are_corrected_by_late_claims(spark):
                                _stream(spark, os.path.join(work, "out"), "outpatient"), wages, work)
         found.append(sorted((r["person_id"], r["visit_id"], int(r["spent"])) for r in alerts.current_alerts(spark, work).collect()))
     assert found == [[("p", "c", 100), ("q", "v", 90)], [("p", "b", 110), ("q", "v", 90)], [("p", "b", 110), ("q", "v", 90)]]
+
+
+def test_a_stream_started_with_counted_keys_goes_on_without(spark):
+    # Made-up payments: the second part repeats a payment of the first and adds a late one to its month.
+    def paid(record, person, amount):
+        return {"record_id": record, "person_id": person, "period": "201501", "insurance_type": "310",
+                "pooled_in": Decimal(amount), "posted_at": datetime.datetime(2015, 2, record)}
+
+    work = tempfile.mkdtemp(prefix="state-stream-")
+    src, table, ck = (os.path.join(work, d) for d in ("src", "table", "ck"))
+    count = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    used, write = [], common.batch_log_writer(table)
+
+    def noted(batch, batch_id):
+        used.append(batch.sparkSession.conf.get(count, None))
+        write(batch, batch_id)
+
+    def add(part, rows):
+        spark.createDataFrame([tuple(r.get(f) for f in SCHEMAS["contributions"].names) for r in rows],
+                              SCHEMAS["contributions"]).coalesce(1).write.parquet(os.path.join(src, part))
+        return income.monthly_income_updates(_stream(spark, src, "contributions"))
+
+    before = spark.conf.get(common._STATE_STORE)
+    spark.conf.set(common._STATE_STORE, common._ROCKSDB)
+    try:
+        add("part-1", [paid(1, "p", 5), paid(2, "q", 7)]).writeStream.outputMode("update").foreachBatch(noted) \
+            .option("checkpointLocation", ck).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(common._STATE_STORE, before)
+    common.run_to_end(add("part-2", [paid(1, "p", 5), paid(3, "p", 11)]), table, ck, write=noted)
+    row = income.current_monthly_income(spark, table).first()
+    assert (row.total_in, row.members) == (23, 2)
+    assert used[0] is None and set(used[1:]) == {"false"}
+    assert spark.conf.get(count, None) is None and spark.conf.get(common._STATE_STORE) == before
